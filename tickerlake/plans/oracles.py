@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each entry reads the input tables as views named after them.  Tests compare
+the Spark jobs with these statements.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
