@@ -154,3 +154,79 @@ def validate_quote_rows(spark: SparkSession, root: str, out: str | None = None)
     rejected.write.parquet(f"{out}/quarantine")
     accepted.write.parquet(f"{out}/accepted")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+
+
+def _day_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN try_strptime(substr({c}, 1, 10), '%Y-%m-%d')::DATE END"
+    )
+
+
+# NaN test that also catches NaNs with unusual bit patterns: neither finite nor infinite.
+_VALUES_SQL = ", ".join(
+    f"CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END AS {c}"
+    for c in ("open", "high", "low", "close", "volume", "dividends", "stock_splits")
+)
+
+HIGH_WATER_MARK_SQL = f"""
+SELECT ticker, max({_day_sql('date')}) AS last_date FROM stored_bars GROUP BY ticker
+"""
+
+REFRESH_PLAN_SQL = f"""
+WITH marks AS ({HIGH_WATER_MARK_SQL})
+SELECT w.ticker, m.last_date,
+       CASE WHEN m.last_date IS NULL THEN 'bootstrap'
+            WHEN m.last_date < DATE '2026-12-30' THEN 'incremental' ELSE 'current' END AS action,
+       CASE WHEN m.last_date < DATE '2026-12-30' THEN m.last_date + 1 END AS fetch_from
+FROM watchlist w LEFT JOIN marks m USING (ticker)
+"""
+
+# Candidate rows: (ticker, date, values, delivered, batch_seq, row_seq, line_no).
+STORED_CANDIDATES_SQL = f"""
+SELECT ticker, {_day_sql('date')} AS date, {_VALUES_SQL}, 0 AS delivered,
+       NULL::BIGINT AS batch_seq, NULL::BIGINT AS row_seq, line_no
+FROM stored_bars
+"""
+
+DELIVERED_CANDIDATES_SQL = f"""
+SELECT ticker, {_day_sql('ts')} AS date, {_VALUES_SQL}, 1 AS delivered,
+       batch_seq, row_seq, NULL::BIGINT AS line_no
+FROM quote_deliveries
+"""
+
+_PICK_SQL = """
+SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY delivered DESC,
+         batch_seq DESC NULLS LAST, row_seq DESC NULLS LAST, line_no DESC NULLS LAST) AS rn
+  FROM cand) WHERE rn = 1
+"""
+
+DEDUPE_BARS_SQL = f"""
+WITH cand AS (
+  SELECT * FROM ({STORED_CANDIDATES_SQL}) WHERE date IS NOT NULL
+  UNION ALL SELECT * FROM ({DELIVERED_CANDIDATES_SQL}) WHERE date IS NOT NULL)
+{_PICK_SQL}
+"""
+
+REFRESHED_BARS_SQL = f"""
+WITH stored AS (
+  SELECT * FROM ({STORED_CANDIDATES_SQL})
+  WHERE date IS NOT NULL AND ticker IN (SELECT ticker FROM watchlist)),
+marks AS (SELECT ticker, max(date) AS last_date FROM stored GROUP BY ticker),
+taken AS (
+  SELECT d.* FROM ({DELIVERED_CANDIDATES_SQL}) d LEFT JOIN marks m USING (ticker)
+  WHERE d.date IS NOT NULL AND d.ticker IN (SELECT ticker FROM watchlist)
+    AND (m.last_date IS NULL OR (m.last_date < DATE '2026-12-30' AND d.date > m.last_date))),
+cand AS (SELECT * FROM stored UNION ALL SELECT * FROM taken)
+{_PICK_SQL}
+"""
+
+LATEST_QUOTE_SQL = f"""
+SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
+  FROM ({REFRESHED_BARS_SQL})) WHERE rn = 1
+"""

@@ -101,3 +101,70 @@ def scoring_row(spark: SparkSession, root: str, as_of: str = "latest") -> DataFr
 def weekly_projection(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
     """The deterministic stand-in forecast."""
     return feat.weekly_projection(min_history_gate(spark, root), horizon)
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+
+from tickerlake.plans.history_jobs import REFRESHED_BARS_SQL  # noqa: E402
+
+
+def _sma_sql(n: int, src: str = "close") -> str:
+    frame = f"(PARTITION BY ticker ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count({src}) OVER {frame} = {n} THEN avg({src}) OVER {frame} END"
+
+
+def _std_sql(n: int) -> str:
+    frame = f"(PARTITION BY ticker ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count(close) OVER {frame} = {n} THEN stddev_samp(close) OVER {frame} END"
+
+
+SMA_SQL = f"""
+SELECT ticker, date, close, {_sma_sql(7)} AS sma_7, {_sma_sql(14)} AS sma_14, {_sma_sql(20)} AS sma_20,
+       {_sma_sql(21)} AS sma_21, {_sma_sql(50)} AS sma_50
+FROM ({REFRESHED_BARS_SQL})
+"""
+
+ROLLING_STD_SQL = f"SELECT ticker, date, close, {_std_sql(20)} AS std_20 FROM ({REFRESHED_BARS_SQL})"
+
+_W14 = "(PARTITION BY ticker ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)"
+
+AVG_GAIN_LOSS_SQL = f"""
+SELECT ticker, date,
+  CASE WHEN count(*) OVER {_W14} = 14 THEN avg(greatest(coalesce(delta, 0), 0)) OVER {_W14} END AS avg_gain,
+  CASE WHEN count(*) OVER {_W14} = 14 THEN avg(greatest(-coalesce(delta, 0), 0)) OVER {_W14} END AS avg_loss
+FROM (SELECT *, close - lag(close) OVER (PARTITION BY ticker ORDER BY date) AS delta
+      FROM ({REFRESHED_BARS_SQL}))
+"""
+
+RSI_SQL = f"""
+SELECT ticker, date,
+  CASE WHEN avg_loss > 0 THEN 100 - 100 / (1 + avg_gain / avg_loss)
+       WHEN avg_loss = 0 AND avg_gain > 0 THEN 100.0 END AS rsi
+FROM ({AVG_GAIN_LOSS_SQL})
+"""
+
+MODEL_FEATURES_SQL = f"""
+WITH b AS (SELECT *, {_sma_sql(7)} AS sma_7, {_sma_sql(14)} AS sma_14,
+                  close - lag(close) OVER (PARTITION BY ticker ORDER BY date) AS delta
+           FROM ({REFRESHED_BARS_SQL})),
+g AS (SELECT *,
+  CASE WHEN count(*) OVER {_W14} = 14 THEN avg(greatest(coalesce(delta, 0), 0)) OVER {_W14} END AS avg_gain,
+  CASE WHEN count(*) OVER {_W14} = 14 THEN avg(greatest(-coalesce(delta, 0), 0)) OVER {_W14} END AS avg_loss
+  FROM b),
+r AS (SELECT *, CASE WHEN avg_loss > 0 THEN 100 - 100 / (1 + avg_gain / avg_loss)
+                     WHEN avg_loss = 0 AND avg_gain > 0 THEN 100.0 END AS rsi FROM g)
+SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits, sma_7, sma_14, rsi FROM r
+WHERE ticker IS NOT NULL AND date IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+  AND close IS NOT NULL AND volume IS NOT NULL AND dividends IS NOT NULL AND stock_splits IS NOT NULL
+  AND sma_7 IS NOT NULL AND sma_14 IS NOT NULL AND rsi IS NOT NULL
+"""
+
+CHART_INDICATORS_SQL = f"""
+WITH t AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM ({REFRESHED_BARS_SQL}))
+  WHERE rn <= 365),
+i AS (SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits,
+             {_sma_sql(20)} AS sma_20, {_sma_sql(21)} AS sma_21, {_sma_sql(50)} AS sma_50, {_std_sql(20)} AS std_20
+      FROM t)
+SELECT *, sma_20 + 2 * std_20 AS bb_upper, sma_20 - 2 * std_20 AS bb_lower FROM i
+"""
