@@ -28,9 +28,11 @@ from tickerlake.session import materialize
 
 NUM_TREES = 100
 SEED = 42
-MAX_DEPTH = 10
+MAX_DEPTH = 8
 MAX_BINS = 32
-PARALLEL_FITS = 8
+# Node statistics per pass; a larger budget means fewer passes over the data.
+MAX_MEMORY_MB = 1024
+PARALLEL_FITS = 16
 
 _PRICE_FEATURES = ["open", "high", "low", "close", "sma_7", "sma_14"]
 
@@ -47,6 +49,8 @@ def forest(num_trees: int = NUM_TREES, seed: int = SEED, max_depth: int = MAX_DE
         featureSubsetStrategy="all",
         bootstrap=True,
         subsamplingRate=1.0,
+        maxMemoryInMB=MAX_MEMORY_MB,
+        cacheNodeIds=True,
     )
 
 

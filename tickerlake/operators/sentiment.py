@@ -31,9 +31,9 @@ DEFAULT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 HEADLINES_PER_SEARCH = 20
 LABEL_THRESHOLD = 0.15
 
-# A lexicon up to this many entries per language is shipped to every task as
-# a map; a larger one is joined token by token instead.
-MAP_LOOKUP_LIMIT = 50_000
+# A lexicon up to this many entries per language is broadcast to every task;
+# a larger one is joined through a shuffle.
+BROADCAST_LEXICON_LIMIT = 200_000
 # A watchlist up to this many names is broadcast for substring matching; a
 # larger one is matched through a trigram index.
 BROADCAST_NAMES_LIMIT = 20_000
@@ -65,52 +65,40 @@ def lexicon_entries(lexicon: DataFrame) -> DataFrame:
     return lexicon.select("lang", "token", "kind", "weight").dropDuplicates(["lang", "token"])
 
 
-def _info_by_map(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Token infos looked up in a per-language map joined to each headline.
+def _token_infos(prepared: DataFrame, lexicon: DataFrame, key: list[str]) -> DataFrame:
+    """Attach ``_info``, the ordered ``(tok, kind, weight)`` of every title token.
 
-    The map table has one row per language and a size bounded by the
-    lexicon, so broadcasting it is safe; no headline is shuffled.
+    Tokens are exploded and equi-joined to the lexicon on ``(language,
+    token)``; a lexicon of checked, bounded size is broadcast, so the lookup
+    is a hash probe per token and the token rows never move.  Regrouping by
+    the headline key reuses the input's partitioning when it is already
+    clustered by that key, as ``read_articles`` output is.
     """
-    maps = lexicon_entries(lexicon).groupBy("lang").agg(
-        F.map_from_entries(
-            F.collect_list(F.struct("token", F.struct("kind", "weight")))
-        ).alias("_lex")
-    )
-    joined = headlines.join(F.broadcast(maps), headlines["language"] == maps["lang"], "left").drop(
-        "lang"
-    )
-    info = F.expr(
-        "transform(_toks, t -> named_struct('tok', t, 'kind', _lex[lower(t)].kind, "
-        "'weight', _lex[lower(t)].weight))"
-    )
-    return joined.withColumn("_info", info).drop("_lex")
-
-
-def _info_by_join(headlines: DataFrame, lexicon: DataFrame, key: list[str]) -> DataFrame:
-    """Token infos through an equi-join per token, for lexicons too large to ship."""
-    toks = headlines.select(*key, "language", F.posexplode("_toks").alias("pos", "tok"))
+    carried = [c for c in prepared.columns if c not in key and c != "_toks"]
+    toks = prepared.select(*key, *carried, F.posexplode_outer("_toks").alias("pos", "tok"))
     lex = lexicon_entries(lexicon)
+    biggest = lex.groupBy("lang").count().agg(F.max("count")).first()[0] or 0
+    if biggest <= BROADCAST_LEXICON_LIMIT:
+        lex = F.broadcast(lex)
     hits = toks.join(
         lex,
         (toks["language"] == lex["lang"]) & (F.lower(toks["tok"]) == lex["token"]),
         "left",
     )
-    infos = hits.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "tok", "kind", "weight"))).alias("_p")
-    )
-    infos = infos.select(
-        *key, F.expr("transform(_p, p -> named_struct('tok', p.tok, 'kind', p.kind, 'weight', p.weight))").alias("_info")
-    )
-    return headlines.join(infos, key, "left").withColumn(
-        "_info", F.coalesce("_info", F.expr("array()").cast("array<struct<tok:string,kind:string,weight:double>>"))
+    grouped = hits.groupBy(*key).agg(
+        *[F.first(c).alias(c) for c in carried],
+        F.array_sort(
+            F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "tok", "kind", "weight")))
+        ).alias("_p"),
     )
+    info = F.expr("transform(_p, p -> named_struct('tok', p.tok, 'kind', p.kind, 'weight', p.weight))")
+    return grouped.withColumn("_info", info).drop("_p")
 
 
 def headline_scores(
     headlines: DataFrame,
     lexicon: DataFrame,
     key: list[str] | None = None,
-    lookup: str = "auto",
 ) -> DataFrame:
     """Add ``score`` in [-1, 1] for ``title`` with the lexicon of ``language``.
 
@@ -121,19 +109,14 @@ def headline_scores(
     three tokens before; before a title's first contrast word it is halved
     and after it multiplied by 1.5.  A non-zero sum moves 0.292 away from
     zero per ``!`` (at most four), and ``s / sqrt(s^2 + 15)`` is the score.
-    No valence token gives 0 and a null title gives null.
+    No valence token gives 0 and a null title gives null.  ``key`` must
+    identify a headline.
     """
     key = key or ["request_id", "rank"]
     prepared = headlines.withColumn("_title", nfc("title")).withColumn(
         "_toks", F.coalesce(letter_tokens("_title"), F.array().cast("array<string>"))
     )
-    if lookup == "auto":
-        biggest = lexicon.groupBy("lang").count().agg(F.max("count")).first()[0] or 0
-        lookup = "map" if biggest <= MAP_LOOKUP_LIMIT else "join"
-    if lookup == "map":
-        scored = _info_by_map(prepared, lexicon)
-    else:
-        scored = _info_by_join(prepared, lexicon, key)
+    scored = _token_infos(prepared, lexicon, key)
     scored = scored.withColumn("_has_lower", F.col("_title").rlike(r"\p{Ll}")).withColumn(
         "_contrast", F.array_position(F.expr("transform(_info, x -> x.kind)"), "contrast")
     )
@@ -152,7 +135,7 @@ def headline_scores(
     return (
         scored.withColumn("_s", s2)
         .withColumn("score", score)
-        .drop("_title", "_toks", "_info", "_has_lower", "_contrast", "_s")
+        .drop("_title", "_info", "_has_lower", "_contrast", "_s")
     )
 
 
