@@ -14,10 +14,10 @@ def _plan(df) -> str:
 def test_indicators_stay_in_the_jvm_and_share_one_window_shuffle(spark, sf001):
     plan = _plan(indicator_jobs.sma(spark, sf001))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    # Shuffles: last stored day per ticker, the per-day merge, and one for
-    # all the windows together.
-    assert plan.count("Exchange hashpartitioning") == 3
-    assert plan.count("Window [") == 1
+    # Shuffles: the per-day merge, then one by ticker that serves both the
+    # last-stored-day window and every indicator window.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Exchange hashpartitioning(ticker#" in plan
 
 
 def test_ticker_filter_reaches_the_scans(spark, sf001):

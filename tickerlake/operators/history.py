@@ -139,25 +139,33 @@ def refresh_history(
     the last stored one are not taken (see ``stream_refresh_history`` for
     the variant that accepts them).  Rerunning on the output as the stored
     history returns the same rows.
+
+    Plan: one partial aggregate per ``(ticker, date)`` keeps the best stored
+    and the best delivered candidate of each day (copies collapse before the
+    shuffle); a per-ticker window then finds the last stored day.  The result
+    stays hash-partitioned by ticker, so indicator windows on it add no
+    further shuffle.
     """
     tickers = _tickers(watchlist)
-    stored = (
-        stored_lines(stored_bars)
-        .where(F.col("date").isNotNull())
-        .join(tickers, "ticker", "left_semi")
-        .withColumn("origin", F.lit("stored"))
+    candidates = union_history(stored_bars, quote_deliveries).join(tickers, "ticker", "left_semi")
+    stored = F.col("origin") == "stored"
+    delivered = F.col("origin") == "delivered"
+    values = F.struct(*VALUE_COLUMNS)
+    days = candidates.groupBy("ticker", "date").agg(
+        F.max_by(F.when(stored, values), F.when(stored, F.col("line_no"))).alias("s"),
+        F.max_by(F.when(delivered, values), F.when(delivered, F.struct("batch_seq", "row_seq"))).alias("d"),
+        F.max(stored).alias("has_stored"),
     )
-    marks = stored.groupBy("ticker").agg(F.max("date").alias("last_date"))
-    last = F.col("last_date")
-    taken = (
-        landed_bars(quote_deliveries)
-        .join(tickers, "ticker", "left_semi")
-        .join(marks, "ticker", "left")
-        .where(last.isNull() | ((last < F.lit(today)) & (F.col("date") > last)))
-        .drop("last_date")
-        .withColumn("origin", F.lit("delivered"))
+    last = F.max(F.when(F.col("has_stored"), F.col("date"))).over(Window.partitionBy("ticker"))
+    taken = F.col("d").isNotNull() & (
+        F.col("last_date").isNull() | ((F.col("last_date") < F.lit(today)) & (F.col("date") > F.col("last_date")))
+    )
+    picked = (
+        days.withColumn("last_date", last)
+        .withColumn("v", F.when(taken, F.col("d")).when(F.col("has_stored"), F.col("s")))
+        .where(F.col("v").isNotNull())
     )
-    return latest_per_day(stored.unionByName(taken, allowMissingColumns=True))
+    return picked.select("ticker", "date", *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS])
 
 
 def count_undated_deliveries(quote_deliveries: DataFrame) -> DataFrame:

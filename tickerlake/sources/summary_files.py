@@ -61,7 +61,7 @@ SUMMARY_COLUMNS = [
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_m", F.from_json("body", RECORD_SCHEMA, {"allowNonNumericNumbers": "true"}))
+    return docs.withColumn("_m", F.from_json("body", RECORD_SCHEMA, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}))
 
 
 def doc_problems(docs: DataFrame) -> DataFrame:
@@ -230,7 +230,7 @@ def write_summary_json(summary: DataFrame, path: str) -> bool:
 def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a published JSON summary file back: one row per ticker key."""
     raw = spark.read.text(path, wholetext=True)
-    parsed = raw.select(F.explode(F.from_json("value", RECORD_SCHEMA, {"allowNonNumericNumbers": "true"})).alias("ticker", "r"))
+    parsed = raw.select(F.explode(F.from_json("value", RECORD_SCHEMA, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})).alias("ticker", "r"))
     q = "r.ultima_cotacao"
     return parsed.select(
         "ticker",
