@@ -49,7 +49,7 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     qd = spark.read.parquet(f"{sf001}/quote_deliveries.parquet")
     initial_store(stored, f"{work}/store")
     fold_batch(qd, 0, f"{work}/store")
-    once = spark.read.parquet(store.version_path(f"{work}/store", 1)).toPandas()
+    once = spark.read.parquet(store.latest_path(spark, f"{work}/store")).toPandas()
     fold_batch(qd, 0, f"{work}/store")
     fold_batch(qd, 1, f"{work}/store")
     twice = store.read_latest(spark, f"{work}/store").toPandas()

@@ -93,6 +93,7 @@ def _docs(spark, bodies):
     return spark.createDataFrame(rows, "doc_id bigint, path string, written_at timestamp, body string")
 
 
+# A made-up published summary file.
 GOOD = json.dumps({
     "AAA3.SA": {"nome_empresa": "Alfa", "data_analise": "2026-12-01 10:00:00",
                 "ultima_cotacao": {"data": "2026-11-30", "abertura": 1.0, "alta": 2.0, "baixa": 0.5, "fechamento": 1.5, "volume": 10},

@@ -56,7 +56,7 @@ def scoring_row(gated: DataFrame, as_of: str = "latest") -> DataFrame:
     """The feature row each eligible ticker's model scores.
 
     ``latest`` takes the newest feature row; ``last_labelled`` the newest row
-    that has a next row, the one the daily job originally scored.  Per-ticker
+    that has a next row, i.e. the newest training row.  Per-ticker
     ``max_by`` reuses the ticker partitioning of the windows before it.
     """
     if as_of == "latest":

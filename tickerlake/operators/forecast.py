@@ -128,7 +128,7 @@ def per_ticker_predictions(
 
 
 def per_ticker_forecast(features: DataFrame, as_of: str = "last_labelled", horizon: int = 7, **params) -> DataFrame:
-    """The daily job's forecast shape: one forest per ticker, rounded outputs."""
+    """One forest per ticker, scoring ``as_of``; rounded outputs."""
     preds = per_ticker_predictions(features, as_of=as_of, **params)
     return preds.select("ticker", "base", "prediction", *project_week("base", "prediction", horizon))
 

@@ -22,7 +22,6 @@ from tickerlake.plans.history_jobs import publish_history
 from tickerlake.plans.inputs import tables
 from tickerlake.plans.summary_jobs import build_daily_summary
 from tickerlake.session import run_dir
-from tickerlake.sources import store
 from tickerlake.sources import summary_files as sf
 from tickerlake.sources.news import read_articles
 
@@ -43,8 +42,7 @@ def daily_analysis_run(
     out = out or run_dir(spark, "daily_analysis_run")
 
     refreshed = history.refresh_history(t.watchlist, t.stored_bars, t.quote_deliveries, today)
-    version = publish_history(refreshed, out)
-    refreshed = spark.read.parquet(store.version_path(f"{out}/history_store", version))
+    refreshed = spark.read.parquet(publish_history(refreshed, out))
 
     sm.run_status(t.watchlist, refreshed, feat.model_features(refreshed)).write.parquet(f"{out}/run_status")
 

@@ -80,8 +80,8 @@ def incremental_quotes(spark: SparkSession, root: str, today: dt.date = TODAY) -
     return ordered_bars(history.incremental_quotes(t.watchlist, t.stored_bars, t.quote_deliveries, today))
 
 
-def publish_history(refreshed: DataFrame, out: str) -> int:
-    """Write the CSV files and a new store version of refreshed histories."""
+def publish_history(refreshed: DataFrame, out: str) -> str:
+    """Write the CSV files and a new store version; return the version's path."""
     write_csv(refreshed, f"{out}/history_csv")
     return store.write_version(refreshed, f"{out}/history_store")
 
@@ -98,7 +98,7 @@ def refresh_history(spark: SparkSession, root: str, today: dt.date = TODAY, out:
         log.warning("%d landed quote row(s) without a valid day were ignored", undated)
     out = out or run_dir(spark, "refresh_history")
     version = publish_history(bars(spark, root, today), out)
-    return spark.read.parquet(store.version_path(f"{out}/history_store", version)).select(*BAR_COLUMNS)
+    return spark.read.parquet(version).select(*BAR_COLUMNS)
 
 
 def sort_history(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +139,7 @@ def rebuild_history(spark: SparkSession, root: str, out: str | None = None) -> D
     """Histories from landed bars alone, written as a new store version."""
     path = f"{out or run_dir(spark, 'rebuild_history')}/history_store"
     version = store.write_version(history.rebuild_history(tables(spark, root).quote_deliveries), path)
-    return ordered_bars(spark.read.parquet(store.version_path(path, version)))
+    return ordered_bars(spark.read.parquet(version))
 
 
 def validate_quote_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

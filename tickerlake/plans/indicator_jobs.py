@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions import round_half_even, whole_volume
 from tickerlake.operators import features as feat
 from tickerlake.operators import indicators as ind
+from tickerlake.plans.history_jobs import REFRESHED_BARS_SQL
 from tickerlake.plans.inputs import bars, features
 from tickerlake.sources.history import BAR_COLUMNS
 
@@ -105,8 +106,6 @@ def weekly_projection(spark: SparkSession, root: str, horizon: int = 7) -> DataF
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.
 
-from tickerlake.plans.history_jobs import REFRESHED_BARS_SQL  # noqa: E402
-
 
 def _sma_sql(n: int, src: str = "close") -> str:
     frame = f"(PARTITION BY ticker ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"

@@ -1,19 +1,22 @@
 """A versioned Parquet store of price histories.
 
-Each write creates a new complete version folder ``version=<n>``; Spark's
-``_SUCCESS`` marker shows that a version is complete.  Readers open the
-newest complete version only, so a write never disturbs a running reader and
-a half-written version is never seen.
+Each write creates a new complete version ``version=<n>/attempt=<id>``;
+Spark's ``_SUCCESS`` marker shows that an attempt is complete.  Readers open
+a complete attempt of the newest version only, so a write never disturbs a
+running reader and a half-written version is never seen.  Nothing is ever
+deleted: writing a version again (a replayed streaming batch) adds another
+attempt with the same rows.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"version=(\d+)$")
+_VERSION = re.compile(r"^version=(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -22,57 +25,58 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
-def list_versions(spark: SparkSession, store: str) -> list[tuple[int, bool]]:
-    """``(version, complete)`` for every version folder of the store."""
+def complete_versions(spark: SparkSession, store: str) -> dict[int, str]:
+    """Version number to the path of one complete attempt of it."""
     fs, root = _fs(spark, store)
     if not fs.exists(root):
-        return []
-    found = []
+        return {}
+    found: dict[int, str] = {}
     for status in fs.listStatus(root):
-        m = _VERSION.search(status.getPath().getName())
-        if m and status.isDirectory():
-            done = fs.exists(status.getPath().suffix("/_SUCCESS"))
-            found.append((int(m.group(1)), bool(done)))
-    return sorted(found)
+        m = _VERSION.match(status.getPath().getName())
+        if not (m and status.isDirectory()):
+            continue
+        attempts = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(status.getPath())
+            if a.isDirectory() and fs.exists(a.getPath().suffix("/_SUCCESS"))
+        )
+        if attempts:
+            found[int(m.group(1))] = attempts[0]
+    return found
 
 
-def latest_version(spark: SparkSession, store: str, below: int | None = None) -> int | None:
-    """Newest complete version, optionally only among versions below ``below``."""
-    done = [v for v, ok in list_versions(spark, store) if ok and (below is None or v < below)]
-    return done[-1] if done else None
+def latest_path(spark: SparkSession, store: str, below: int | None = None) -> str | None:
+    """Path of the newest complete version, optionally among versions below ``below``."""
+    versions = {v: p for v, p in complete_versions(spark, store).items() if below is None or v < below}
+    return versions[max(versions)] if versions else None
 
 
-def version_path(store: str, version: int) -> str:
-    return f"{store.rstrip('/')}/version={version:012d}"
-
-
-def write_version(bars: DataFrame, store: str, version: int | None = None) -> int:
-    """Write ``bars`` as a complete new version and return its number.
+def write_version(bars: DataFrame, store: str, version: int | None = None) -> str:
+    """Write ``bars`` as a complete version and return the path written.
 
     Rows are clustered by ticker and sorted by date, so a one-ticker read
-    skips the other row groups by their Parquet statistics.  Writing an
-    explicit ``version`` again replaces only that version's folder, which
-    makes a replayed streaming batch harmless.
+    skips the other row groups by their Parquet statistics.
     """
     spark = bars.sparkSession
     if version is None:
-        existing = [v for v, _ in list_versions(spark, store)]
-        version = (existing[-1] + 1) if existing else 0
-    (
-        bars.repartition("ticker")
-        .sortWithinPartitions("ticker", "date")
-        .write.mode("overwrite")
-        .parquet(version_path(store, version))
-    )
-    return version
+        fs, root = _fs(spark, store)
+        existing = [
+            int(m.group(1))
+            for s in (fs.listStatus(root) if fs.exists(root) else [])
+            if (m := _VERSION.match(s.getPath().getName()))
+        ]
+        version = (max(existing) + 1) if existing else 0
+    path = f"{store.rstrip('/')}/version={version:012d}/attempt={uuid.uuid4().hex}"
+    bars.repartition("ticker").sortWithinPartitions("ticker", "date").write.parquet(path)
+    return path
 
 
 def read_latest(spark: SparkSession, store: str, ticker: str | None = None) -> DataFrame:
     """Rows of the newest complete version, optionally of one ticker only."""
-    version = latest_version(spark, store)
-    if version is None:
+    path = latest_path(spark, store)
+    if path is None:
         raise FileNotFoundError(f"no complete version in store {store}")
-    df = spark.read.parquet(version_path(store, version))
+    df = spark.read.parquet(path)
     if ticker is not None:
         df = df.where(F.col("ticker") == F.lit(ticker))
     return df

@@ -175,18 +175,28 @@ def _hadoop(spark: SparkSession, path: str):
 
 
 def _publish_single(spark: SparkSession, staged: str, target: str, suffix: str) -> None:
-    """Move the one part file of ``staged`` to ``target``, replacing it."""
+    """Move the one part file of ``staged`` to ``target`` in one rename.
+
+    The rename replaces an earlier file at ``target`` atomically, so a
+    reader sees either the old document or the new one.  The staging folder,
+    made by this write, is removed afterwards.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
     fs, stage = _hadoop(spark, staged)
-    parts = [s.getPath() for s in fs.listStatus(stage) if s.getPath().getName().startswith("part-") and s.getPath().getName().endswith(suffix)]
+    parts = [
+        s.getPath()
+        for s in fs.listStatus(stage)
+        if s.getPath().getName().startswith("part-") and s.getPath().getName().endswith(suffix)
+    ]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staged}, found {len(parts)}")
-    _, dest = _hadoop(spark, target)
-    if not fs.exists(dest.getParent()):
-        fs.mkdirs(dest.getParent())
-    if fs.exists(dest):
-        fs.delete(dest, False)
-    if not fs.rename(parts[0], dest):
-        raise RuntimeError(f"could not publish {target}")
+    dest = jvm.org.apache.hadoop.fs.Path(target)
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dest.toUri(), conf)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    fc.rename(parts[0], dest, options)
     fs.delete(stage, True)
 
 

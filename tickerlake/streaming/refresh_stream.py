@@ -7,7 +7,8 @@ as the version named after the batch id, so:
 * the checkpoint records which files were consumed, and a restart resumes
   after the last committed batch;
 * a batch replayed after a failure rebuilds the same version from the same
-  predecessor, so nothing is counted twice;
+  predecessor (as another attempt of that version), so nothing is counted
+  twice;
 * the merge keeps, per ticker and day, the row of highest priority
   (delivered over stored, then later response, then later row), which is
   order-independent: any batching gives the same final store.
@@ -57,7 +58,7 @@ def _delivered(batch: DataFrame) -> DataFrame:
 def initial_store(stored_bars: DataFrame, store_path: str) -> None:
     """Write the stored lines as version 0 unless the store already has a version."""
     spark = stored_bars.sparkSession
-    if store.latest_version(spark, store_path) is not None:
+    if store.latest_path(spark, store_path) is not None:
         return
     rows = (
         stored_lines(stored_bars)
@@ -73,8 +74,7 @@ def fold_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
     """Merge one micro-batch into the store as version ``batch_id + 1``."""
     spark = batch.sparkSession
     target = batch_id + 1
-    previous = store.latest_version(spark, store_path, below=target)
-    current = spark.read.parquet(store.version_path(store_path, previous))
+    current = spark.read.parquet(store.latest_path(spark, store_path, below=target))
     merged = merge_rows(current.unionByName(_delivered(batch).select(*current.columns)))
     store.write_version(merged, store_path, target)
 
