@@ -18,6 +18,13 @@ CASES = {
     "rsi": (I.rsi, I.RSI_SQL, ["ticker", "date"]),
     "model_features": (I.model_features, I.MODEL_FEATURES_SQL, ["ticker", "date"]),
     "chart_indicators": (I.chart_indicators, I.CHART_INDICATORS_SQL, ["ticker", "date"]),
+    "bootstrap_quotes": (H.bootstrap_quotes, H.BOOTSTRAP_QUOTES_SQL, ["ticker", "date"]),
+    "incremental_quotes": (H.incremental_quotes, H.INCREMENTAL_QUOTES_SQL, ["ticker", "date"]),
+    "sort_history": (H.sort_history, H.SORT_HISTORY_SQL, ["ticker", "date"]),
+    "tail_history": (H.tail_history, H.TAIL_HISTORY_SQL, ["ticker", "date"]),
+    "min_history_gate": (I.min_history_gate, I.MIN_HISTORY_GATE_SQL, ["ticker", "date"]),
+    "training_matrix": (I.training_matrix, I.TRAINING_MATRIX_SQL, ["ticker", "date"]),
+    "weekly_projection": (I.weekly_projection, I.WEEKLY_PROJECTION_SQL, ["ticker"]),
 }
 
 

@@ -230,3 +230,32 @@ SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits FRO
   SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
   FROM ({REFRESHED_BARS_SQL})) WHERE rn = 1
 """
+
+BOOTSTRAP_QUOTES_SQL = f"""
+WITH cand AS (
+  SELECT * FROM ({DELIVERED_CANDIDATES_SQL})
+  WHERE date IS NOT NULL AND ticker IN (SELECT ticker FROM watchlist)
+    AND ticker NOT IN (SELECT ticker FROM stored_bars))
+{_PICK_SQL}
+"""
+
+INCREMENTAL_QUOTES_SQL = f"""
+WITH marks AS (
+  SELECT ticker, max(date) AS last_date FROM ({STORED_CANDIDATES_SQL})
+  WHERE ticker IN (SELECT ticker FROM watchlist) GROUP BY ticker),
+cand AS (
+  SELECT d.* FROM ({DELIVERED_CANDIDATES_SQL}) d JOIN marks m USING (ticker)
+  WHERE d.date IS NOT NULL AND m.last_date < DATE '2026-12-30' AND d.date > m.last_date)
+{_PICK_SQL}
+"""
+
+SORT_HISTORY_SQL = f"""
+SELECT ticker, date, row_number() OVER (PARTITION BY ticker ORDER BY date)::BIGINT AS seq, close
+FROM ({REFRESHED_BARS_SQL})
+"""
+
+TAIL_HISTORY_SQL = f"""
+SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM ({REFRESHED_BARS_SQL}))
+WHERE rn <= 365
+"""

@@ -167,3 +167,23 @@ i AS (SELECT ticker, date, open, high, low, close, volume, dividends, stock_spli
       FROM t)
 SELECT *, sma_20 + 2 * std_20 AS bb_upper, sma_20 - 2 * std_20 AS bb_lower FROM i
 """
+
+MIN_HISTORY_GATE_SQL = f"""
+SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits, sma_7, sma_14, rsi FROM (
+  SELECT *, count(*) OVER (PARTITION BY ticker) AS n FROM ({MODEL_FEATURES_SQL})) WHERE n >= 50
+"""
+
+TRAINING_MATRIX_SQL = f"""
+SELECT * FROM (
+  SELECT ticker, date, open, high, low, close, volume, sma_7, sma_14, rsi,
+         lead(close) OVER (PARTITION BY ticker ORDER BY date) AS target
+  FROM ({MIN_HISTORY_GATE_SQL})) WHERE target IS NOT NULL
+"""
+
+WEEKLY_PROJECTION_SQL = f"""
+SELECT ticker, close AS base, sma_7 AS prediction,
+       round_even(sma_7 * 100, 0) / 100 AS next_day,
+       round_even((close + 7 * (sma_7 - close)) * 100, 0) / 100 AS next_week
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
+      FROM ({MIN_HISTORY_GATE_SQL})) WHERE rn = 1
+"""
