@@ -25,6 +25,9 @@ CASES = {
     "min_history_gate": (I.min_history_gate, I.MIN_HISTORY_GATE_SQL, ["ticker", "date"]),
     "training_matrix": (I.training_matrix, I.TRAINING_MATRIX_SQL, ["ticker", "date"]),
     "weekly_projection": (I.weekly_projection, I.WEEKLY_PROJECTION_SQL, ["ticker"]),
+    "rebuild_history": (H.rebuild_history, H.REBUILD_HISTORY_SQL, ["ticker", "date"]),
+    "price_delta": (I.price_delta, I.PRICE_DELTA_SQL, ["ticker", "date"]),
+    "bollinger_bands": (I.bollinger_bands, I.BOLLINGER_BANDS_SQL, ["ticker", "date"]),
 }
 
 

@@ -259,3 +259,8 @@ SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits FRO
   SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM ({REFRESHED_BARS_SQL}))
 WHERE rn <= 365
 """
+
+REBUILD_HISTORY_SQL = f"""
+WITH cand AS (SELECT * FROM ({DELIVERED_CANDIDATES_SQL}) WHERE date IS NOT NULL)
+{_PICK_SQL}
+"""

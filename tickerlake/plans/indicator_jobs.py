@@ -187,3 +187,13 @@ SELECT ticker, close AS base, sma_7 AS prediction,
 FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
       FROM ({MIN_HISTORY_GATE_SQL})) WHERE rn = 1
 """
+
+PRICE_DELTA_SQL = f"""
+SELECT ticker, date, close, close - lag(close) OVER (PARTITION BY ticker ORDER BY date) AS delta
+FROM ({REFRESHED_BARS_SQL})
+"""
+
+BOLLINGER_BANDS_SQL = f"""
+SELECT ticker, date, sma_20, std_20, sma_20 + 2 * std_20 AS bb_upper, sma_20 - 2 * std_20 AS bb_lower
+FROM (SELECT ticker, date, {_sma_sql(20)} AS sma_20, {_std_sql(20)} AS std_20 FROM ({REFRESHED_BARS_SQL}))
+"""
