@@ -15,6 +15,8 @@ import os
 import re
 from array import array
 
+import numpy as np
+
 # White space as the tokenizers define it: the separators \x1c-\x1f, which
 # Python counts as white space, are ordinary characters to them.
 _SPACE, _VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -26,7 +28,9 @@ _PIECES = re.compile(
 _LOOSE_SPACE = re.compile(rf" (?!{_VISIBLE})")
 
 #: Entries that each of a worker's two tables holds before it starts afresh.
-CACHED_ENTRIES = 1_000_000
+CACHED_ENTRIES = 800_000
+#: Pieces that go through the library in one call.
+LINES = 1000
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -52,6 +56,8 @@ class TextEncoder:
             and cut.get("use_regex", True)
             and not spec.get("normalizer")
         )
+        newline = self._encode(["\n"])[0]
+        self._newline = newline if len(newline) == 4 else None
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
@@ -59,6 +65,21 @@ class TextEncoder:
         found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of distinct pieces; many go through the library as the lines of one text."""
+        lines = [p for p in pieces if self._newline and "\n" not in p and p[-1:].strip()]
+        ids = {}
+        for first in range(0, len(lines), LINES):
+            some = lines[first : first + LINES]
+            found = np.frombuffer(self._encode(["\n".join(some)])[0], "<u4")
+            ends = np.append(np.flatnonzero(found == np.frombuffer(self._newline, "<u4")[0]), len(found)).tolist()
+            held, start = found.tobytes(), 0
+            for piece, end in zip(some, ends, strict=True):
+                ids[piece] = held[4 * start : 4 * end]
+                start = end + 1
+        rest = [p for p in pieces if p not in ids]
+        return ids | dict(zip(rest, self._encode(rest), strict=True))
+
     def _learn(self, words: set[str]) -> None:
         """Put the ids of ``words`` (as they follow a space) into the tables."""
         if len(self._words) + len(words) > CACHED_ENTRIES:
@@ -68,14 +89,14 @@ class TextEncoder:
         cut = {w: _PIECES.findall(" " + w) for w in words}
         known = self._pieces
         new = list({p for pieces in cut.values() for p in pieces if p not in known})
-        known.update(zip(new, self._encode(new), strict=True))
+        known.update(self._encode_pieces(new))
         self._words.update((w, b"".join([known[p] for p in pieces])) for w, pieces in cut.items())
 
     def _encode_loose(self, text: str) -> bytes:
         """Any text: runs of white space, and what stands first."""
         pieces = _PIECES.findall(text)
         new = list({p for p in pieces if p not in self._pieces})
-        self._pieces.update(zip(new, self._encode(new), strict=True))
+        self._pieces.update(self._encode_pieces(new))
         return b"".join([self._pieces[p] for p in pieces])
 
     def encode(self, texts: list[str]) -> list[bytes]:
