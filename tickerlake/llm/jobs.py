@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import exact_dedup, packing, sentencepieces, token_files, web_archive
+from tickerlake.llm import exact_dedup, jaccard_join, language, packing, sentencepieces, token_files, toxicity, web_archive
 from tickerlake.llm.tokens import tokenizer_text
 from tickerlake.session import run_dir
 from tickerlake.tables import table
@@ -25,6 +25,30 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return web_archive.read_archives(archives).drop("payload", "url")
 
 
+def held_out(groups: int) -> Column:
+    """Rows kept for measuring models: a fixed share of documents, by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % groups == 2
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = table(spark, root, "documents")
+    model = language.fit_documents(docs, ~held_out(4))
+    return language.predict_documents(docs, model).withColumn("held_out", held_out(4))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from labels of three quarters of them."""
+    docs = table(spark, root, "documents")
+    model = toxicity.fit_documents(docs, table(spark, root, "labels"), ~held_out(4))
+    return toxicity.score_documents(docs, model).withColumn("held_out", held_out(4))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by chains of at least 85 percent shared four-word shingles."""
+    return jaccard_join.jaccard_components(table(spark, root, "documents"), words=4, percent=85)
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack_documents(table(spark, root, "documents"), tokenizer_text(BYTE_TOKENIZER))
