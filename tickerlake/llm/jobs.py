@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import exact_dedup, jaccard_join, language, packing, sentencepieces, token_files, toxicity, web_archive
+from tickerlake.llm import exact_dedup, inner_product, jaccard_join, language, likelihood, packing, sentencepieces, token_files, toxicity, web_archive
 from tickerlake.llm.tokens import tokenizer_text
 from tickerlake.session import run_dir
 from tickerlake.tables import table
@@ -44,6 +44,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_documents(docs, model).withColumn("held_out", held_out(4))
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    return inner_product.top_inner_products(table(spark, root, "embeddings"))
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by chains of at least 85 percent shared four-word shingles."""
     return jaccard_join.jaccard_components(table(spark, root, "documents"), words=4, percent=85)
@@ -62,6 +67,12 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_documents(files)
 
 
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Likelihood of every document, learned from six sevenths of them."""
+    docs, model = table(spark, root, "documents"), sentencepieces.model_bytes(PIECE_MODEL)
+    return likelihood.score_documents(docs, model, ~held_out(7)).withColumn("held_out", held_out(7))
+
+
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text they decode to."""
     encoded = sentencepieces.encode_documents(table(spark, root, "documents"), sentencepieces.model_bytes(PIECE_MODEL))
