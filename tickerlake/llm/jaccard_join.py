@@ -165,6 +165,45 @@ def _verify(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield links()
 
 
+def _compared(tasks: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within each ``task`` of ``tasks`` (``task``, ``set_id``), whose tokens are fetched here."""
+    tokens = sets.select(F.col("doc_id").alias("first_doc"), "set_id", "tokens")
+    # The hint keeps large token rows out of any broadcast.
+    members = tasks.join(classes, "set_id").hint("merge").join(tokens.hint("merge"), ["first_doc", "set_id"])
+    links = members.select("task", "set_id", "tokens").repartition("task").sortWithinPartitions("task")
+    return materialize(links.mapInArrow(lambda b: _verify(b, percent), "a long, b long"), "jaccard/links")
+
+
+def _linked(near: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Sets (``a``) and the root (``b``) of those they are linked with, from neighbourhoods ``near``.
+
+    A large neighbourhood is cut into blocks.  Each block also holds the
+    neighbourhood's root, so what is linked to it is known to be linked across
+    blocks.  Only sets that are not are then compared with all other blocks.
+    """
+    sizes = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    placed = near.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    within = F.explode(F.when(F.col("node") == F.col("root"), every).otherwise(F.array("block")))
+    tasks = placed.select("root", F.col("node").alias("set_id"), within.alias("block"))
+    first = _compared(tasks.select("set_id", F.xxhash64("root", "block").alias("task")), classes, sets, percent)
+
+    large = placed.where("blocks > 1")
+    apart = materialize(
+        large.join(first, [large["node"] == first["a"], first["b"] != large["root"]]).select("root", "node", "blocks"), "jaccard/apart"
+    )
+    if apart.isEmpty():
+        return first.where("a <> b").distinct()
+    groups = apart.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("groups"))
+    group = F.pmod(F.xxhash64("node"), F.col("groups")).cast("int")
+    alone = apart.join(groups, "root").select("root", F.col("node").alias("set_id"), group.alias("group"), F.explode(every).alias("block"))
+    others = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    rest = large.join(groups, "root").select("root", F.col("node").alias("set_id"), others.alias("group"), "block")
+    tasks = alone.union(rest).select("set_id", F.xxhash64("root", "block", "group").alias("task")).distinct()
+    links = first.union(_compared(tasks, classes, sets, percent))
+    return connected_components(links).where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) by chains of similar documents.
 
@@ -186,27 +225,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     shared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_shared, "a long, b long")
     near = materialize(connected_components(shared), "jaccard/neighbourhoods")
 
-    # Neighbourhoods are compared whole, or as pairs of blocks if they are large.
-    blocks = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
-    tasks = (
-        near.join(blocks, "root")
-        .select("root", "blocks", F.col("node").alias("set_id"), own.alias("own"), other.alias("other"))
-        .select("set_id", "blocks", F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
-        .join(classes, "set_id")
-    )
-    members = tasks.join(sets.select(F.col("doc_id").alias("first_doc"), "set_id", "tokens"), ["first_doc", "set_id"])
-    links = (
-        members.select("task", "set_id", "tokens")
-        .repartition("task")
-        .sortWithinPartitions("task")
-        .mapInArrow(lambda b: _verify(b, percent), "a long, b long")
-    )
-    links = materialize(links, "jaccard/links")
-    roots = links.where("a <> b").distinct()
-    if not blocks.where("blocks > 1").isEmpty():
-        roots = connected_components(links).select(F.col("node").alias("a"), F.col("root").alias("b"))
+    roots = _linked(near, classes, sets, percent)
     named = classes.join(roots.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left").select(
         "set_id", "first_doc", F.coalesce("root", "set_id").alias("root")
     )
