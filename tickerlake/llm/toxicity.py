@@ -10,6 +10,7 @@ probabilities.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -198,13 +199,16 @@ def fit_documents(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     usable = docs.where(F.col("text").isNotNull())
     if learn_from is not None:
         usable = usable.where(learn_from)
-    labelled = usable.select("doc_id", "text").join(known, "doc_id")
+    labelled = usable.select("doc_id").join(known, "doc_id")
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     # A row is taken by its hash, so that the same rows teach the model every time.
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = {k: min(1.0, per_class / n) for k, n in counts.items()}
     wanted = F.when(F.col("toxic") == 1, F.lit(share.get(1, 0.0))).otherwise(F.lit(share.get(0, 0.0)))
-    rows = labelled.where(drawn < wanted).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    # The sample has a fixed size, so its ids go to where the texts are.
+    sample = F.broadcast(labelled.where(drawn < wanted))
+    rows = usable.select("doc_id", "text").join(sample, "doc_id").collect()
+    rows.sort(key=lambda r: zlib.crc32(str(r["doc_id"]).encode()))
     weights = np.array([1 / share[r["toxic"]] for r in rows])
     return fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows]), weights * len(rows) / max(1e-9, weights.sum()))
 
