@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickerlake.llm import jaccard_join
@@ -71,7 +72,7 @@ def test_empty_table_and_repeated_rows(frame, prose):
 
 
 @pytest.mark.parametrize("percent", [80, 85, 95])
-def test_similar_sets_share_a_key(percent):
+def test_similar_sets_share_as_many_keys_as_told(percent):
     rng, keys, pairs = np.random.default_rng(percent), GroupKeys(percent), 0
     for _ in range(1500):
         a = np.unique(rng.integers(0, 1 << 40, int(2 ** rng.uniform(0, 10))).astype(np.uint64))
@@ -81,10 +82,23 @@ def test_similar_sets_share_a_key(percent):
         same = len(np.intersect1d(a, b))
         if len(b) and 100 * same >= percent * (len(a) + len(b) - same):
             pairs += 1
-            assert len(np.intersect1d(keys(a), keys(b)))
+            (of_a, needed_a), (of_b, needed_b) = keys(a), keys(b)
+            assert len(np.intersect1d(of_a, of_b)) >= max(needed_a, needed_b) >= 1
     assert pairs > 500
 
 
+def test_shared_keys_are_found_across_batches():
+    rows = [(1, 5), (2, 5), (2, 5), (3, 1), (3, 1), (3, 2), (3, 2), (3, 9), (4, 1), (5, 1), (5, 2), (6, 1)]
+    wanted = [(3, 1), (3, 2), (3, 9), (5, 1), (5, 2)]
+    for size in range(1, len(rows) + 1):
+        batches = [
+            pa.record_batch([pa.array(c) for c in zip(*((k, s, 1) for k, s in rows[i : i + size]), strict=True)], ["key", "set_id", "needed"])
+            for i in range(0, len(rows), size)
+        ]
+        found = [(r["key"], r["set_id"]) for b in jaccard_join._shared(batches) for r in b.to_pylist()]
+        assert sorted(found) == wanted, size
+
+
 def test_components_of_long_chains(spark):
     rng = np.random.default_rng(1)
     names = rng.permutation(200)

@@ -1,10 +1,10 @@
 """Joining documents whose word shingles overlap, exactly and without comparing all.
 
 Equal sets are one set from the start.  Two similar sets differ in few tokens,
-so when tokens are hashed into more groups than that, some group is the same in
-both: sets that share no group cannot be similar, and those that do form small
-neighbourhoods.  Inside each one, an R-tree over token counts proposes pairs,
-and comparing their tokens decides.
+so when tokens are hashed into more groups than that, a known number of groups is
+the same in both.  Sets that share fewer groups with others cannot be similar to
+any and leave; the rest form small neighbourhoods.  Inside each one, an R-tree
+over token counts proposes pairs, and comparing their tokens decides.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from tickerlake.session import materialize
 BLOCK_SETS = 2000
 #: Largest size of one size band over the largest of the band below.
 BAND_RATIO = 1.5
+#: Groups for each token by which sets of a band may differ: more of them give
+#: more keys, of which similar sets share a larger part.
+GROUPS_PER_DIFFERENCE = 1.25
 
 
 def _sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -46,13 +49,13 @@ def _sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
 
 
 class GroupKeys:
-    """Keys of which any two sets that are ``percent`` similar share at least one.
+    """Keys of which any two sets that are ``percent`` similar share a known number.
 
     Sizes are cut into bands; a set has keys for its own band and for those a
     larger similar set may lie in.  Within a band, similar sets differ in at
-    most ``apart`` tokens, so of more groups than that some are equal.  Should
-    those all be empty, both sets have that many empty groups, and both are
-    grouped once more in another way.
+    most ``apart`` tokens, so all other groups are equal.  Should those all be
+    empty, both sets have that many empty groups, and both are grouped once
+    more in another way.
     """
 
     def __init__(self, percent: int):
@@ -69,13 +72,13 @@ class GroupKeys:
         first, last = np.searchsorted(self._tops, [size, largest])
         return self._tops[first : last + 1]
 
-    def __call__(self, tokens: np.ndarray) -> np.ndarray:
-        """64-bit keys for sorted ``tokens``."""
-        size, keys = len(tokens), []
+    def __call__(self, tokens: np.ndarray) -> tuple[np.ndarray, int]:
+        """64-bit keys for sorted ``tokens``, and how many of them a similar set has at least."""
+        size, keys, shared = len(tokens), [], []
         for top in self._bands(size):
             apart = self._apart(2 * top)
-            groups = apart + 1 + (2 if apart else 0)
-            spare = groups - self._apart(size + min(top, 100 * size // self.percent))
+            groups = 1 + (int(apart * GROUPS_PER_DIFFERENCE) + 2 if apart else 0)
+            equal = groups - self._apart(size + min(top, 100 * size // self.percent))
             turn, values = 0, tokens
             while True:
                 # Groups are stretches of the hash space, so each is a run of sorted tokens.
@@ -86,41 +89,63 @@ class GroupKeys:
                 content = sums[bounds[filled + 1]] - sums[bounds[filled]]
                 salt = np.uint64(((top << 24) + turn) * 0x9E3779B97F4A7C15 % (1 << 64))
                 keys.append(mixed(content + mixed(filled.astype(np.uint64) + salt)))
-                if groups - len(filled) < spare:
+                empty = groups - len(filled)
+                if empty < equal:
+                    shared.append(1 if turn else equal - empty)
                     break
                 turn += 1
                 values = np.sort(mixed(tokens + np.uint64(turn)) >> np.uint64(64 - TOKEN_BITS))
-        return np.concatenate(keys)
+                shared.append(1)
+        return np.concatenate(keys), min(shared)
+
+
+_KEYS = ["key", "set_id", "needed"]
 
 
 def _keys(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     make, seen = GroupKeys(percent), set()
     for batch in slices(batches, "tokens"):
-        ids, keys = [], []
+        rows = []
         for set_id, tokens in zip(batch.column("set_id").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
             if set_id not in seen:  # copies say nothing new
                 seen.add(set_id)
-                keys.append(make(from_bytes(tokens)))
-                ids.append(np.full(len(keys[-1]), set_id))
-        if keys:
-            yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "set_id"])
+                keys, needed = make(from_bytes(tokens))
+                rows.append((keys.view(np.int64), np.full(len(keys), set_id), np.full(len(keys), needed, np.int32)))
+        if rows:
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], _KEYS)
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key: links from each set to the first set with the same key."""
-    key, first = None, None
+    """From rows sorted by key and set: those whose key several sets have, each once."""
+    last, alone = None, False
     for batch in batches:
-        keys, ids = (batch.column(c).to_numpy() for c in ("key", "set_id"))
-        starts = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1])
-        firsts = ids[starts]
-        if key == keys[0]:
-            firsts[0] = first
-        heads = np.repeat(firsts, np.diff(np.append(starts, len(keys))))
-        key, first = keys[-1], firsts[-1]
-        linked = ids != heads
-        if linked.any():
-            pairs = np.unique(np.stack([ids[linked], heads[linked]], axis=1), axis=0)
-            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        keys, ids, needed = (batch.column(c).to_numpy() for c in _KEYS)
+        if last is not None:
+            keys, ids, needed = (np.concatenate([[x], c]) for x, c in zip(last, (keys, ids, needed), strict=True))
+        fresh = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+        keys, ids, needed = keys[fresh], ids[fresh], needed[fresh].astype(np.int32)
+        like_next = np.append(keys[1:] == keys[:-1], False)
+        several = like_next | np.append(False, like_next[:-1])
+        # The first row came with the batch before, which could not yet tell if it was alone.
+        if last is not None and not alone:
+            several[0] = False
+        known = several[-1] or (last is not None and len(keys) == 1 and not alone)
+        last, alone = (keys[-1], ids[-1], needed[-1]), not known
+        if several.any():
+            yield pa.record_batch([pa.array(c[several]) for c in (keys, ids, needed)], _KEYS)
+
+
+def _neighbours(keys: DataFrame) -> DataFrame:
+    """Links from sets to the smallest set with the same key, for sets that share enough keys."""
+    for _ in range(2):
+        # A set that leaves takes its keys along, so that others may follow.
+        enough = keys.groupBy("set_id").agg(F.count("*").alias("n"), F.min("needed").alias("least")).where("n >= least")
+        kept = keys.join(enough.select("set_id"), "set_id")
+        several = kept.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+        keys = materialize(kept.join(several.drop("last"), "key"), "jaccard/shared")
+        links = keys.where("set_id <> first").select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()
+        keys = keys.drop("first")
+    return links
 
 
 def linked_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -221,9 +246,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
     classes = materialize(classes, "jaccard/classes")
     filled = sets.where("set_id is not null").select("set_id", "tokens")
-    keys = filled.mapInArrow(lambda b: _keys(b, percent), "key long, set_id long")
-    shared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_shared, "a long, b long")
-    near = materialize(connected_components(shared), "jaccard/neighbourhoods")
+    keys = filled.mapInArrow(lambda b: _keys(b, percent), "key long, set_id long, needed int")
+    shared = keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared, "key long, set_id long, needed int")
+    near = materialize(connected_components(_neighbours(materialize(shared, "jaccard/shared"))), "jaccard/neighbourhoods")
 
     roots = _linked(near, classes, sets, percent)
     named = classes.join(roots.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left").select(
