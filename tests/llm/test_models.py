@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm import language, likelihood, toxicity
 from tickerlake.llm.boosting import BoostedTrees, IsotonicScale
-from tickerlake.llm.lattice import Lattice, piece_scores, reweighted
+from tickerlake.llm.lattice import Lattice, WordLattices, piece_scores, reweighted
 from tickerlake.llm.sentencepieces import model_bytes
 
 # Made-up tongues: words built from each one's own syllables.
@@ -93,6 +93,17 @@ def test_lattice_sums_all_segmentations():
     assert Lattice(scores).log_probability("中") < -50
 
 
+def test_many_words_at_once_give_the_same_sums():
+    scores = piece_scores(model_bytes("piece_bpe_32k.model"))
+    words = ["the", "a", "", "thereof", "中中", "é½", "naïve.", "x" * 50, "the"]
+    one, many, uses = Lattice(scores), WordLattices(scores), {}
+    assert many.log_probabilities(words) == pytest.approx([one.log_probability(w) for w in words])
+    for n, word in enumerate(words):
+        one.add_uses(word, n + 1, uses)
+    found = many.expected_uses(words, np.arange(len(words)) + 1)
+    assert {p: n for p, n in found.items() if n > 1e-6} == pytest.approx({p: n for p, n in uses.items() if n > 1e-6})
+
+
 def test_reestimated_pieces_fit_their_words_better():
     scores, words = piece_scores(model_bytes("piece_bpe_32k.model")), {"the": 50, "thereof": 3, "é中": 2}
     before = sum(n * Lattice(scores).log_probability(w) for w, n in words.items())

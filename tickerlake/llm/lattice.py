@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from tickerlake.llm.sentencepieces import message_fields
 
 MARK = "▁"
+#: Words longer than this are summed one by one.
+LONG_WORD = 32
 _UNIGRAM, _NORMAL, _BYTE = 1, 1, 6
 
 
@@ -51,6 +55,14 @@ class Lattice:
         self.longest = max(map(len, scores), default=1)
         self._bytes = [f"<0x{b:02X}>" for b in range(256)]
 
+    def spelled(self, character: str) -> float:
+        """Score of a character that is written with byte pieces."""
+        return sum(self.scores.get(self._bytes[b], -20.0) for b in character.encode("utf-8", "replace"))
+
+    def add_spelled(self, character: str, part: float, uses: dict[str, float]) -> None:
+        for b in character.encode("utf-8", "replace"):
+            uses[self._bytes[b]] = uses.get(self._bytes[b], 0.0) + part
+
     def _edges(self, text: str) -> list[list[tuple[int, float]]]:
         """For each end the starts and scores of the pieces that end there."""
         score, longest, edges = self.scores.get, self.longest, []
@@ -59,8 +71,7 @@ class Lattice:
                 (start, s) for start in range(max(0, end - longest), end) if (s := score(text[start:end])) is not None
             ]
             if not found or found[-1][0] != end - 1:
-                spelled = sum(score(self._bytes[b], -20.0) for b in text[end - 1].encode("utf-8", "replace"))
-                found.append((end - 1, spelled))
+                found.append((end - 1, self.spelled(text[end - 1])))
             edges.append(found)
         return edges
 
@@ -89,8 +100,81 @@ class Lattice:
                 if piece in self.scores:
                     uses[piece] = uses.get(piece, 0.0) + part
                 else:
-                    for b in piece.encode("utf-8", "replace"):
-                        uses[self._bytes[b]] = uses.get(self._bytes[b], 0.0) + part
+                    self.add_spelled(piece, part, uses)
+
+
+class WordLattices:
+    """The same sums as :class:`Lattice`, for many words of one length at a time."""
+
+    def __init__(self, scores: dict[str, float]):
+        self.single = Lattice(scores)
+        self.pieces = list(scores)
+        self._numbers = {p: i for i, p in enumerate(self.pieces)}
+        self._scores = np.append(list(scores.values()), -np.inf)
+
+    def _spans(self, length: int) -> list[tuple[int, int]]:
+        return [(i, j) for j in range(1, length + 1) for i in range(max(0, j - self.single.longest), j)]
+
+    def _numbered(self, texts: list[str], spans: list[tuple[int, int]]) -> np.ndarray:
+        """Number of the piece at each span of each text, -1 where there is none."""
+        number = self._numbers.get
+        return np.array([[number(t[i:j], -1) for i, j in spans] for t in texts]).T
+
+    def _forward(self, texts: list[str], spans: list[tuple[int, int]], numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores = self._scores[numbers]
+        for at, (i, j) in enumerate(spans):
+            if j - i == 1:
+                for row in np.flatnonzero(numbers[at] < 0):
+                    scores[at, row] = self.single.spelled(texts[row][i])
+        reached, at = np.zeros((len(texts[0]) + 1, len(texts))), 0
+        for j in range(1, len(texts[0]) + 1):
+            n = min(j, self.single.longest)
+            reached[j] = np.logaddexp.reduce(reached[j - n : j] + scores[at : at + n], axis=0)
+            at += n
+        return reached, scores
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """Natural log of the probability of each word with its leading space mark."""
+        out = np.zeros(len(words))
+        for rows in self._by_length(words):
+            if len(words[rows[0]]) > LONG_WORD:
+                out[rows] = [self.single.log_probability(words[r]) for r in rows]
+            else:
+                texts = [MARK + words[r] for r in rows]
+                spans = self._spans(len(texts[0]))
+                out[rows] = self._forward(texts, spans, self._numbered(texts, spans))[0][-1]
+        return out
+
+    def expected_uses(self, words: list[str], counts: np.ndarray) -> dict[str, float]:
+        """How often each piece is expected in words that come ``counts`` times."""
+        total, rare = np.zeros(len(self.pieces) + 1), {}
+        for rows in self._by_length(words):
+            if len(words[rows[0]]) > LONG_WORD:
+                for r in rows:
+                    self.single.add_uses(words[r], int(counts[r]), rare)
+                continue
+            texts = [MARK + words[r] for r in rows]
+            spans = self._spans(len(texts[0]))
+            numbers = self._numbered(texts, spans)
+            reached, scores = self._forward(texts, spans, numbers)
+            share = np.zeros_like(reached)
+            share[-1] = counts[rows]
+            for at in range(len(spans) - 1, -1, -1):
+                i, j = spans[at]
+                part = share[j] * np.exp(reached[i] + scores[at] - reached[j])
+                share[i] += part
+                total += np.bincount(numbers[at] % len(total), part, len(total))
+                if j - i == 1:
+                    for row in np.flatnonzero(numbers[at] < 0):
+                        self.single.add_spelled(texts[row][i], part[row], rare)
+        for number in np.flatnonzero(total[:-1]):
+            rare[self.pieces[number]] = rare.get(self.pieces[number], 0.0) + total[number]
+        return rare
+
+    def _by_length(self, words: list[str]) -> list[np.ndarray]:
+        lengths = np.array([len(w) for w in words])
+        order = np.argsort(lengths, kind="stable")
+        return np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if words else []
 
 
 def reweighted(scores: dict[str, float], uses: dict[str, float], smoothing: float = 0.1) -> dict[str, float]:
