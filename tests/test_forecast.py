@@ -1,4 +1,4 @@
-"""Forecast invariants: ranges, independence, repeatability and the weekly law."""
+"""Forecast invariants: ranges, scored rows, held-out error and the weekly law."""
 
 import factories as fx
 from pyspark.sql import functions as F
@@ -30,21 +30,36 @@ def test_pooled_prediction_stays_in_training_ratio_range(spark, sf0001):
         ) <= 0.005 + 1e-9
 
 
-def test_per_ticker_forests_are_independent_and_repeatable(spark):
+def test_either_row_can_be_scored(spark):
     a, b = _two_tickers(spark)
     both = feat.model_features(a.unionByName(b))
-    alone = feat.model_features(a)
-    p_both = {r.ticker: r for r in fc.per_ticker_forecast(both).collect()}
-    p_alone = {r.ticker: r for r in fc.per_ticker_forecast(alone).collect()}
-    assert p_both["A"].prediction == p_alone["A"].prediction
-    targets = feat.training_matrix(feat.min_history_gate(both))
-    for t, r in p_both.items():
-        lo, hi = targets.where(F.col("ticker") == t).agg(F.min("target"), F.max("target")).first()
-        assert lo <= r.prediction <= hi
-        check = fx.bars(spark, "X", [0.0]).select(
-            round_half_even(F.lit(r.base) + F.lit(7.0) * (F.lit(r.prediction) - F.lit(r.base)), 2).alias("w")
-        ).first().w
-        assert r.next_week == check
+    gated = feat.min_history_gate(both)
+    for as_of in ("latest", "last_labelled"):
+        found = {r.ticker: r for r in fc.price_forecast(both, as_of=as_of, num_trees=5).collect()}
+        assert {t: r.base for t, r in found.items()} == {r.ticker: r.close for r in feat.scoring_row(gated, as_of).collect()}
+        for r in found.values():
+            week = F.lit(r.base) + F.lit(7.0) * (F.lit(r.prediction) - F.lit(r.base))
+            assert r.next_week == spark.range(1).select(round_half_even(week, 2)).first()[0]
+
+
+def test_backtest_holds_the_last_rows_out(spark):
+    a, b = _two_tickers(spark)
+    both = feat.model_features(a.unionByName(b))
+    found = {r.ticker: r for r in fc.forecast_backtest(both, holdout=15, num_trees=5).collect()}
+    for ticker, row in found.items():
+        rows = feat.training_matrix(both).where(F.col("ticker") == ticker).orderBy("date").collect()[-15:]
+        assert (row.n_rows, row.first_date, row.last_date) == (15, rows[0].date, rows[-1].date)
+        assert abs(row.naive_mae - sum(abs(r.close - r.target) for r in rows) / 15) < 1e-9
+        assert row.mae < 2 * row.naive_mae
+    assert set(found) == {"A", "B"}
+    assert fc.forecast_backtest(both, holdout=500, num_trees=5).count() == 0
+
+
+def test_fitted_forest_is_described(spark):
+    a, _ = _two_tickers(spark)
+    row = fc.fit_forest(feat.model_features(a), num_trees=5).first()
+    assert (row.mode, row.training_rows, row.num_trees) == ("pooled", 80 - 13 - 1, 5)
+    assert abs(sum(v for k, v in row.asDict().items() if k.startswith("importance_")) - 1) < 1e-9
 
 
 def test_last_labelled_row_is_the_one_before_the_latest(spark):
@@ -58,4 +73,5 @@ def test_last_labelled_row_is_the_one_before_the_latest(spark):
 
 def test_no_eligible_ticker_gives_no_forecast(spark):
     short = feat.model_features(fx.bars(spark, "S", [float(i) for i in range(1, 63)]))
-    assert fc.per_ticker_forecast(short).count() == 0
+    assert fc.price_forecast(short).count() == 0
+    assert fc.fit_forest(short).count() == 0

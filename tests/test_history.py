@@ -116,5 +116,5 @@ def test_csv_and_store_round_trips_are_exact(spark, sf001):
     assert_frames_match(stored, want, ["ticker", "date"], rel=0)
     one = history_jobs.history_store(spark, sf001, ticker="QXAV4.SA", out=out)
     assert {r.ticker for r in one.select("ticker").distinct().collect()} == {"QXAV4.SA"}
-    csv_text = open(next(__import__("glob").iglob(f"{out}/history_csv/ticker=QXAV4.SA/*.csv"))).readline()
+    csv_text = open(f"{out}/history_csv/QXAV4.SA.csv").readline()
     assert csv_text.strip() == "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits"

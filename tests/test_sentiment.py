@@ -1,6 +1,8 @@
 """Headline scores against a plain-Python scorer, and company sentiment cases."""
 
 import datetime as dt
+import re
+import sys
 import unicodedata
 
 import numpy as np
@@ -9,9 +11,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from brute_sentiment import score_title
+from tickerlake.functions.text import STABLE_IN_NFC
 from tickerlake.operators import sentiment as sen
 from tickerlake.plans import news_jobs
-from tickerlake.sources.news import read_articles
+from tickerlake.sources.news import parse_instant, read_articles
 
 # A made-up lexicon and made-up headlines for the tests.
 LEXICON = [
@@ -133,14 +136,39 @@ def test_mean_with_one_hit_and_one_miss(spark, lexicon):
     assert scores == [0.0, 0.25]
 
 
-def test_match_strategies_agree(spark, sf001):
-    arts = news_jobs.read_articles(spark, sf001)
-    wl = spark.read.parquet(f"{sf001}/watchlist.parquet")
-    key = ["request_id", "rank", "ticker"]
-    small = sen.match_articles(arts, wl, strategy="broadcast").toPandas().sort_values(key).reset_index(drop=True)
-    big = sen.match_articles(arts, wl, strategy="trigram").toPandas().sort_values(key).reset_index(drop=True)
-    assert len(small) > 0
-    assert small.equals(big)
+def test_matches_equal_a_plain_substring_search(spark):
+    # Made-up names of every length, some inside others, and texts that hold them anywhere.
+    names = ["P", "Pe", "Pet", "Petr", "Petro", "Petrol", "Petrolar", "Sul Óleo S.A.", "Petrolar & Filhos Gás", "óleo"]
+    texts = ["", "p", "xpetro", "A PETROLAR & FILHOS GÁS subiu", "do sul óleo s.a.", "x" * 11 + "sul óleo s.a", "nada", None, "pe tro"]
+    texts += ["y" * i + "Petrolar & Filhos Gás" + "z" * (i % 3) for i in range(20)]
+    wl = spark.createDataFrame([(f"T{i}", n, i) for i, n in enumerate(names)], "ticker string, name string, position int")
+    rows = [(i, 0, "pt", t, None, texts[i // 2], f"u{i}") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(
+        rows, "request_id long, rank int, language string, title string, description string, content string, url string"
+    )
+    found = sen.match_articles(docs, wl)
+    want = {
+        (r[0], f"T{i}") for r in rows for i, n in enumerate(names) if any(n.lower() in (t or "").lower() for t in (r[3], r[5]))
+    }
+    assert {(r.request_id, r.ticker) for r in found.collect()} == want
+    assert "NestedLoop" not in found._jdf.queryExecution().toString()
+
+
+def test_only_stable_characters_skip_normalisation():
+    stable = re.compile(f"[{STABLE_IN_NFC}]".replace("\\x{1F300}", "\\U0001F300").replace("\\x{1FAFF}", "\\U0001FAFF"))
+    for c in map(chr, range(sys.maxunicode + 1)):
+        if stable.match(c):
+            assert unicodedata.combining(c) == 0 and unicodedata.normalize("NFC", c) == c
+            assert unicodedata.normalize("NFC", "a" + c) == "a" + c
+
+
+def test_publication_times(spark):
+    texts = {
+        "2026-06-01T10:00:00Z": 10, "2026-06-01T10:00:00.250Z": 10, "2026-06-01T10:00:00-03:00": 13,
+        "2026-06-01T10:00:00-0300": 13, "2026-06-01T10:00:00-03": 13, "2026-06-01": None, "soon": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.unix_timestamp(parse_instant("t")).alias("s"))
+    assert {r.t: r.s if r.s is None else r.s // 3600 % 24 for r in rows.collect()} == texts
 
 
 def test_match_ignores_case_and_unicode_form(spark):

@@ -1,11 +1,14 @@
 """The streaming refresh equals the batch merge, across a stop and a restart."""
 
+import datetime as dt
 import tempfile
 
+import factories as fx
 from pyspark.sql import functions as F
 
 from helpers import assert_frames_match
 from tickerlake.operators import history as h
+from tickerlake.sources import store
 from tickerlake.streaming.refresh_stream import stream_refresh_history
 
 
@@ -41,16 +44,34 @@ def test_stream_with_restart_equals_batch_merge(spark, sf001):
 
 
 def test_replayed_batch_changes_nothing(spark, sf001):
-    from tickerlake.sources import store
     from tickerlake.streaming.refresh_stream import fold_batch, initial_store
 
     work = tempfile.mkdtemp(prefix="tl-replay-")
     stored = spark.read.parquet(f"{sf001}/stored_bars.parquet")
     qd = spark.read.parquet(f"{sf001}/quote_deliveries.parquet")
-    initial_store(stored, f"{work}/store")
-    fold_batch(qd, 0, f"{work}/store")
+    initial_store(stored, spark, f"{work}/store")
+    fold_batch(qd, 0, f"{work}/store", "a")
     once = spark.read.parquet(store.latest_path(spark, f"{work}/store")).toPandas()
-    fold_batch(qd, 0, f"{work}/store")
-    fold_batch(qd, 1, f"{work}/store")
+    fold_batch(qd, 0, f"{work}/store", "a")
+    assert set(store.complete_attempts(spark, f"{work}/store")) == {0, 1}
+    fold_batch(qd, 1, f"{work}/store", "a")
     twice = store.read_latest(spark, f"{work}/store").toPandas()
     assert_frames_match(twice, once, ["ticker", "date"], rel=0)
+
+
+def test_new_checkpoint_continues_an_existing_store(spark):
+    work = tempfile.mkdtemp(prefix="tl-again-")
+    store_path = f"{work}/store"
+    # The store comes from a batch refresh, which keeps no ranks.
+    store.write_version(fx.bars(spark, "A", [1.0, 2.0]), store_path)
+    for n, closes in enumerate(([5.0], [6.0, 7.0])):
+        fx.quotes(spark, "A", closes, start=dt.date(2000, 1, 4), batch=n + 1).write.parquet(f"{work}/landing{n}")
+        found = stream_refresh_history(spark, f"{work}/landing{n}", store_path, f"{work}/checkpoint{n}")
+    assert [(r.date.day, r.close) for r in found.orderBy("date").collect()] == [(3, 1.0), (4, 6.0), (5, 7.0)]
+
+
+def test_first_run_needs_no_stored_history(spark):
+    work = tempfile.mkdtemp(prefix="tl-first-")
+    fx.quotes(spark, "A", [5.0]).write.parquet(f"{work}/landing")
+    found = stream_refresh_history(spark, f"{work}/landing", f"{work}/store", f"{work}/checkpoint")
+    assert [r.close for r in found.collect()] == [5.0]

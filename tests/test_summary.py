@@ -7,6 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+import factories as fx
+
+from tickerlake.operators.features import model_features
+from tickerlake.operators.history import complete_rows, latest_quote
 from tickerlake.functions import fixed_text, money_text, round_half_even, whole_volume
 from tickerlake.operators import features as feat
 from tickerlake.operators import summary as sm
@@ -154,3 +158,55 @@ def test_stand_in_summary_record(spark, sf001):
         assert r.run_ts == dt.datetime(2026, 12, 31, 19, 0)
         assert r.last_quote.close is None or round(r.last_quote.close, 2) == r.last_quote.close
         assert round(r.sentiment, 4) == r.sentiment
+
+
+def test_every_unreadable_file_is_reported(spark):
+    bad = ["", "{}", GOOD[:-9], GOOD + " and more", "[]"] * 5
+    problems = sf.report_problems(_docs(spark, [*bad, GOOD]))
+    assert {r.doc_id for r in problems.collect()} == set(range(25))
+    with pytest.raises(sf.SummaryFileError):
+        sf.current_summary(_docs(spark, [GOOD, GOOD + "{}"]))
+
+
+def test_decimal_volumes_are_cut(spark):
+    docs = _docs(spark, [GOOD.replace('"volume": 10', '"volume": 7.9')])
+    assert {r.ticker: r.volume for r in sf.read_summary_docs(docs).collect()} == {"AAA3.SA": 7, "BBB3.SA": None}
+
+
+def test_newest_file_is_found_without_reading_texts(spark, tmp_path):
+    _docs(spark, [GOOD, GOOD]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    newest = docs.agg(F.max_by("doc_id", F.struct("written_at", "doc_id")))
+    assert "body" not in newest._jdf.queryExecution().executedPlan().toString()
+    assert sf.current_doc(docs).first().doc_id == 1
+
+
+def test_names_survive_both_files(spark, tmp_path):
+    summary = _summary(spark)
+    odd = summary.limit(1).withColumn("name", F.lit(" Beta & <Co> ")).unionByName(
+        summary.limit(1).withColumn("name", F.lit(None).cast("string")).withColumn("ticker", F.lit("NULL3"))
+    )
+    sf.write_summary_json(odd, str(tmp_path / "s.json"))
+    sf.write_summary_xml(odd, str(tmp_path / "s.xml"))
+    json.loads((tmp_path / "s.json").read_text())
+    for found, name in ((sf.read_summary_json(spark, str(tmp_path / "s.json")), "nome_empresa"), (sf.read_summary_xml(spark, str(tmp_path / "s.xml")), "Nome")):
+        assert {r[name] for r in found.collect()} == {" Beta & <Co> ", None}
+
+
+def test_assembly_status_and_texts_by_hand(spark):
+    wl = spark.createDataFrame([("A", "Alfa", 30), ("B", "Beta", 10), ("C", "Gama", 20)], "ticker string, name string, position int")
+    assert [(r.seq, r.ticker) for r in sm.ordered_watchlist(wl).orderBy("seq").collect()] == [(1, "B"), (2, "C"), (3, "A")]
+    bars = fx.bars(spark, "A", [10.0 + i % 3 for i in range(70)]).unionByName(fx.bars(spark, "B", [5.0] * 20))
+    status = {r.ticker: r for r in sm.run_status(wl, bars, model_features(bars)).collect()}
+    assert {t: (r.n_bars, r.n_feature_rows, r.status) for t, r in status.items()} == {
+        "A": (70, 57, "ok"), "B": (20, status["B"].n_feature_rows, "insufficient_history"), "C": (0, 0, "no_history"),
+    }
+    forecasts = spark.createDataFrame([("A", 11.0, 12.0), ("C", 1.0, 1.0)], "ticker string, next_day double, next_week double")
+    sentiment = spark.createDataFrame([("B", 0.5)], "ticker string, sentiment double")
+    latest = latest_quote(bars)
+    rows = sm.assemble_summary(wl, latest, forecasts, sentiment).collect()
+    assert [(r.ticker, r.position, r.close, r.sentiment, r.next_week) for r in rows] == [("A", 30, 10.0, 0.0, 12.0)]
+    texts = sm.format_dates(latest.where("ticker = 'A'"), "2026-12-31 19:00:00").first().asDict()
+    assert "2000-03-12" in map(str, texts.values())
+    gap = bars.withColumn("open", F.when(F.dayofmonth("date") != 5, F.col("open")))
+    assert complete_rows(gap).where(F.dayofmonth("date") == 5).count() == 0 and complete_rows(gap).count() == gap.where("open is not null").count()

@@ -1,26 +1,16 @@
 """Random-forest price forecasts on MLlib.
 
-Two shapes are offered.
-
-``pooled`` (the scalable default) fits one distributed forest over every
-eligible ticker at once.  Prices and the target are divided by the row's
-close and volume becomes ``ln(1 + volume)``, so tickers of any price level
-share one model; the prediction is the model's ratio times the base close.
-This is a different model from a forest per company.
-
-``per_ticker`` fits one forest per ticker on the raw features, so no ticker
-affects another.  MLlib has no grouped fit, so this shape runs one small fit
-per ticker (several at a time) and suits a short watchlist.
+One distributed forest is fitted over every eligible ticker at once.  Prices
+and the target are divided by the row's close and volume becomes
+``ln(1 + volume)``, so tickers of any price level share one model; the
+prediction is the model's ratio times the base close.
 """
 
 from __future__ import annotations
 
-import functools
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.features import FEATURES, min_history_gate, project_week, scoring_row, training_matrix
@@ -32,7 +22,6 @@ MAX_DEPTH = 8
 MAX_BINS = 32
 # Node statistics per pass; a larger budget means fewer passes over the data.
 MAX_MEMORY_MB = 1024
-PARALLEL_FITS = 16
 
 _PRICE_FEATURES = ["open", "high", "low", "close", "sma_7", "sma_14"]
 
@@ -73,95 +62,69 @@ def normalized(df: DataFrame) -> DataFrame:
     return out.where(F.col("volume").isNotNull())
 
 
-def fit_pooled(training: DataFrame, **params) -> RandomForestRegressionModel:
-    """One forest over the normalised training rows of all tickers."""
-    rows = materialize(_assemble(normalized(training)).select("features", "label"), "pooled_training")
-    return forest(**params).fit(rows)
+def training_rows(training: DataFrame) -> DataFrame:
+    """Assembled, normalised ``features`` and ``label``, written once for the many passes of a fit."""
+    return materialize(_assemble(normalized(training)).select("features", "label"), "training_rows")
+
 
+def _predicted(rows: DataFrame, training: DataFrame, **params) -> DataFrame | None:
+    """``rows`` with the forest's ``prediction`` as a price; nothing without training rows."""
+    fitted_on = training_rows(training)
+    if fitted_on.isEmpty():
+        return None
+    scored = forest(**params).fit(fitted_on).transform(_assemble(normalized(rows.withColumn("base", F.col("close")))))
+    return scored.withColumn("prediction", F.col("prediction") * F.col("base"))
 
-def price_forecast(features: DataFrame, min_rows: int = 50, horizon: int = 7, **params) -> DataFrame:
-    """Next-day and next-week price per eligible ticker from the pooled forest.
 
-    Eligible tickers have at least ``min_rows`` feature rows; the latest
-    feature row is scored and its close is the base.
+def price_forecast(features: DataFrame, min_rows: int = 50, horizon: int = 7, as_of: str = "latest", **params) -> DataFrame:
+    """Next-day and next-week price per eligible ticker.
+
+    Eligible tickers have at least ``min_rows`` feature rows.  The scored row is
+    the ``latest`` one or the ``last_labelled`` one, and its close is the base.
+    Without any training row there are no forecasts.
     """
-    gated = min_history_gate(features, min_rows)
-    model = fit_pooled(training_matrix(gated), **params)
-    base_rows = scoring_row(gated, "latest")
-    scored = model.transform(_assemble(normalized(base_rows.withColumn("base", F.col("close")))))
-    return scored.select(
-        "ticker",
-        "base",
-        (F.col("prediction") * F.col("base")).alias("prediction"),
-    ).select("ticker", "base", "prediction", *project_week("base", "prediction", horizon))
-
-
-def _fit_one(training: DataFrame, rows: DataFrame, ticker: str, params: dict) -> DataFrame:
-    mine = _assemble(training.where(F.col("ticker") == ticker)).withColumnRenamed("target", "label")
-    model = forest(**params).fit(mine)
-    return model.transform(_assemble(rows.where(F.col("ticker") == ticker))).select(
-        "ticker", "date", F.col("close").alias("base"), "prediction"
-    )
+    gated = materialize(min_history_gate(features, min_rows), "gated_features")
+    scored = _predicted(scoring_row(gated, as_of), training_matrix(gated), **params)
+    if scored is None:
+        scored = gated.select("ticker", F.col("close").alias("base"), F.lit(0.0).alias("prediction")).limit(0)
+    return scored.select("ticker", "base", "prediction", *project_week("base", "prediction", horizon))
 
 
-def per_ticker_predictions(
-    features: DataFrame,
-    as_of: str = "last_labelled",
-    min_rows: int = 50,
-    parallel_fits: int = PARALLEL_FITS,
-    **params,
-) -> DataFrame:
-    """``(ticker, date, base, prediction)`` from each eligible ticker's own forest.
+def forecast_backtest(features: DataFrame, holdout: int = 20, min_rows: int = 50, **params) -> DataFrame:
+    """Mean error of the forest on each ticker's last ``holdout`` labelled rows.
 
-    The eligible tickers (one name each) are the only values that reach the
-    driver; each fit runs as its own Spark job, ``parallel_fits`` at a time.
+    The forest is fitted on all other rows.  Tickers without further rows are
+    left out.  ``naive_mae`` is the error of forecasting no change.
     """
-    gated = min_history_gate(features, min_rows)
-    training = materialize(training_matrix(gated), "per_ticker_training")
-    rows = materialize(scoring_row(gated, as_of), "per_ticker_scoring")
-    tickers = [r[0] for r in training.select("ticker").distinct().orderBy("ticker").collect()]
-    if not tickers:
-        return rows.select("ticker", "date", F.col("close").alias("base"), F.lit(None).cast("double").alias("prediction")).limit(0)
-    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
-        parts = list(pool.map(lambda t: _fit_one(training, rows, t, params), tickers))
-    return materialize(functools.reduce(DataFrame.unionByName, parts), "per_ticker_predictions")
-
-
-def per_ticker_forecast(features: DataFrame, as_of: str = "last_labelled", horizon: int = 7, **params) -> DataFrame:
-    """One forest per ticker, scoring ``as_of``; rounded outputs."""
-    preds = per_ticker_predictions(features, as_of=as_of, **params)
-    return preds.select("ticker", "base", "prediction", *project_week("base", "prediction", horizon))
-
-
-def forest_summary(model: RandomForestRegressionModel, training: DataFrame, mode: str, ticker: str | None = None) -> DataFrame:
-    """One row describing a fitted forest and the rows it was fitted on."""
-    importances = model.featureImportances.toArray().tolist()
-    return training.agg(F.count(F.lit(1)).alias("training_rows")).select(
-        F.lit(mode).alias("mode"),
-        F.lit(ticker).cast("string").alias("ticker"),
-        "training_rows",
-        F.lit(model.getNumTrees).alias("num_trees"),
-        F.lit(model.totalNumNodes).alias("total_nodes"),
-        *[F.lit(float(v)).alias(f"importance_{name}") for name, v in zip(FEATURES, importances)],
+    labelled = training_matrix(min_history_gate(features, min_rows)).where("close > 0")
+    newest = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
+    n = F.count("*").over(Window.partitionBy("ticker"))
+    rows = materialize(
+        labelled.withColumn("_held", newest <= holdout).withColumn("_n", n).where(F.col("_n") > holdout).drop("_n"), "backtest_rows"
+    )
+    scored = _predicted(rows.where("_held").withColumn("_target", F.col("target")), rows.where("not _held"), **params)
+    if scored is None:
+        scored = rows.select("ticker", "date", F.col("close").alias("base"), F.col("target").alias("_target"), F.lit(0.0).alias("prediction")).limit(0)
+    return scored.groupBy("ticker", F.lit("pooled").alias("model")).agg(
+        F.count("*").alias("n_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.avg(F.abs(F.col("prediction") - F.col("_target"))).alias("mae"),
+        F.avg(F.abs(F.col("base") - F.col("_target"))).alias("naive_mae"),
     )
 
 
-def fit_forest(features: DataFrame, mode: str = "pooled", min_rows: int = 50, **params) -> DataFrame:
-    """Fit forests on the training matrix and describe them, one row per model."""
-    gated = min_history_gate(features, min_rows)
-    training = materialize(training_matrix(gated), "forest_training")
-    if mode == "pooled":
-        model = fit_pooled(training, **params)
-        return forest_summary(model, normalized(training), "pooled")
-    if mode != "per_ticker":
-        raise ValueError(f"mode must be 'pooled' or 'per_ticker', not {mode!r}")
-    tickers = [r[0] for r in training.select("ticker").distinct().orderBy("ticker").collect()]
-
-    def one(t: str) -> DataFrame:
-        mine = training.where(F.col("ticker") == t)
-        model = forest(**params).fit(_assemble(mine).withColumnRenamed("target", "label"))
-        return forest_summary(model, mine, "per_ticker", t)
-
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        parts = list(pool.map(one, tickers))
-    return functools.reduce(DataFrame.unionByName, parts)
+def fit_forest(features: DataFrame, min_rows: int = 50, **params) -> DataFrame:
+    """Fit the forest and describe it in one row; no row if there is nothing to fit it on."""
+    rows = training_rows(training_matrix(min_history_gate(features, min_rows)))
+    summary = rows.agg(F.lit("pooled").alias("mode"), F.count("*").alias("training_rows")).where("training_rows > 0")
+    if rows.isEmpty():
+        return summary.select("*", *(F.lit(0).alias(c) for c in ("num_trees", "total_nodes")), *(F.lit(0.0).alias(f"importance_{c}") for c in FEATURES))
+    model = forest(**params).fit(rows)
+    importances = zip(FEATURES, model.featureImportances.toArray().tolist(), strict=True)
+    return summary.select(
+        "*",
+        F.lit(model.getNumTrees).alias("num_trees"),
+        F.lit(model.totalNumNodes).alias("total_nodes"),
+        *[F.lit(v).alias(f"importance_{name}") for name, v in importances],
+    )

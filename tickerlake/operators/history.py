@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions import leading_day, next_fetch_date
+from tickerlake.session import materialize
 from tickerlake.sources.history import BAR_COLUMNS, VALUE_COLUMNS, landed_bars, stored_lines
 
 DEFAULT_TODAY = dt.date(2026, 12, 30)
@@ -105,7 +106,7 @@ def rebuild_history(quote_deliveries: DataFrame) -> DataFrame:
 
 def bootstrap_quotes(watchlist: DataFrame, stored_bars: DataFrame, quote_deliveries: DataFrame) -> DataFrame:
     """Full-history load for watchlist tickers with nothing stored."""
-    fresh = _tickers(watchlist).join(stored_bars.select("ticker"), "ticker", "left_anti")
+    fresh = _tickers(watchlist).join(stored_bars.select("ticker").distinct(), "ticker", "left_anti")
     return latest_per_day(landed_bars(quote_deliveries).join(fresh, "ticker", "left_semi"))
 
 
@@ -190,6 +191,7 @@ def quarantine_quotes(watchlist: DataFrame, quote_deliveries: DataFrame) -> tupl
             F.col("_known").isNull(), F.lit("unknown_ticker")
         ),
     ).drop("_known")
+    tagged = materialize(tagged, "tagged_quotes")
     rejected = tagged.where(F.col("reason").isNotNull()).select(
         "batch_seq", "row_seq", "ticker", "ts", "reason"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions import letter_tokens, nfc, round_half_even
+from tickerlake.session import materialize
 from tickerlake.sources.news import recent_articles
 
 # Published constants of the scoring rules.
@@ -31,12 +32,10 @@ DEFAULT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 HEADLINES_PER_SEARCH = 20
 LABEL_THRESHOLD = 0.15
 
-# A lexicon up to this many entries per language is broadcast to every task;
-# a larger one is joined through a shuffle.
-BROADCAST_LEXICON_LIMIT = 200_000
-# A watchlist up to this many names is broadcast for substring matching; a
-# larger one is matched through a trigram index.
-BROADCAST_NAMES_LIMIT = 20_000
+# Pieces by which names are looked up in texts: for names from ``least`` letters
+# on, pieces of ``size`` letters are taken from the text every ``step`` letters.
+# One of a name's first ``step`` pieces then meets the text wherever it stands.
+NAME_PIECES = [(15, 8, 8), (11, 8, 4), (7, 4, 4), (5, 4, 2), (4, 4, 1), (3, 3, 1), (2, 2, 1), (1, 1, 1)]
 
 _SCORE_SQL = f"""
 aggregate(
@@ -69,17 +68,13 @@ def _token_infos(prepared: DataFrame, lexicon: DataFrame, key: list[str]) -> Dat
     """Attach ``_info``, the ordered ``(tok, kind, weight)`` of every title token.
 
     Tokens are exploded and equi-joined to the lexicon on ``(language,
-    token)``; a lexicon of checked, bounded size is broadcast, so the lookup
-    is a hash probe per token and the token rows never move.  Regrouping by
-    the headline key reuses the input's partitioning when it is already
-    clustered by that key, as ``read_articles`` output is.
+    token)``.  Spark broadcasts the lexicon when its size allows; the token
+    rows then stay where they are, and regrouping by the headline key reuses
+    the partitioning of input that is already clustered by that key.
     """
     carried = [c for c in prepared.columns if c not in key and c != "_toks"]
     toks = prepared.select(*key, *carried, F.posexplode_outer("_toks").alias("pos", "tok"))
     lex = lexicon_entries(lexicon)
-    biggest = lex.groupBy("lang").count().agg(F.max("count")).first()[0] or 0
-    if biggest <= BROADCAST_LEXICON_LIMIT:
-        lex = F.broadcast(lex)
     hits = toks.join(
         lex,
         (toks["language"] == lex["lang"]) & (F.lower(toks["tok"]) == lex["token"]),
@@ -120,23 +115,22 @@ def headline_scores(
     scored = scored.withColumn("_has_lower", F.col("_title").rlike(r"\p{Ll}")).withColumn(
         "_contrast", F.array_position(F.expr("transform(_info, x -> x.kind)"), "contrast")
     )
-    s = F.expr(_SCORE_SQL)
     bangs = F.least(
         F.length("_title") - F.length(F.regexp_replace("_title", "!", "")),
         F.lit(MAX_EXCLAMATIONS),
     )
-    s2 = F.when(s != 0, s + F.signum(s) * F.lit(EXCLAMATION_BOOST) * bangs).otherwise(s)
+
+    def squashed(s: Column) -> Column:
+        louder = F.when(s != 0, s + F.signum(s) * F.lit(EXCLAMATION_BOOST) * bangs).otherwise(s)
+        return louder / F.sqrt(louder * louder + F.lit(NORMALIZATION_ALPHA))
+
     has_valence = F.exists("_info", lambda x: F.coalesce(x["kind"] == "valence", F.lit(False)))
+    # As the only element of an array, the sum is worked out once and used by name.
+    total = F.get(F.transform(F.array(F.expr(_SCORE_SQL)), squashed), F.lit(0))
     score = (
-        F.when(F.col("title").isNull(), F.lit(None).cast("double"))
-        .when(~has_valence, F.lit(0.0))
-        .otherwise(F.col("_s") / F.sqrt(F.col("_s") * F.col("_s") + F.lit(NORMALIZATION_ALPHA)))
-    )
-    return (
-        scored.withColumn("_s", s2)
-        .withColumn("score", score)
-        .drop("_title", "_info", "_has_lower", "_contrast", "_s")
+        F.when(F.col("title").isNull(), F.lit(None).cast("double")).when(~has_valence, F.lit(0.0)).otherwise(total)
     )
+    return scored.withColumn("score", score).drop("_title", "_info", "_has_lower", "_contrast")
 
 
 def valid_headlines(articles: DataFrame) -> DataFrame:
@@ -224,62 +218,60 @@ def _folded(c: Column) -> Column:
     return F.lower(nfc(c))
 
 
+def _name_pieces(names: DataFrame) -> DataFrame:
+    """``names`` with the ``_rule`` by which each is looked up and its first pieces."""
+    rule, pieces = None, None
+    for number, (least, size, step) in enumerate(NAME_PIECES):
+        long_enough = F.length("_name") >= least
+        first = F.array(*[F.substring("_name", i + 1, size) for i in range(step)])
+        rule = F.when(long_enough, number) if rule is None else rule.when(long_enough, number)
+        pieces = F.when(long_enough, first) if pieces is None else pieces.when(long_enough, first)
+    return names.where(F.length("_name") > 0).withColumn("_rule", rule).withColumn("_piece", F.explode(F.array_distinct(pieces)))
+
+
+def _text_pieces(texts: DataFrame, rules: list[int]) -> DataFrame:
+    """The pieces of every text that names of ``rules`` can meet."""
+    cut = [
+        F.expr(
+            f"transform(sequence(0, greatest(0, length(_text) - {size}), {step}),"
+            f" i -> named_struct('_rule', {rule}, '_piece', substring(_text, i + 1, {size})))"
+        )
+        for rule in rules
+        for _, size, step in [NAME_PIECES[rule]]
+    ]
+    return texts.select("_text_id", F.explode(F.array_distinct(F.concat(*cut))).alias("p")).select("_text_id", "p.*")
+
+
 def mentions(
     docs: DataFrame,
     key: list[str],
     watchlist: DataFrame,
     text_columns=("title", "description", "content"),
-    strategy: str = "auto",
 ) -> DataFrame:
     """``(key..., ticker)`` for every watchlist name occurring in a document text.
 
-    Names and texts compare in NFC lower case; a name must occur whole
-    inside one of ``text_columns``.  A small watchlist is broadcast and
-    checked against every document; a large one is matched through an
-    equi-join on the first trigram of each name, then confirmed.
+    Names and texts compare in NFC lower case; a name must occur whole inside
+    one of ``text_columns``.  Each distinct text is searched once: its pieces
+    are joined to those of the names, and a substring test confirms what meets.
     """
-    names = watchlist.select("ticker", _folded(F.col("name")).alias("_name"))
-    texts = docs.select(
-        *key,
-        F.explode(F.array(*[_folded(F.col(c)) for c in text_columns])).alias("_text"),
-    ).where(F.col("_text").isNotNull())
-    if strategy == "auto":
-        strategy = "broadcast" if watchlist.count() <= BROADCAST_NAMES_LIMIT else "trigram"
-    if strategy == "broadcast":
-        hits = texts.join(F.broadcast(names), F.col("_text").contains(F.col("_name")))
-        return hits.select(*key, "ticker").distinct()
-    return _trigram_mentions(texts, key, names)
-
-
-def _trigram_mentions(texts: DataFrame, key: list[str], names: DataFrame) -> DataFrame:
-    long_names = names.where(F.length("_name") >= 3).withColumn("_gram", F.substring("_name", 1, 3))
-    short_names = names.where(F.length("_name") < 3)
-    grams = texts.where(F.length("_text") >= 3).select(
-        *key,
-        F.explode(
-            F.array_distinct(
-                F.expr("transform(sequence(1, length(_text) - 2), i -> substring(_text, i, 3))")
-            )
-        ).alias("_gram"),
-    ).distinct()
-    candidates = grams.join(long_names, "_gram").select(*key, "ticker", "_name").distinct()
-    confirmed = candidates.join(texts, key).where(F.col("_text").contains(F.col("_name")))
-    short_hits = texts.join(F.broadcast(short_names), F.col("_text").contains(F.col("_name")))
-    return (
-        confirmed.select(*key, "ticker")
-        .unionByName(short_hits.select(*key, "ticker"))
-        .distinct()
-    )
-
-
-def match_articles(
-    articles: DataFrame, watchlist: DataFrame, language: str = DEFAULT_LANGUAGE, strategy: str = "auto"
-) -> DataFrame:
+    raw = docs.select(*key, F.explode(F.array(*text_columns)).alias("_raw")).where(F.col("_raw").isNotNull())
+    raw = raw.withColumn("_text_id", F.sha1(F.col("_raw").cast("binary")))
+    texts = raw.select("_text_id", "_raw").dropDuplicates(["_text_id"]).select("_text_id", _folded(F.col("_raw")).alias("_text"))
+    texts = materialize(texts, "mentions/texts")
+    names = _name_pieces(watchlist.select("ticker", _folded(F.col("name")).alias("_name")))
+    # At most one row per rule comes back here.
+    rules = sorted(r[0] for r in names.select("_rule").distinct().collect())
+    if not rules:
+        return raw.select(*key, F.lit(None).cast("string").alias("ticker")).limit(0)
+    meeting = _text_pieces(texts, rules).join(names, ["_rule", "_piece"]).select("_text_id", "ticker", "_name").distinct()
+    found = meeting.join(texts, "_text_id").where(F.col("_text").contains(F.col("_name"))).select("_text_id", "ticker")
+    return raw.select(*key, "_text_id").join(found, "_text_id").select(*key, "ticker").distinct()
+
+
+def match_articles(articles: DataFrame, watchlist: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """Which watchlist companies each article in ``language`` names."""
-    key = ["request_id", "rank"]
     docs = articles.where(F.col("language") == language)
-    found = mentions(docs, key, watchlist, strategy=strategy)
-    return found.join(docs.select(*key, "url"), key).select("request_id", "rank", "ticker", "url")
+    return mentions(docs, ["request_id", "rank", "url"], watchlist).select("request_id", "rank", "ticker", "url")
 
 
 def dedupe_articles(articles: DataFrame) -> DataFrame:
@@ -314,7 +306,6 @@ def matched_company_sentiment(
     lexicon: DataFrame,
     language: str = DEFAULT_LANGUAGE,
     k: int = HEADLINES_PER_SEARCH,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Company sentiment from a general feed: newest ``k`` mentions per company.
 
@@ -323,8 +314,7 @@ def matched_company_sentiment(
     rows per task through the shuffle.
     """
     docs = catalogue.where(F.col("language") == language)
-    owners = mentions(docs, ["article_id"], watchlist, strategy=strategy)
-    tagged = owners.join(docs.select("article_id", "published_at", "title", "language"), "article_id")
+    tagged = mentions(docs, ["article_id", "published_at", "title", "language"], watchlist)
     w = Window.partitionBy("ticker").orderBy(
         F.col("published_at").desc_nulls_last(), F.col("article_id").desc()
     )

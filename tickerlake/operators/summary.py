@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions import fixed_text, format_run_ts, money_text, round_half_even, whole_volume
 from tickerlake.functions.dates import BANNER_TEXT, DATE_TEXT, RUN_TS_TEXT
 from tickerlake.operators.sentiment import sentiment_label
+from tickerlake.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -161,6 +162,15 @@ def ticker_by_name(current: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def ordered_watchlist(watchlist: DataFrame) -> DataFrame:
-    """The watchlist with ``seq``, the 1-based rank of its position."""
-    w = Window.orderBy("position")
-    return watchlist.select(F.row_number().over(w).alias("seq"), "ticker", "name", "position")
+    """The watchlist with ``seq``, the 1-based rank of its position.
+
+    Rows are sorted in ranges; each is numbered within its range, after all
+    rows of the ranges before it.
+    """
+    ranges = watchlist.select("ticker", "name", "position").repartitionByRange("position")
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()), "ordered_watchlist")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    before = ranges.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy("position"))
+    seq = (F.col("_before") + within).cast("int")
+    return ranges.join(before, "_range").select(seq.alias("seq"), "ticker", "name", "position")

@@ -1,4 +1,4 @@
-"""Forecast jobs on MLlib forests."""
+"""Forecast jobs on an MLlib forest."""
 
 from __future__ import annotations
 
@@ -9,20 +9,15 @@ from tickerlake.plans.inputs import features
 
 
 def price_forecast(spark: SparkSession, root: str, **params) -> DataFrame:
-    """Next-day and next-week prices from the pooled forest."""
+    """Next-day and next-week prices of every eligible ticker."""
     return fc.price_forecast(features(spark, root), **params)
 
 
-def per_ticker_forecast(spark: SparkSession, root: str, **params) -> DataFrame:
-    """One forest per ticker, scoring its last labelled row."""
-    return fc.per_ticker_forecast(features(spark, root), as_of="last_labelled", **params)
+def fit_forest(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Fit the forest on the training matrix and describe it."""
+    return fc.fit_forest(features(spark, root), **params)
 
 
-def predict_next_close(spark: SparkSession, root: str, **params) -> DataFrame:
-    """Each ticker's own forest applied to its latest feature row."""
-    return fc.per_ticker_predictions(features(spark, root), as_of="latest", **params)
-
-
-def fit_forest(spark: SparkSession, root: str, mode: str = "pooled", **params) -> DataFrame:
-    """Fit forests on the training matrix and describe them."""
-    return fc.fit_forest(features(spark, root), mode=mode, **params)
+def forecast_backtest(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Error of the forest on each ticker's last labelled rows, held out of the fit."""
+    return fc.forecast_backtest(features(spark, root), **params)

@@ -81,9 +81,10 @@ def incremental_quotes(spark: SparkSession, root: str, today: dt.date = TODAY) -
 
 
 def publish_history(refreshed: DataFrame, out: str) -> str:
-    """Write the CSV files and a new store version; return the version's path."""
-    write_csv(refreshed, f"{out}/history_csv")
-    return store.write_version(refreshed, f"{out}/history_store")
+    """Write a new store version, then the CSV files from it; return the version's path."""
+    version = store.write_version(refreshed, f"{out}/history_store")
+    write_csv(refreshed.sparkSession.read.parquet(version), f"{out}/history_csv")
+    return version
 
 
 def refresh_history(spark: SparkSession, root: str, today: dt.date = TODAY, out: str | None = None) -> DataFrame:

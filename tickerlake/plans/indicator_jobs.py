@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,12 @@ from tickerlake.operators import features as feat
 from tickerlake.operators import indicators as ind
 from tickerlake.plans.history_jobs import REFRESHED_BARS_SQL
 from tickerlake.plans.inputs import bars, features
+from tickerlake.session import run_dir
+from tickerlake.sources import store
 from tickerlake.sources.history import BAR_COLUMNS
 
+log = logging.getLogger(__name__)
+
 CHART_COLUMNS = [*BAR_COLUMNS, "sma_20", "sma_21", "sma_50", "std_20", "bb_upper", "bb_lower"]
 
 
@@ -52,6 +58,22 @@ def chart_indicators(spark: SparkSession, root: str, n: int = ind.CHART_ROWS) ->
     return ind.chart_indicators(bars(spark, root), n).select(*CHART_COLUMNS)
 
 
+def chart_indicators_by_ticker(
+    spark: SparkSession, root: str, ticker: str | None = None, store_path: str | None = None
+) -> DataFrame:
+    """Chart table of one ticker, or of all, from the newest version of a history store.
+
+    Without ``store_path`` a new store is written from the refreshed histories.
+    """
+    if store_path is None:
+        store_path = f"{run_dir(spark, 'chart_indicators_by_ticker')}/history_store"
+        store.write_version(bars(spark, root), store_path)
+    stored = store.read_latest(spark, store_path, ticker)
+    if stored.isEmpty():
+        log.warning("%s has no stored history to chart", ticker or "the store")
+    return ind.chart_indicators(stored).select(*CHART_COLUMNS)
+
+
 def chart_indicators_warm(spark: SparkSession, root: str, n: int = ind.CHART_ROWS) -> DataFrame:
     """Last ``n`` bars per ticker with indicators computed on whole histories."""
     return ind.chart_indicators(bars(spark, root), n, warmup=True).select(*CHART_COLUMNS)

@@ -15,7 +15,7 @@ from tickerlake.operators import sentiment as sen
 from tickerlake.operators import summary as sm
 from tickerlake.operators.indicators import chart_indicators
 from tickerlake.plans.inputs import articles, bars, tables
-from tickerlake.session import run_dir
+from tickerlake.session import materialize, run_dir
 from tickerlake.sources import summary_files as sf
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def ordered_watchlist(spark: SparkSession, root: str) -> DataFrame:
 
 def _standin_assembled(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    b = bars(spark, root)
+    b = materialize(bars(spark, root), "refreshed_bars")
     gated = feat.min_history_gate(feat.model_features(b))
     sentiment = sen.company_sentiment(t.watchlist, t.news_requests, articles(spark, root), t.lexicon)
     return sm.assemble_summary(t.watchlist, history.latest_quote(b), feat.weekly_projection(gated), sentiment)
@@ -51,12 +51,13 @@ def summary_record(spark: SparkSession, root: str, run_ts: str = sm.DEFAULT_RUN_
 def build_daily_summary(
     watchlist: DataFrame,
     refreshed: DataFrame,
+    features: DataFrame,
     sentiment: DataFrame,
     run_ts: str | dt.datetime = sm.DEFAULT_RUN_TS,
     **forest_params,
 ) -> DataFrame:
     """Summary records of refreshed histories with the pooled forest's forecasts."""
-    forecasts = fc.price_forecast(feat.model_features(refreshed), **forest_params)
+    forecasts = fc.price_forecast(features, **forest_params)
     assembled = sm.assemble_summary(watchlist, history.latest_quote(refreshed), forecasts, sentiment)
     return sm.summary_record(assembled, run_ts)
 
@@ -65,12 +66,13 @@ def daily_summary(spark: SparkSession, root: str, run_ts: str = sm.DEFAULT_RUN_T
     """One nested summary record per company with a history and a forecast."""
     t = tables(spark, root)
     sentiment = sen.company_sentiment(t.watchlist, t.news_requests, articles(spark, root), t.lexicon)
-    return build_daily_summary(t.watchlist, bars(spark, root), sentiment, run_ts)
+    refreshed = materialize(bars(spark, root), "refreshed_bars")
+    return build_daily_summary(t.watchlist, refreshed, feat.model_features(refreshed), sentiment, run_ts)
 
 
 def run_status(spark: SparkSession, root: str) -> DataFrame:
     """Kept or skipped, and why, for every watchlist ticker."""
-    b = bars(spark, root)
+    b = materialize(bars(spark, root), "refreshed_bars")
     return sm.run_status(tables(spark, root).watchlist, b, feat.model_features(b))
 
 
@@ -82,7 +84,7 @@ def format_dates(spark: SparkSession, root: str, run_ts: str = sm.DEFAULT_RUN_TS
 def write_summary_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the stand-in summary as one keyed JSON object and read it back."""
     path = f"{out or run_dir(spark, 'write_summary_json')}/daily_summary.json"
-    if not sf.write_summary_json(summary_record(spark, root), path):
+    if not sf.write_summary_json(materialize(summary_record(spark, root), "summary"), path):
         return _empty_json_rows(spark)
     return sf.read_summary_json(spark, path)
 
@@ -99,7 +101,7 @@ def _empty_json_rows(spark: SparkSession) -> DataFrame:
 def write_summary_xml(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the stand-in summary as one XML document and read it back."""
     path = f"{out or run_dir(spark, 'write_summary_xml')}/daily_summary.xml"
-    if not sf.write_summary_xml(summary_record(spark, root), path):
+    if not sf.write_summary_xml(materialize(summary_record(spark, root), "summary"), path):
         return spark.createDataFrame(
             [],
             "ticker string, Nome string, DataAnalise string, Data string, Abertura double, Alta double, "

@@ -6,10 +6,13 @@ header names, in ascending date order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerlake.sources.hadoop_files import filesystem, rename_over
 from tickerlake.functions import leading_day, nan_to_null
 
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume", "dividends", "stock_splits"]
@@ -60,48 +63,57 @@ def landed_bars(quote_deliveries: DataFrame) -> DataFrame:
 
 
 def write_history_csv(bars: DataFrame, path: str) -> None:
-    """Rewrite each ticker's whole history as one CSV file with a header.
+    """Rewrite each ticker's whole history as ``<ticker>.csv`` with a header.
 
-    Rows are hash-partitioned by ticker so that one task writes each ticker's
-    file, sorted by date.  Dynamic partition overwrite replaces the file of
-    every ticker present and leaves other tickers' files alone.
+    One task writes a ticker's rows, sorted by date, to a staging folder; each
+    file then replaces the ticker's earlier one in a single rename.  Files of
+    other tickers stay as they are.
     """
     out = bars.select(
         "ticker",
         F.date_format("date", "yyyy-MM-dd").alias(CSV_HEADER["date"]),
         *[F.col(c).alias(CSV_HEADER[c]) for c in VALUE_COLUMNS],
     )
-    spark = bars.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            out.repartition("ticker")
-            .sortWithinPartitions("ticker", CSV_HEADER["date"])
-            .write.mode("overwrite")
-            .partitionBy("ticker")
-            .option("header", True)
-            .option("encoding", "UTF-8")
-            .csv(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    spark, staged = bars.sparkSession, f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    (
+        out.repartition("ticker")
+        .sortWithinPartitions("ticker", CSV_HEADER["date"])
+        .write.partitionBy("ticker")
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("maxRecordsPerFile", 0)
+        .csv(staged)
+    )
+    fs, stage = filesystem(spark, staged)
+    for folder in fs.listStatus(stage):
+        name = folder.getPath().getName()
+        if name.startswith("ticker="):
+            for part in fs.listStatus(folder.getPath()):
+                if part.getPath().getName().endswith(".csv"):
+                    rename_over(spark, part.getPath(), f"{path.rstrip('/')}/{name.removeprefix('ticker=')}.csv")
+    fs.delete(stage, True)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read history CSV files written by ``write_history_csv``.
 
     The header is checked against the expected names; the ticker comes from
-    the partition folder.  Dates keep only their leading day.
+    the file name.  Dates keep only their leading day.
     """
+    fs, folder = filesystem(spark, path)
+    if not any(f.getPath().getName().endswith(".csv") for f in fs.listStatus(folder)):
+        return spark.createDataFrame([], "ticker string, date date, " + ", ".join(f"{c} double" for c in VALUE_COLUMNS))
     raw = (
-        spark.read.schema(T.StructType([*CSV_SCHEMA.fields, T.StructField("ticker", T.StringType())]))
+        spark.read.schema(CSV_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
+        .option("pathGlobFilter", "*.csv")
         .csv(path)
     )
+    # Characters that file names can't hold are written as %XX.
+    ticker = F.url_decode(F.replace(F.regexp_replace("_metadata.file_name", r"\.csv$", ""), F.lit("+"), F.lit("%2B")))
     return raw.select(
-        "ticker",
+        ticker.alias("ticker"),
         leading_day(CSV_HEADER["date"]).alias("date"),
         *[nan_to_null(F.col(CSV_HEADER[c])).alias(c) for c in VALUE_COLUMNS],
     )

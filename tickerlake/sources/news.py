@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # ISO 8601 instant with seconds, an optional fraction and Z or a numeric offset.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def parse_instant(c) -> F.Column:
     """The instant in an ISO 8601 text, or null when it is missing or unreadable."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(ISO_INSTANT), c.try_cast("timestamp"))
+    # Casts read offsets with a colon and minutes only.
+    zoned = F.regexp_replace(F.regexp_replace(c, r"([+-]\d{2})(\d{2})$", "$1:$2"), r"(T.*[+-]\d{2})$", "$1:00")
+    return F.when(c.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
 
 
 def read_articles(news_requests: DataFrame, news_articles: DataFrame) -> DataFrame:

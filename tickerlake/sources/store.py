@@ -1,11 +1,13 @@
 """A versioned Parquet store of price histories.
 
-Each write creates a new complete version ``version=<n>/attempt=<id>``;
-Spark's ``_SUCCESS`` marker shows that an attempt is complete.  Readers open
-a complete attempt of the newest version only, so a write never disturbs a
-running reader and a half-written version is never seen.  Nothing is ever
-deleted: writing a version again (a replayed streaming batch) adds another
-attempt with the same rows.
+Each write creates a complete version ``version=<n>/attempt=<id>``, numbered
+after the newest there is.  Spark's ``_SUCCESS`` marker shows that an attempt is
+complete.  Readers open the newest complete version only, so a write never
+disturbs a running reader and a half-written version is never seen.  Nothing is
+ever deleted.  A store has one writer at a time.
+
+Besides the bars a version may hold where each row came from, which the
+streaming refresh needs to rank later deliveries.
 """
 
 from __future__ import annotations
@@ -16,67 +18,57 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.sources.hadoop_files import filesystem
+from tickerlake.sources.history import BAR_COLUMNS
+
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
-
-
-def complete_versions(spark: SparkSession, store: str) -> dict[int, str]:
-    """Version number to the path of one complete attempt of it."""
-    fs, root = _fs(spark, store)
-    if not fs.exists(root):
-        return {}
-    found: dict[int, str] = {}
-    for status in fs.listStatus(root):
-        m = _VERSION.match(status.getPath().getName())
-        if not (m and status.isDirectory()):
-            continue
-        attempts = sorted(
-            a.getPath().toString()
-            for a in fs.listStatus(status.getPath())
+def _versions(spark: SparkSession, store: str) -> dict[int, object]:
+    """Version numbers, complete or not, and their folders."""
+    fs, root = filesystem(spark, store)
+    folders = fs.listStatus(root) if fs.exists(root) else []
+    return {int(m[1]): s.getPath() for s in folders if (m := _VERSION.match(s.getPath().getName()))}
+
+
+def complete_attempts(spark: SparkSession, store: str) -> dict[int, dict[str, str]]:
+    """By version number, the names and paths of its complete attempts."""
+    fs, _ = filesystem(spark, store)
+    found = {}
+    for version, folder in _versions(spark, store).items():
+        attempts = {
+            a.getPath().getName().removeprefix("attempt="): a.getPath().toString()
+            for a in fs.listStatus(folder)
             if a.isDirectory() and fs.exists(a.getPath().suffix("/_SUCCESS"))
-        )
+        }
         if attempts:
-            found[int(m.group(1))] = attempts[0]
+            found[version] = attempts
     return found
 
 
-def latest_path(spark: SparkSession, store: str, below: int | None = None) -> str | None:
-    """Path of the newest complete version, optionally among versions below ``below``."""
-    versions = {v: p for v, p in complete_versions(spark, store).items() if below is None or v < below}
-    return versions[max(versions)] if versions else None
+def latest_path(spark: SparkSession, store: str) -> str | None:
+    """Path of the newest complete version."""
+    versions = complete_attempts(spark, store)
+    return min(versions[max(versions)].values()) if versions else None
 
 
-def write_version(bars: DataFrame, store: str, version: int | None = None) -> str:
-    """Write ``bars`` as a complete version and return the path written.
+def write_version(bars: DataFrame, store: str, attempt: str | None = None) -> str:
+    """Write ``bars`` as the next version and return the path written.
 
+    ``attempt`` names the write, so that a repeated one can be recognised.
     Rows are clustered by ticker and sorted by date, so a one-ticker read
     skips the other row groups by their Parquet statistics.
     """
-    spark = bars.sparkSession
-    if version is None:
-        fs, root = _fs(spark, store)
-        existing = [
-            int(m.group(1))
-            for s in (fs.listStatus(root) if fs.exists(root) else [])
-            if (m := _VERSION.match(s.getPath().getName()))
-        ]
-        version = (max(existing) + 1) if existing else 0
-    path = f"{store.rstrip('/')}/version={version:012d}/attempt={uuid.uuid4().hex}"
+    version = max(_versions(bars.sparkSession, store), default=-1) + 1
+    path = f"{store.rstrip('/')}/version={version:012d}/attempt={attempt or uuid.uuid4().hex}"
     bars.repartition("ticker").sortWithinPartitions("ticker", "date").write.parquet(path)
     return path
 
 
 def read_latest(spark: SparkSession, store: str, ticker: str | None = None) -> DataFrame:
-    """Rows of the newest complete version, optionally of one ticker only."""
+    """Bars of the newest complete version, optionally of one ticker only."""
     path = latest_path(spark, store)
     if path is None:
         raise FileNotFoundError(f"no complete version in store {store}")
-    df = spark.read.parquet(path)
-    if ticker is not None:
-        df = df.where(F.col("ticker") == F.lit(ticker))
-    return df
+    df = spark.read.parquet(path).select(*BAR_COLUMNS)
+    return df if ticker is None else df.where(F.col("ticker") == F.lit(ticker))

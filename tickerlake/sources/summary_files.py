@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.functions import leading_day, nan_to_null
+from tickerlake.functions import leading_day, nan_to_null, whole_volume
 from tickerlake.functions.dates import DATE_TEXT, RUN_TS_TEXT
+from tickerlake.session import materialize
+from tickerlake.sources.hadoop_files import filesystem, rename_over
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +42,7 @@ RECORD_SCHEMA = T.MapType(
                 T.StructType(
                     [T.StructField("data", T.StringType())]
                     + [T.StructField(k, T.DoubleType()) for k in ("abertura", "alta", "baixa", "fechamento")]
-                    + [T.StructField("volume", T.LongType())]
+                    + [T.StructField("volume", T.DoubleType())]
                 ),
             ),
             T.StructField("sentimento_noticias", T.DoubleType()),
@@ -60,8 +62,21 @@ SUMMARY_COLUMNS = [
 ]
 
 
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+
+def _record_map(body: str) -> F.Column:
+    """The one object that a JSON text holds, or null.
+
+    Parsed as the only element of an array, since the parser would otherwise
+    ignore whatever follows the object.
+    """
+    items = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(RECORD_SCHEMA), _JSON_OPTIONS)
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def _parsed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_m", F.from_json("body", RECORD_SCHEMA, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}))
+    return docs.withColumn("_m", _record_map("body"))
 
 
 def doc_problems(docs: DataFrame) -> DataFrame:
@@ -90,25 +105,20 @@ def read_summary_docs(docs: DataFrame) -> DataFrame:
         F.col("r.data_analise").alias("run_ts_text"),
         leading_day(F.col(f"{q}.data")).alias("quote_date"),
         *[nan_to_null(F.col(f"{q}.{k}")).alias(c) for k, c in QUOTE_FIELDS[1:5]],
-        F.col(f"{q}.volume").alias("volume"),
+        whole_volume(f"{q}.volume").alias("volume"),
         nan_to_null(F.col("r.sentimento_noticias")).alias("sentiment"),
         nan_to_null(F.col("r.previsoes_ia.proximo_dia")).alias("next_day"),
         nan_to_null(F.col("r.previsoes_ia.proxima_semana")).alias("next_week"),
     )
 
 
-def report_problems(docs: DataFrame) -> int:
-    """Log every unreadable file and return how many there are."""
-    problems = doc_problems(docs)
+def report_problems(docs: DataFrame) -> DataFrame:
+    """Write every unreadable file with its problem to a table, log how many there are, and return it."""
+    problems = materialize(doc_problems(docs), "summary_problems")
     n = problems.count()
     if n:
-        sample = problems.orderBy("doc_id").limit(20).collect()
-        log.warning(
-            "%d summary file(s) skipped: %s",
-            n,
-            ", ".join(f"{r.doc_id} ({r.problem})" for r in sample),
-        )
-    return n
+        log.warning("%d summary file(s) skipped, listed in %s", n, problems.inputFiles()[0].rsplit("/", 1)[0])
+    return problems
 
 
 class SummaryFileError(ValueError):
@@ -116,10 +126,12 @@ class SummaryFileError(ValueError):
 
 
 def current_doc(docs: DataFrame) -> DataFrame:
-    """The newest file by ``written_at`` (ties: larger ``doc_id``), whatever it holds."""
-    return docs.groupBy().agg(
-        F.max_by(F.struct(*docs.columns), F.struct("written_at", "doc_id")).alias("d")
-    ).select("d.*")
+    """The newest file by ``written_at`` (ties: larger ``doc_id``), whatever it holds.
+
+    Finding it reads two narrow columns; only its own body is read after that.
+    """
+    newest = docs.agg(F.max_by("doc_id", F.struct("written_at", "doc_id"))).first()[0]
+    return docs.where(F.col("doc_id") == F.lit(newest))
 
 
 def current_summary(docs: DataFrame) -> DataFrame:
@@ -136,7 +148,8 @@ def current_summary(docs: DataFrame) -> DataFrame:
 # JSON text of one value; ``to_json`` escapes quotes and control characters
 # and leaves non-ASCII characters as they are.
 def _js(c) -> F.Column:
-    return F.coalesce(F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'^\{"v":(.*)\}$', 1), F.lit("null"))
+    text = F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'^\{"v":(.*)\}$', 1)
+    return F.when(c.isNull(), F.lit("null")).otherwise(text)
 
 
 def _num(c) -> F.Column:
@@ -168,22 +181,13 @@ def _entries(summary: DataFrame) -> DataFrame:
     return summary.select("position", "ticker", body.alias("entry"))
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
 def _publish_single(spark: SparkSession, staged: str, target: str, suffix: str) -> None:
     """Move the one part file of ``staged`` to ``target`` in one rename.
 
-    The rename replaces an earlier file at ``target`` atomically, so a
-    reader sees either the old document or the new one.  The staging folder,
+    A reader sees either the old document or the new one.  The staging folder,
     made by this write, is removed afterwards.
     """
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    fs, stage = _hadoop(spark, staged)
+    fs, stage = filesystem(spark, staged)
     parts = [
         s.getPath()
         for s in fs.listStatus(stage)
@@ -191,12 +195,7 @@ def _publish_single(spark: SparkSession, staged: str, target: str, suffix: str)
     ]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staged}, found {len(parts)}")
-    dest = jvm.org.apache.hadoop.fs.Path(target)
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dest.toUri(), conf)
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    fc.rename(parts[0], dest, options)
+    rename_over(spark, parts[0], target)
     fs.delete(stage, True)
 
 
@@ -240,7 +239,7 @@ def write_summary_json(summary: DataFrame, path: str) -> bool:
 def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a published JSON summary file back: one row per ticker key."""
     raw = spark.read.text(path, wholetext=True)
-    parsed = raw.select(F.explode(F.from_json("value", RECORD_SCHEMA, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})).alias("ticker", "r"))
+    parsed = raw.select(F.explode(_record_map("value")).alias("ticker", "r"))
     q = "r.ultima_cotacao"
     return parsed.select(
         "ticker",
@@ -248,7 +247,7 @@ def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
         F.col("r.data_analise").alias("data_analise"),
         F.col(f"{q}.data").alias("data"),
         *[F.col(f"{q}.{k}").alias(k) for k in ("abertura", "alta", "baixa", "fechamento")],
-        F.col(f"{q}.volume").alias("volume"),
+        whole_volume(f"{q}.volume").alias("volume"),
         F.col("r.sentimento_noticias").alias("sentimento_noticias"),
         F.col("r.previsoes_ia.proximo_dia").alias("proximo_dia"),
         F.col("r.previsoes_ia.proxima_semana").alias("proxima_semana"),
@@ -333,7 +332,8 @@ XML_SCHEMA = T.StructType(
 
 def read_summary_xml(spark: SparkSession, path: str) -> DataFrame:
     """Read a published XML summary back: one row per ``Empresa``."""
-    df = spark.read.format("xml").option("rowTag", XML_ROW).schema(XML_SCHEMA).load(path)
+    reader = spark.read.format("xml").option("rowTag", XML_ROW).option("ignoreSurroundingSpaces", False).option("nullValue", "")
+    df = reader.schema(XML_SCHEMA).load(path)
     return df.select(
         F.col("_ticker").alias("ticker"),
         "Nome",

@@ -1,20 +1,20 @@
 """Fold landed quote responses into the history store as they arrive.
 
-A file stream over the landing folder feeds ``foreachBatch``.  Each batch
-merges its rows into the newest complete store version and writes the result
-as the version named after the batch id, so:
+A file stream over the landing folder feeds ``foreachBatch``.  Each batch merges
+its rows into the newest complete store version and writes the next one, so:
 
 * the checkpoint records which files were consumed, and a restart resumes
   after the last committed batch;
-* a batch replayed after a failure rebuilds the same version from the same
-  predecessor (as another attempt of that version), so nothing is counted
-  twice;
+* the write carries the stream's and the batch's id, so a batch replayed after
+  a failure finds its version already there and is skipped;
 * the merge keeps, per ticker and day, the row of highest priority
   (delivered over stored, then later response, then later row), which is
-  order-independent: any batching gives the same final store.
+  order-independent: any batching, and any number of checkpoints over one
+  store, gives the same final store.
 
 Unlike the batch refresh, every delivered row counts whatever its day, so a
-late correction replaces the stored bar of that day.
+late correction replaces the stored bar of that day.  Bars of a version that the
+batch refresh wrote rank as stored lines.
 """
 
 from __future__ import annotations
@@ -55,28 +55,31 @@ def _delivered(batch: DataFrame) -> DataFrame:
     )
 
 
-def initial_store(stored_bars: DataFrame, store_path: str) -> None:
-    """Write the stored lines as version 0 unless the store already has a version."""
-    spark = stored_bars.sparkSession
+def initial_store(stored_bars: DataFrame | None, spark: SparkSession, store_path: str) -> None:
+    """Write the stored lines, if any, as first version unless the store has one."""
     if store.latest_path(spark, store_path) is not None:
         return
-    rows = (
-        stored_lines(stored_bars)
-        .where(F.col("date").isNotNull())
-        .withColumn("origin", F.lit("stored"))
-        .withColumn("batch_seq", F.lit(None).cast("bigint"))
-        .withColumn("row_seq", F.lit(None).cast("bigint"))
-    )
-    store.write_version(merge_rows(rows), store_path, 0)
+    if stored_bars is None:
+        stored_bars = spark.createDataFrame([], "ticker string, line_no long, date string, " + ", ".join(f"{c} double" for c in VALUE_COLUMNS))
+    rows = _with_priority(stored_lines(stored_bars).where(F.col("date").isNotNull()))
+    store.write_version(merge_rows(rows), store_path)
+
+
+def _with_priority(bars: DataFrame) -> DataFrame:
+    """``bars`` with the columns that rank them; rows without any count as stored."""
+    kinds = {"origin": "string", "line_no": "long", "batch_seq": "long", "row_seq": "long"}
+    blank = {c: F.lit("stored" if c == "origin" else None).cast(k) for c, k in kinds.items() if c not in bars.columns}
+    return bars.withColumns(blank).select(*BAR_COLUMNS, *PRIORITY_COLUMNS)
 
 
-def fold_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
-    """Merge one micro-batch into the store as version ``batch_id + 1``."""
-    spark = batch.sparkSession
-    target = batch_id + 1
-    current = spark.read.parquet(store.latest_path(spark, store_path, below=target))
-    merged = merge_rows(current.unionByName(_delivered(batch).select(*current.columns)))
-    store.write_version(merged, store_path, target)
+def fold_batch(batch: DataFrame, batch_id: int, store_path: str, stream_id: str = "") -> None:
+    """Merge one micro-batch into the store, unless an earlier try has done so."""
+    spark, attempt = batch.sparkSession, f"{stream_id}-{batch_id}"
+    if any(attempt in attempts for attempts in store.complete_attempts(spark, store_path).values()):
+        return
+    current = _with_priority(spark.read.parquet(store.latest_path(spark, store_path)))
+    merged = merge_rows(current.unionByName(_with_priority(_delivered(batch))))
+    store.write_version(merged, store_path, attempt)
 
 
 def stream_refresh_history(
@@ -92,14 +95,18 @@ def stream_refresh_history(
     ``stored_bars`` seeds the store the first time.  Rerunning with the same
     ``checkpoint`` continues where the previous run stopped.
     """
-    if stored_bars is not None:
-        initial_store(stored_bars, store_path)
+    initial_store(stored_bars, spark, store_path)
     reader = spark.readStream.schema(QUOTE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        fold_batch(batch, batch_id, store_path, stream_id)
+
     query = (
         reader.parquet(landing)
-        .writeStream.foreachBatch(lambda df, bid: fold_batch(df, bid, store_path))
+        .writeStream.foreachBatch(fold)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
