@@ -80,6 +80,19 @@ def fit_pieces(words: DataFrame, scores: dict[str, float], texts: int, rounds: i
     return {p: s + going_on for p, s in scores.items()}, end
 
 
+def common_words(words: DataFrame) -> DataFrame:
+    """The most frequent of ``words`` (``word``, ``n``): about ``COMMON_WORDS``, and short ones only.
+
+    A count that few words exceed is found first, so that tasks send nothing else.
+    """
+    total = words.count()
+    short = words.where(F.length("word") <= COMMON_BYTES)
+    if total <= COMMON_WORDS:
+        return short
+    share = COMMON_WORDS / total
+    return short.where(F.col("n") > words.approxQuantile("n", [1 - share], share / 5)[0])
+
+
 def _score(batches: Iterable[pa.RecordBatch], common: dict[bytes, tuple[int, float]]) -> Iterator[pa.RecordBatch]:
     """Sums over the common words of each text, and its other words with their counts."""
     part, row = TaskContext.get().partitionId() << 40, 0
@@ -136,8 +149,7 @@ def score_documents(docs: DataFrame, model: bytes, learn_from: Column | None = N
     scores, end = fit_pieces(words, piece_scores(model), texts)
     chances = words.mapInArrow(lambda b: _chances(b, scores), "word binary, n long, chance double")
     words = materialize(chances, "likelihood/chances")
-    short = words.where(F.length("word") <= COMMON_BYTES)
-    common = {bytes(r["word"]): (r["n"], r["chance"]) for r in short.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+    common = {bytes(r["word"]): (r["n"], r["chance"]) for r in common_words(words).collect()}
     held = docs.sparkSession.sparkContext.broadcast(common)
     scored = materialize(
         rows.select("doc_id", "text").mapInArrow(
