@@ -190,16 +190,23 @@ def _verify(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield links()
 
 
-def _compared(tasks: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within each ``task`` of ``tasks`` (``task``, ``set_id``), whose tokens are fetched here."""
+def _tokens_of(near: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id`` and ``tokens`` of the sets in ``near``, once each."""
+    wanted = near.select(F.col("node").alias("set_id")).join(classes, "set_id")
     tokens = sets.select(F.col("doc_id").alias("first_doc"), "set_id", "tokens")
     # The hint keeps large token rows out of any broadcast.
-    members = tasks.join(classes, "set_id").hint("merge").join(tokens.hint("merge"), ["first_doc", "set_id"])
+    found = wanted.hint("merge").join(tokens.hint("merge"), ["first_doc", "set_id"])
+    return materialize(found.select("set_id", "tokens"), "jaccard/tokens")
+
+
+def _compared(tasks: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Links within each ``task`` of ``tasks`` (``task``, ``set_id``)."""
+    members = tasks.hint("merge").join(tokens.hint("merge"), "set_id")
     links = members.select("task", "set_id", "tokens").repartition("task").sortWithinPartitions("task")
     return materialize(links.mapInArrow(lambda b: _verify(b, percent), "a long, b long"), "jaccard/links")
 
 
-def _linked(near: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(near: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Sets (``a``) and the root (``b``) of those they are linked with, from neighbourhoods ``near``.
 
     A large neighbourhood is cut into blocks.  Each block also holds the
@@ -211,7 +218,7 @@ def _linked(near: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     within = F.explode(F.when(F.col("node") == F.col("root"), every).otherwise(F.array("block")))
     tasks = placed.select("root", F.col("node").alias("set_id"), within.alias("block"))
-    first = _compared(tasks.select("set_id", F.xxhash64("root", "block").alias("task")), classes, sets, percent)
+    first = _compared(tasks.select("set_id", F.xxhash64("root", "block").alias("task")), tokens, percent)
 
     large = placed.where("blocks > 1")
     apart = materialize(
@@ -225,7 +232,7 @@ def _linked(near: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
     others = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     rest = large.join(groups, "root").select("root", F.col("node").alias("set_id"), others.alias("group"), "block")
     tasks = alone.union(rest).select("set_id", F.xxhash64("root", "block", "group").alias("task")).distinct()
-    links = first.union(_compared(tasks, classes, sets, percent))
+    links = first.union(_compared(tasks, tokens, percent))
     return connected_components(links).where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
 
 
@@ -250,7 +257,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     shared = keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared, "key long, set_id long, needed int")
     near = materialize(connected_components(_neighbours(materialize(shared, "jaccard/shared"))), "jaccard/neighbourhoods")
 
-    roots = _linked(near, classes, sets, percent)
+    roots = _linked(near, _tokens_of(near, classes, sets), percent)
     named = classes.join(roots.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left").select(
         "set_id", "first_doc", F.coalesce("root", "set_id").alias("root")
     )
