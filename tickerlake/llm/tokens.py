@@ -78,33 +78,37 @@ class TextEncoder:
                 ids[piece] = held[4 * start : 4 * end]
                 start = end + 1
         rest = [p for p in pieces if p not in ids]
-        return ids | dict(zip(rest, self._encode(rest), strict=True))
+        return ids | dict(zip(rest, self._encode(rest), strict=True)) if rest else ids
 
     def _learn(self, words: set[str]) -> None:
         """Put the ids of ``words`` (as they follow a space) into the tables."""
         if len(self._words) + len(words) > CACHED_ENTRIES:
             self._words.clear()
-        if len(self._pieces) > CACHED_ENTRIES:
-            self._pieces.clear()
-        cut = {w: _PIECES.findall(" " + w) for w in words}
-        known = self._pieces
+        cut, known = {}, self._pieces
+        for word in words:
+            spaced = " " + word
+            cut[word] = (spaced,) if word.isascii() and word.isalpha() else _PIECES.findall(spaced)
         new = list({p for pieces in cut.values() for p in pieces if p not in known})
         known.update(self._encode_pieces(new))
-        self._words.update((w, b"".join([known[p] for p in pieces])) for w, pieces in cut.items())
+        for word, pieces in cut.items():
+            self._words[word] = known[pieces[0]] if len(pieces) == 1 else b"".join([known[p] for p in pieces])
 
     def _encode_loose(self, text: str) -> bytes:
         """Any text: runs of white space, and what stands first."""
         pieces = _PIECES.findall(text)
-        new = list({p for p in pieces if p not in self._pieces})
-        self._pieces.update(self._encode_pieces(new))
+        if new := {p for p in pieces if p not in self._pieces}:
+            self._pieces.update(self._encode_pieces(list(new)))
         return b"".join([self._pieces[p] for p in pieces])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, four bytes each."""
         if not self._by_piece:
             return self._encode(texts)
+        if len(self._pieces) > CACHED_ENTRIES:
+            self._pieces.clear()
         split = [None if _LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
         firsts = [None if words is None else words.pop(0) for words in split]
+        self._pieces.update(self._encode_pieces([f for f in {*firsts} if f and f.isalpha() and f not in self._pieces]))
         seen = set().union(*(words for words in split if words))
         new = seen.difference(self._words)
         self._learn(seen if len(self._words) + len(new) > CACHED_ENTRIES else new)
