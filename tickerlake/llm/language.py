@@ -10,6 +10,7 @@ the score below which a prediction is rejected.
 from __future__ import annotations
 
 import re
+import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.batches import slices, texts_of
-from tickerlake.llm.word_table import WordTable
+from tickerlake.llm.word_table import WordTable, once_per_worker
 
 UNDETERMINED = "und"
 BUCKETS, WIDTH, GROUPS = 1 << 16, 16, (2, 3, 4)
@@ -54,11 +55,17 @@ class LanguageModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_words": None}
 
-    def _describe(self, word: str) -> np.ndarray:
-        if not any(c.isalpha() for c in word):
-            return np.zeros(len(self.languages) + 1)
-        buckets = subwords(word)
-        return np.append(self.bucket_scores[buckets].sum(axis=0), len(buckets))
+    def _describe(self, words: list[str]) -> np.ndarray:
+        """Summed scores and number of each word's subwords; nothing for words without letters."""
+        found = [subwords(w) if w.isalpha() or any(c.isalpha() for c in w) else [] for w in words]
+        sizes = np.array([len(b) for b in found])
+        out = np.zeros((len(words), len(self.languages) + 1))
+        if sizes.any():
+            filled, buckets = np.flatnonzero(sizes), np.array([b for bs in found for b in bs])
+            starts = np.cumsum(sizes[filled]) - sizes[filled]
+            out[filled, :-1] = np.add.reduceat(self.bucket_scores[buckets], starts)
+        out[:, -1] = sizes
+        return out
 
     def margins(self, text: str) -> np.ndarray | None:
         """Scores of the languages for a text; none if it has no letters."""
@@ -180,9 +187,12 @@ def predict_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     back as often; other columns are ignored.
     """
 
+    key = uuid.uuid4().hex
+
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = once_per_worker(key, model)
         for batch in slices(batches, "text"):
-            found = [model.predict(t) for t in batch.column("text").to_pylist()]
+            found = [held.predict(t) for t in batch.column("text").to_pylist()]
             languages, scores, rejected = zip(*found, strict=True)
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(languages), pa.array(scores), pa.array(rejected)],

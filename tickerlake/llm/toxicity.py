@@ -10,6 +10,7 @@ probabilities.
 from __future__ import annotations
 
 import re
+import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.batches import slices, texts_of
 from tickerlake.llm.boosting import BoostedTrees, IsotonicScale
-from tickerlake.llm.word_table import WordTable
+from tickerlake.llm.word_table import WordTable, once_per_worker
 
 #: Words that address someone, in the languages we meet most.
 SECOND_PERSON = frozenset(
@@ -55,7 +56,7 @@ class FeatureMaker:
     """Turns texts into feature rows, given the weights of marked terms."""
 
     def __init__(self, lexicon: dict[str, float]):
-        self._lexicon, self._table = lexicon, WordTable(len(WORD_FIELDS), self._describe)
+        self._lexicon, self._table = lexicon, WordTable(len(WORD_FIELDS), lambda words: np.array([self._describe(w) for w in words], np.float32))
 
     def _describe(self, word: str) -> tuple[float, ...]:
         whole, *beginnings = terms(word) or [""]
@@ -222,8 +223,10 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
     are ignored.
     """
 
+    key = uuid.uuid4().hex
+
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = FeatureMaker(model.lexicon)
+        features = once_per_worker(key, FeatureMaker(model.lexicon))
         for batch in slices(batches, "text"):
             scores = np.clip(model.scores(batch.column("text").to_pylist(), features), 0.0, 1.0)
             predicted = pa.array((scores >= threshold).astype(np.int32))

@@ -2,31 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 
+_held: dict[str, Any] = {}
+
+
+def once_per_worker(key: str, value: Any) -> Any:
+    """The first ``value`` that this worker process got for ``key``.
+
+    Tasks get a copy of a model each; with this, the tables that one task has
+    filled serve the next ones.  Only the latest key is held.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = value
+    return _held[key]
+
 
 class WordTable:
-    """Maps words to rows of ``width`` numbers that ``describe`` gives for a word.
+    """Maps words to rows of ``width`` numbers that ``describe`` gives for a list of words.
 
     Holds at most ``limit`` words, then starts afresh, so memory stays bounded.
     """
 
-    def __init__(self, width: int, describe: Callable[[str], Sequence[float]], limit: int = 400_000):
+    def __init__(self, width: int, describe: Callable[[list[str]], np.ndarray], limit: int = 600_000):
         self._describe, self._limit = describe, limit
         self._rows, self._values = {}, np.zeros((1024, width), np.float32)
 
     def __call__(self, words: list[str]) -> np.ndarray:
         """One row for each of ``words``, in their order."""
-        if len(self._rows) + len(words) > self._limit and self._rows:
+        if len(self._rows) > self._limit:
             self._rows = {}
         rows = self._rows
-        new = [w for w in dict.fromkeys(words) if w not in rows]
+        new = list(set(words).difference(rows))
         if new:
             first = len(rows)
             while first + len(new) > len(self._values):
                 self._values = np.concatenate([self._values, np.zeros_like(self._values)])
-            self._values[first : first + len(new)] = [self._describe(w) for w in new]
+            self._values[first : first + len(new)] = self._describe(new)
             rows.update(zip(new, range(first, first + len(new)), strict=True))
         return self._values[np.fromiter(map(rows.__getitem__, words), np.int64, len(words))]
