@@ -209,7 +209,9 @@ def fit_documents(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     # The sample has a fixed size, so its ids go to where the texts are.
     sample = F.broadcast(labelled.where(drawn < wanted))
     rows = usable.select("doc_id", "text").join(sample, "doc_id").collect()
-    rows.sort(key=lambda r: zlib.crc32(str(r["doc_id"]).encode()))
+    rows.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["text"]))
+    # Copies of a text are no further evidence for the words it holds.
+    rows = list({r["text"].lower(): r for r in rows}.values())
     weights = np.array([1 / share[r["toxic"]] for r in rows])
     return fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows]), weights * len(rows) / max(1e-9, weights.sum()))
 
