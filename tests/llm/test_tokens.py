@@ -71,6 +71,17 @@ def test_plan_of_lengths_that_never_fill_a_sequence():
     assert sum(alike for _, alike in plan) == 43
 
 
+@pytest.mark.parametrize("lengths", [[100], range(1, 301), [90, 170, 260], [1024, 100, 30]])
+def test_short_texts_fill_sequences(lengths):
+    histogram = np.zeros(2049, int)
+    histogram[list(lengths)] = 1000
+    plan = packing.plan_sequences(histogram)
+    check_plan(histogram, plan)
+    # No sequence but the last has room for another of the shortest texts, or for much more.
+    needed = int(histogram @ np.arange(2049)) / (2048 - min(lengths))
+    assert sum(alike for _, alike in plan) <= needed + 1
+
+
 ODD_DOCS = [(1, None), (2, ""), (3, " "), (5, "a b c"), (5, "a b c"), (-4, "same text"), (9, "word " * 5000), (8, "x" * 9000)]
 
 

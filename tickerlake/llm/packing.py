@@ -2,9 +2,10 @@
 
 Only lengths matter to a packing, and there are at most ``size`` of them, so
 the plan is made on the histogram of lengths, whatever the corpus holds.
-Patterns of two or three lengths that fill a sequence are fitted to the
-histogram by non-negative least squares; their rounded repeat counts take most
-documents, and best-fit decreasing packs what is left.  Every document then
+Patterns of two or three lengths that fill a sequence to its last token are
+fitted to the histogram by non-negative least squares; their rounded repeat
+counts take the documents they suit, and best-fit decreasing packs all others.
+Where best fit alone needs fewer sequences, its plan is taken.  Every document then
 looks up its place by its length and its number among documents of that length.
 """
 
@@ -30,7 +31,7 @@ SWEEPS = 12
 
 
 def length_patterns(histogram: np.ndarray) -> list[tuple[int, ...]]:
-    """Patterns of two or three lengths that fill a sequence as far as such lengths exist.
+    """Patterns of two or three lengths that leave no token of a sequence empty.
 
     ``histogram[n]`` counts documents of ``n`` tokens; its last index is the
     sequence length.
@@ -47,13 +48,13 @@ def length_patterns(histogram: np.ndarray) -> list[tuple[int, ...]]:
     found = {}
     for longest in present[::-1].tolist():
         room = size - longest
-        if last := fitting(room):
+        if (last := fitting(room)) == room:
             found[tuple(sorted((longest, last), reverse=True))] = None
         step = max(1, room // PARTNERS)
         for second in range(1 + longest % step, room, step):
             second = fitting(second)
             third = fitting(room - second) if second else 0
-            if third:
+            if third and longest + second + third == size:
                 found[tuple(sorted((longest, second, third), reverse=True))] = None
     return list(found)
 
@@ -110,6 +111,7 @@ def best_fit(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
 def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """Sequences that hold every document of ``histogram``, as (lengths, how many alike)."""
     left = histogram.astype(np.int64)
+    alone = best_fit(left)
     patterns = length_patterns(left)
     plan = []
     for pattern, repeats in zip(patterns, fit_repeats(left, patterns), strict=True):
@@ -119,7 +121,7 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
             plan.append((pattern, repeats))
             for n in pattern:
                 left[n] -= repeats
-    return plan + best_fit(left)
+    return min(plan + best_fit(left), alone, key=lambda p: sum(alike for _, alike in p))
 
 
 def places(plan: list[tuple[tuple[int, ...], int]]) -> dict[str, np.ndarray]:
