@@ -7,7 +7,8 @@ Each stage works on all that the one before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake.llm import exact_dedup, jaccard_join, language, packing, toxicity
 from tickerlake.llm.tokens import tokenizer_text
@@ -15,31 +16,55 @@ from tickerlake.session import materialize, run_dir
 from tickerlake.tables import table
 
 
+def _row_key() -> Column:
+    """Tells a row's id and text from all others, as a doc_id may come with several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Texts of ``docs`` with their row keys as ids."""
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the doc_ids of ``dropped``, which are few enough to be written first."""
-    return docs.join(materialize(dropped.select("doc_id").distinct(), "pipeline/dropped"), "doc_id", "left_anti")
+    """``docs`` but for the rows whose key is a ``doc_id`` of ``dropped``, which are few enough to be written first."""
+    keys = materialize(dropped.select(F.col("doc_id").alias("row_key")).distinct(), "pipeline/dropped")
+    return docs.withColumn("row_key", _row_key()).join(keys, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the folder's labels, lets pass."""
     model = toxicity.fit_documents(docs, table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score_documents(docs, model).where("predicted = 1"))
+    return _without(docs, toxicity.score_documents(_by_key(docs), model).where("predicted = 1"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language the model, learned from their own ``lang``, does not reject."""
-    return _without(docs, language.predict_documents(docs, language.fit_documents(docs)).where("rejected"))
+    return _without(docs, language.predict_documents(_by_key(docs), language.fit_documents(docs)).where("rejected"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    index = exact_dedup.DigestIndex(spark, run_dir(spark, "pipeline/digest_index"))
-    return _without(docs, index.add(docs).where("not kept"))
+    """One row of each group of equal texts, also if they came with the same doc_id."""
+    same = ["doc_id", "text_sha256"]
+    found = exact_dedup.DigestIndex(spark, run_dir(spark, "pipeline/digest_index")).add(docs)
+    copies = materialize(found.where("not kept").select(same).distinct(), "pipeline/dropped")
+    rows = docs.withColumn("text_sha256", exact_dedup.text_digest(F.col("text"))).join(copies, same, "left_anti")
+    repeated = found.where("kept and group_size > 1").groupBy(same).count().where("count > 1").select(same)
+    repeated = materialize(repeated, "pipeline/repeated")
+    if not repeated.isEmpty():
+        once = rows.join(repeated, same, "left_semi").dropDuplicates(same)
+        rows = rows.join(repeated, same, "left_anti").unionByName(once)
+    return rows.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    return _without(docs, jaccard_join.jaccard_components(docs).where("doc_id <> component_id"))
+    """The smallest doc_id of each group that shares four fifths of its five-word shingles."""
+    found = jaccard_join.jaccard_components(_by_key(docs)).where("doc_id <> component_id")
+    linked = materialize(found.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")), "pipeline/linked")
+    groups = linked.union(linked.select(F.col("group").alias("row_key"), "group")).distinct()
+    members = materialize(docs.select("doc_id", _row_key().alias("row_key")).join(groups, "row_key"), "pipeline/members")
+    stay = members.groupBy("group").agg(F.min(F.struct("doc_id", "row_key")).alias("least")).select("least.row_key")
+    return _without(docs, members.join(stay, "row_key", "left_anti").select(F.col("row_key").alias("doc_id")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

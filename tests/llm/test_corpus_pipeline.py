@@ -24,3 +24,28 @@ def test_stages_keep_clean_documents_and_columns(spark, prose, tmp_path):
     assert left[3] == expected - {1, 101}
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == left[3]
+
+
+def test_rows_of_one_doc_id_are_judged_by_their_own_text(spark, prose, tmp_path):
+    # Made up: clean prose, some of it delivered twice, and further texts that came under ids already in use.
+    clean = [(i, prose(i, 60)) for i in range(40)]
+    near = clean[0][1].split()
+    near[30] = "changed"
+    toxic = [(200 + i, prose(900 + i, 30) + " zorgle" * 3) for i in range(20)]
+    further = [(5, toxic[0][1]), (6, "12 34 !?"), (7, clean[1][1]), (8, " ".join(near)), (9, prose(700, 60))]
+    rows = clean + clean[10:14] + clean[12:14] + toxic + further
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i >= 200)) for i, _ in clean + toxic], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+
+    kept, left = corpus_pipeline.materialize(docs, "test/documents"), []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = corpus_pipeline.materialize(stage(spark, kept, str(tmp_path)), "test/documents")
+        left.append(sorted((r.doc_id, r.text) for r in kept.collect()))
+    rows = [r for r in rows if "zorgle" not in r[1]]
+    assert left[0] == sorted(rows)
+    rows.remove(further[1])
+    assert left[1] == sorted(rows)
+    rows = set(rows) - {clean[1]}
+    assert left[2] == sorted(rows)
+    assert left[3] == sorted(rows - {further[3]})
