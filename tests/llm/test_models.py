@@ -36,6 +36,15 @@ def test_languages_of_held_out_texts(spark):
     assert language.predict_documents(docs.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize("unknown", TONGUES)
+def test_texts_in_a_language_not_learned_are_rejected(unknown):
+    rng = random.Random(4)
+    known = [t for t in TONGUES if t != unknown] * 80
+    model = language.fit([sentence(rng, t, rng.randint(5, 80)) for t in known], known)
+    assert np.mean([model.predict(sentence(rng, unknown, rng.randint(5, 80)))[2] for _ in range(100)]) > 0.9
+    assert np.mean([model.predict(sentence(rng, t, rng.randint(5, 80)))[2] for t in known]) < 0.01
+
+
 def test_trees_and_scale_learn_an_interaction():
     rng = np.random.default_rng(1)
     x = rng.random((4000, 3))

@@ -3,8 +3,9 @@
 A text is the mean of the embeddings of its words' letter groups, and a linear
 softmax over that mean gives the languages.  Both are fitted together by
 stochastic gradient descent on stretches of labelled texts, long and short.
-Scores are calibrated on texts that the fit did not see, and the same texts set
-the score below which a prediction is rejected.
+Scores are calibrated on texts that the fit did not see.  The same texts, taken
+whole, show how far the best language usually leads; a text where it leads by
+much less is in none of the languages and rejected.
 """
 
 from __future__ import annotations
@@ -26,9 +27,8 @@ from tickerlake.llm.word_table import WordTable, once_per_worker
 UNDETERMINED = "und"
 BUCKETS, WIDTH, GROUPS = 1 << 16, 16, (2, 3, 4)
 EPOCHS, BATCH, STEP = 4, 128, 0.3
-#: Share of right answers on calibration texts that rejection may cost, and the
-#: multiple of a blind guess's chance above which nothing is rejected.
-REJECTED_SHARE, BLIND_GUESS = 0.001, 1.25
+#: Part of the usual lead below which a text counts as in no known language.
+LEAST_LEAD = 0.4
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -82,7 +82,16 @@ class LanguageModel:
             return UNDETERMINED, 0.0, True
         chances = softmax(margins[None] * self.sharpness)[0]
         best = int(chances.argmax())
-        return self.languages[best], float(chances[best]), bool(chances[best] < self.reject_below)
+        return self.languages[best], float(chances[best]), bool(lead(margins) < self.reject_below)
+
+
+def lead(margins: np.ndarray) -> float:
+    """How far the best language is above the mean of all.
+
+    Subwords that were never learned say nothing, so they lower it, while the
+    chances of the languages can still favour one of them.
+    """
+    return float(margins.max() - margins.mean())
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
@@ -142,7 +151,11 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
 
 
 def _calibrate(model: LanguageModel, texts: list[str], targets: np.ndarray, rng: np.random.Generator) -> None:
-    """Set the sharpness that makes scores probabilities, and the score to reject below."""
+    """Set the sharpness that makes scores probabilities, and the lead to reject below."""
+    whole = [(m, t) for text, t in zip(texts, targets, strict=True) if (m := model.margins(text)) is not None]
+    leads = [lead(m) for m, t in whole if m.argmax() == t]
+    if leads:
+        model.reject_below = LEAST_LEAD * float(np.median(leads))
     parts, of = _stretches(texts, targets, rng)
     scored = [(m, t) for p, t in zip(parts, of, strict=True) if (m := model.margins(" ".join(p))) is not None]
     if not scored:
@@ -152,11 +165,6 @@ def _calibrate(model: LanguageModel, texts: list[str], targets: np.ndarray, rng:
     model.sharpness = float(
         min(2.0 ** np.arange(-4, 4.5, 0.5), key=lambda s: -np.log(softmax(margins * s)[rows, of] + 1e-12).mean())
     )
-    chances = softmax(margins * model.sharpness)
-    right = chances.argmax(axis=1) == of
-    if right.any():
-        # A text that leans to one language, however unusual, is not rejected.
-        model.reject_below = min(BLIND_GUESS / len(model.languages), float(np.quantile(chances.max(axis=1)[right], REJECTED_SHARE)))
 
 
 def fit_documents(docs: DataFrame, learn_from: Column | None = None, per_language: int = 400) -> LanguageModel:
