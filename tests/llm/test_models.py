@@ -45,6 +45,11 @@ def test_texts_in_a_language_not_learned_are_rejected(unknown):
     assert np.mean([model.predict(sentence(rng, t, rng.randint(5, 80)))[2] for t in known]) < 0.01
 
 
+def test_all_of_a_long_run_of_letters_counts():
+    start, rest = "kator" * 12 + "mika", "gever" * 30
+    assert sorted(language.subwords(start + rest)) == sorted(language.subwords(start) + language.subwords(rest))
+
+
 def test_trees_and_scale_learn_an_interaction():
     rng = np.random.default_rng(1)
     x = rng.random((4000, 3))

@@ -26,6 +26,8 @@ from tickerlake.llm.word_table import WordTable, once_per_worker
 
 UNDETERMINED = "und"
 BUCKETS, WIDTH, GROUPS = 1 << 16, 16, (2, 3, 4)
+#: Letters of a part; longer runs, as in scripts without spaces, are cut into such parts.
+PART = 64
 EPOCHS, BATCH, STEP = 4, 128, 0.3
 #: Part of the usual lead below which a text counts as in no known language.
 LEAST_LEAD = 0.4
@@ -34,10 +36,13 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 
 def subwords(word: str) -> list[int]:
-    """Hash buckets of a lower-cased word's letter groups and of the word itself."""
-    marked = f"<{word[:64].lower()}>"
-    found = {marked[i : i + n] for n in GROUPS for i in range(len(marked) - n + 1)} | {marked}
-    return [zlib.crc32(x.encode()) % BUCKETS for x in found]
+    """Hash buckets of a lower-cased word's letter groups and of the word itself, part by part."""
+    buckets = []
+    for first in range(0, len(word), PART):
+        marked = f"<{word[first : first + PART].lower()}>"
+        found = {marked[i : i + n] for n in GROUPS for i in range(len(marked) - n + 1)} | {marked}
+        buckets += [zlib.crc32(x.encode()) % BUCKETS for x in found]
+    return buckets
 
 
 @dataclass
