@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import exact_dedup, inner_product, jaccard_join, language, likelihood, packing, sentencepieces, token_files, toxicity, web_archive
+from tickerlake.llm import (
+    exact_dedup,
+    importance,
+    inner_product,
+    jaccard_join,
+    language,
+    likelihood,
+    mixing,
+    packing,
+    sentencepieces,
+    token_files,
+    toxicity,
+    web_archive,
+)
 from tickerlake.llm.tokens import tokenizer_text
 from tickerlake.session import run_dir
 from tickerlake.tables import table
@@ -83,3 +96,18 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
         (F.length("offsets") / 4 - 1).cast("long").alias("n_spans"),
     )
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from each document.
+
+    Documents labelled as good are four times as likely to be drawn as those labelled as poor.
+    """
+    quality = table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    weight = F.when(F.col("quality") > 0, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
+    return mixing.mix_sources(table(spark, root, "documents"), quality.select("doc_id", weight.alias("weight")))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much their words resemble the benchmark's."""
+    return importance.draw_like_target(table(spark, root, "documents"), table(spark, root, "benchmark"))
