@@ -9,7 +9,6 @@ commonest neighbour, and forms are followed to the root of each group.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,8 +21,8 @@ from tickerlake.llm.batches import slices, texts_of
 from tickerlake.llm.letter_tree import Coordinates, Tree, WordIndex, letters
 from tickerlake.session import materialize
 
-# Letters from A to Z (lower-cased before) and from U+00C0 to U+00FF, in UTF-8.
-_RUN = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
+# One byte per character: A-Z become a-z, these and U+00C0 to U+00FF stay, all others separate words.
+_LETTERS = bytes(c | 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 192 else 32 for c in range(256))
 #: Bytes of distinct words that a task counts before it hands them on.
 COUNTED_BYTES, WORD_OVERHEAD = 32 << 20, 100
 #: Words and bytes of words that a cell holds, as far as the sample tells.
@@ -32,6 +31,11 @@ CELL_WORDS, CELL_BYTES = 50_000, 16 << 20
 SAMPLE_BYTES = 2 << 20
 
 
+def text_words(text: str) -> list[bytes]:
+    """The words of a text in order, in Latin-1."""
+    return text.encode("latin-1", "replace").translate(_LETTERS).split()
+
+
 def word_counts(docs: DataFrame, least: int = 7) -> DataFrame:
     """``word`` and ``n``, its occurrences in all texts, for words of at least ``least`` letters."""
 
@@ -39,23 +43,20 @@ def word_counts(docs: DataFrame, least: int = 7) -> DataFrame:
         counts, held = Counter(), 0
 
         def flush() -> pa.RecordBatch:
-            words = pa.array(list(counts), pa.binary()).cast(pa.string())
+            words = pa.array([w.decode("latin-1") for w in counts], pa.string())
             return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
 
         for batch in slices(batches, "text"):
             for text in batch.column("text"):
-                # A word has at least as many bytes as letters.
-                found = Counter([w for w in _RUN.findall(text.as_py().lower()) if len(w) >= least])
-                held += sum(len(w) + WORD_OVERHEAD for w in found.keys() - counts.keys())
+                found = Counter([w for w in text_words(text.as_py()) if len(w) >= least])
+                held += sum(len(w) + WORD_OVERHEAD for w in found if w not in counts)
                 counts.update(found)
                 if held > COUNTED_BYTES:
                     yield flush()
                     counts, held = Counter(), 0
         yield flush()
 
-    texts = texts_of(docs).withColumn("text", F.encode("text", "UTF-8"))
-    found = texts.mapInArrow(count, "word string, n long")
-    return found.where(F.length("word") >= least).groupBy("word").agg(F.sum("n").alias("n"))
+    return texts_of(docs).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Cells:
