@@ -111,10 +111,12 @@ def mix_sources(
     gaps = rows.groupBy("number").agg(
         (F.max("budget") - F.coalesce(F.max(F.when(F.col("drawn"), F.col("before") + F.col("size"))), F.lit(0))).alias("gap")
     )
+    # Written tables of a row per source are known to be small, so a large source is not shuffled to join them.
+    gaps = materialize(gaps, "mixing/gaps")
     off = F.abs(F.col("size") - F.col("gap"))
     # Among documents with words, ``before`` tells those of a source apart.
     last = rows.join(gaps, "number").where(~F.col("drawn") & (off < F.col("gap"))).groupBy("number")
-    last = last.agg(F.min_by("before", F.struct(off, "before")).alias("last"))
+    last = materialize(last.agg(F.min_by("before", F.struct(off, "before")).alias("last")), "mixing/last")
     drawn = F.col("drawn") | F.coalesce((F.col("before") == F.col("last")) & (F.col("size") > 0), F.lit(False))
     taken = F.col("size") * (F.col("passes") + drawn.cast("long"))
     return rows.join(last, "number", "left").select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
