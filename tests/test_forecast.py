@@ -45,13 +45,13 @@ def test_either_row_can_be_scored(spark):
 def test_backtest_holds_the_last_rows_out(spark):
     a, b = _two_tickers(spark)
     both = feat.model_features(a.unionByName(b))
-    found = {r.ticker: r for r in fc.forecast_backtest(both, holdout=15, num_trees=5).collect()}
-    for ticker, row in found.items():
+    found = {(r.ticker, r.model): r for r in fc.forecast_backtest(both, holdout=15, num_trees=5).collect()}
+    for (ticker, _), row in found.items():
         rows = feat.training_matrix(both).where(F.col("ticker") == ticker).orderBy("date").collect()[-15:]
         assert (row.n_rows, row.first_date, row.last_date) == (15, rows[0].date, rows[-1].date)
         assert abs(row.naive_mae - sum(abs(r.close - r.target) for r in rows) / 15) < 1e-9
         assert row.mae < 2 * row.naive_mae
-    assert set(found) == {"A", "B"}
+    assert set(found) == {(t, m) for t in "AB" for m in ("pooled", "per_ticker")}
     assert fc.forecast_backtest(both, holdout=500, num_trees=5).count() == 0
 
 

@@ -1,9 +1,12 @@
-"""Random-forest price forecasts on MLlib.
+"""Random-forest price forecasts, from one forest for all tickers or one for each.
 
-One distributed forest is fitted over every eligible ticker at once.  Prices
-and the target are divided by the row's close and volume becomes
+The pooled forest is fitted with MLlib over every eligible ticker at once.
+Prices and the target are divided by the row's close and volume becomes
 ``ln(1 + volume)``, so tickers of any price level share one model; the
 prediction is the model's ratio times the base close.
+
+The forests per ticker (see ``ticker_forests``) learn from raw prices, so their
+predictions stay within the prices that the ticker has had.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.features import FEATURES, min_history_gate, project_week, scoring_row, training_matrix
+from tickerlake.operators.ticker_forests import ForestSettings, describe_ticker_forests, fit_ticker_forests, score_ticker_forests
 from tickerlake.session import materialize
 
 NUM_TREES = 100
@@ -90,10 +94,35 @@ def price_forecast(features: DataFrame, min_rows: int = 50, horizon: int = 7, as
     return scored.select("ticker", "base", "prediction", *project_week("base", "prediction", horizon))
 
 
+def predict_next_close(features: DataFrame, min_rows: int = 50, as_of: str = "latest", **params) -> DataFrame:
+    """Next close per eligible ticker from that ticker's own forest; ``base`` is the scored row's close."""
+    gated = materialize(min_history_gate(features, min_rows), "gated_features")
+    trees = fit_ticker_forests(training_matrix(gated), ForestSettings(**params))
+    scored = score_ticker_forests(trees, scoring_row(gated, as_of))
+    return scored.select("ticker", "date", F.col("close").alias("base"), "prediction")
+
+
+def per_ticker_forecast(features: DataFrame, min_rows: int = 50, horizon: int = 7, as_of: str = "last_labelled", **params) -> DataFrame:
+    """Next-day and next-week price per eligible ticker from that ticker's own forest."""
+    scored = predict_next_close(features, min_rows, as_of, **params)
+    return scored.select("ticker", "base", "prediction", *project_week("base", "prediction", horizon))
+
+
+def _errors(scored: DataFrame, model: str) -> DataFrame:
+    """Mean errors per ticker of ``prediction``, and of forecasting no change."""
+    return scored.groupBy("ticker", F.lit(model).alias("model")).agg(
+        F.count("*").alias("n_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.avg(F.abs(F.col("prediction") - F.col("_target"))).alias("mae"),
+        F.avg(F.abs(F.col("base") - F.col("_target"))).alias("naive_mae"),
+    )
+
+
 def forecast_backtest(features: DataFrame, holdout: int = 20, min_rows: int = 50, **params) -> DataFrame:
-    """Mean error of the forest on each ticker's last ``holdout`` labelled rows.
+    """Mean errors of the pooled and the per-ticker forests on each ticker's last ``holdout`` labelled rows.
 
-    The forest is fitted on all other rows.  Tickers without further rows are
+    The forests are fitted on all other rows.  Tickers without further rows are
     left out.  ``naive_mae`` is the error of forecasting no change.
     """
     labelled = training_matrix(min_history_gate(features, min_rows)).where("close > 0")
@@ -102,21 +131,25 @@ def forecast_backtest(features: DataFrame, holdout: int = 20, min_rows: int = 50
     rows = materialize(
         labelled.withColumn("_held", newest <= holdout).withColumn("_n", n).where(F.col("_n") > holdout).drop("_n"), "backtest_rows"
     )
-    scored = _predicted(rows.where("_held").withColumn("_target", F.col("target")), rows.where("not _held"), **params)
-    if scored is None:
-        scored = rows.select("ticker", "date", F.col("close").alias("base"), F.col("target").alias("_target"), F.lit(0.0).alias("prediction")).limit(0)
-    return scored.groupBy("ticker", F.lit("pooled").alias("model")).agg(
-        F.count("*").alias("n_rows"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.avg(F.abs(F.col("prediction") - F.col("_target"))).alias("mae"),
-        F.avg(F.abs(F.col("base") - F.col("_target"))).alias("naive_mae"),
-    )
+    held, rest = rows.where("_held").withColumn("_target", F.col("target")), rows.where("not _held")
+    own = score_ticker_forests(fit_ticker_forests(rest, ForestSettings(**params)), held.withColumn("base", F.col("close")))
+    pooled = _predicted(held, rest, **params)
+    errors = _errors(own, "per_ticker")
+    return errors if pooled is None else errors.unionByName(_errors(pooled, "pooled"))
+
 
+def fit_forest(features: DataFrame, min_rows: int = 50, mode: str = "pooled", **params) -> DataFrame:
+    """Fit forests and describe each in a row: the ``pooled`` one, or the ``per_ticker`` ones.
 
-def fit_forest(features: DataFrame, min_rows: int = 50, **params) -> DataFrame:
-    """Fit the forest and describe it in one row; no row if there is nothing to fit it on."""
-    rows = training_rows(training_matrix(min_history_gate(features, min_rows)))
+    There are no rows if there is nothing to fit on.
+    """
+    training = training_matrix(min_history_gate(features, min_rows))
+    if mode == "per_ticker":
+        trees = materialize(fit_ticker_forests(training, ForestSettings(**params)), "ticker_forests")
+        return describe_ticker_forests(trees).withColumn("mode", F.lit(mode))
+    if mode != "pooled":
+        raise ValueError(f"mode must be 'pooled' or 'per_ticker', not {mode!r}")
+    rows = training_rows(training)
     summary = rows.agg(F.lit("pooled").alias("mode"), F.count("*").alias("training_rows")).where("training_rows > 0")
     if rows.isEmpty():
         return summary.select("*", *(F.lit(0).alias(c) for c in ("num_trees", "total_nodes")), *(F.lit(0.0).alias(f"importance_{c}") for c in FEATURES))
