@@ -2,11 +2,17 @@
 
 import datetime as dt
 import json
+from dataclasses import replace
+from types import SimpleNamespace
 
 import factories as fx
+import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_frames_match
+from tickerlake.operators import history as h
 from tickerlake.plans import daily_run, indicator_jobs
+from tickerlake.plans.inputs import tables
 from tickerlake.sources import store
 from tickerlake.sources.history import read_history_csv
 
@@ -50,7 +56,7 @@ def test_later_runs_continue_from_saved_histories(spark, tmp_path):
     ]
     assert found[2].last_date == days[1] and found[2].close == 10.0 + 100 % 7 and found[2].sentiment == 0.25
     assert found[2].next_day is not None and found[3].next_day is None
-    assert len(store.complete_attempts(spark, f"{out}/history_store")) == 2
+    assert len(store.version_numbers(spark, f"{out}/history_store")) == 2
     assert [p.name for p in (tmp_path / "out/history_csv").glob("*.csv")] == ["A.csv"]
     assert read_history_csv(spark, f"{out}/history_csv").count() == 101
     published = (tmp_path / "out/published/daily_summary.json").read_text()
@@ -63,6 +69,38 @@ def test_later_runs_continue_from_saved_histories(spark, tmp_path):
     assert indicator_jobs.chart_indicators_by_ticker(spark, root, "B", f"{out}/history_store").count() == 0
 
 
+def test_failing_in_both_formats_is_an_error(spark, tmp_path, monkeypatch):
+    def broken(*_):
+        raise OSError("no space")
+
+    monkeypatch.setattr(daily_run.sf, "write_summary_json", broken)
+    monkeypatch.setattr(daily_run.sf, "write_summary_xml", broken)
+    with pytest.raises(ExceptionGroup):
+        daily_run.daily_analysis_run(spark, _folder(spark, tmp_path, 100), out=str(tmp_path / "out"), num_trees=5)
+
+
+def test_runs_read_only_responses_they_have_not_used(spark, sf0001, tmp_path):
+    everything, today = tables(spark, sf0001), dt.date(2026, 12, 30)
+    cut = everything.quote_deliveries.agg(F.percentile_approx("batch_seq", 0.5)).first()[0]
+    # A company joins the watchlist on the second day, and its older responses are still needed.
+    late = everything.watchlist.agg(F.max("ticker")).first()[0]
+    one = SimpleNamespace(**vars(everything))
+    one.quote_deliveries = everything.quote_deliveries.where(F.col("batch_seq") <= cut)
+    one.watchlist = everything.watchlist.where(F.col("ticker") != late)
+    settings = daily_run.RunSettings(str(tmp_path), today)
+    full = h.refresh_history(one.watchlist, everything.stored_bars, one.quote_deliveries, today)
+    assert_frames_match(daily_run.refresh_saved(one, settings)[1].toPandas(), full.toPandas(), ["ticker", "date"], rel=0)
+
+    tomorrow = replace(settings, today=today + dt.timedelta(days=1))
+    start = daily_run.starting_history(spark, str(tmp_path), everything.stored_bars)
+    full = h.refresh_history(everything.watchlist, start, everything.quote_deliveries, tomorrow.today).toPandas()
+    assert_frames_match(daily_run.refresh_saved(everything, tomorrow)[1].toPandas(), full, ["ticker", "date"], rel=0)
+    ledger = spark.read.parquet(str(tmp_path / "history_ledger/1"))
+    unused = h.unused_deliveries(everything.watchlist.join(ledger, "ticker", "left_semi"), everything.quote_deliveries, ledger)
+    assert "GreaterThanOrEqual(landed_at," in unused._jdf.queryExecution().executedPlan().toString()
+    assert unused.join(ledger, "ticker").where("landed_at < used_to").isEmpty()
+
+
 def test_nothing_is_published_without_a_forecast(spark, tmp_path):
     root, published = _folder(spark, tmp_path, 30), tmp_path / "out/published"
     published.mkdir(parents=True)

@@ -51,9 +51,9 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     qd = spark.read.parquet(f"{sf001}/quote_deliveries.parquet")
     initial_store(stored, spark, f"{work}/store")
     fold_batch(qd, 0, f"{work}/store", "a")
-    once = spark.read.parquet(store.latest_path(spark, f"{work}/store")).toPandas()
+    once = store.read_latest(spark, f"{work}/store").toPandas()
     fold_batch(qd, 0, f"{work}/store", "a")
-    assert set(store.complete_attempts(spark, f"{work}/store")) == {0, 1}
+    assert store.version_numbers(spark, f"{work}/store") == [0, 1]
     fold_batch(qd, 1, f"{work}/store", "a")
     twice = store.read_latest(spark, f"{work}/store").toPandas()
     assert_frames_match(twice, once, ["ticker", "date"], rel=0)
@@ -75,3 +75,21 @@ def test_first_run_needs_no_stored_history(spark):
     fx.quotes(spark, "A", [5.0]).write.parquet(f"{work}/landing")
     found = stream_refresh_history(spark, f"{work}/landing", f"{work}/store", f"{work}/checkpoint")
     assert [r.close for r in found.collect()] == [5.0]
+
+
+def test_batch_rewrites_only_the_buckets_it_touches(spark):
+    from tickerlake.streaming.refresh_stream import fold_batch
+
+    path = tempfile.mkdtemp(prefix="tl-buckets-")
+    names = [f"T{i}" for i in range(30)]
+    bars = fx.bars(spark, "T0", [1.0, 2.0]).drop("ticker").crossJoin(spark.createDataFrame([(n,) for n in names], "ticker string"))
+    before = store.write_version(bars, path, buckets=8)
+    fold_batch(fx.quotes(spark, "T3", [5.0], start=dt.date(2000, 1, 4)), 0, path, "a")
+    after = store.latest_version(spark, path)
+    changed = [b for b in after.folders if after.folders[b] != before.folders.get(b)]
+    assert len(before.folders) > 4 and len(changed) == 1
+    one = store.read_latest(spark, path, "T3")
+    assert sorted(r.close for r in one.collect()) == [1.0, 5.0]
+    assert {f.split(f"{path}/")[1].rsplit("/", 1)[0] for f in one.inputFiles()} == {after.folders[changed[0]]}
+    assert store.read_latest(spark, path).count() == 60
+    assert store.read_latest(spark, path, "unknown").count() == 0

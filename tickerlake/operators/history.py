@@ -169,6 +169,35 @@ def refresh_history(
     return picked.select("ticker", "date", *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS])
 
 
+def unused_deliveries(watchlist: DataFrame, quote_deliveries: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Landed rows that histories may not hold yet.
+
+    ``ledger`` (``ticker``, ``used_to``) says when the last response landed that
+    each ticker's history has seen; a ticker that it lacks needs all of its
+    responses.  Those of that very moment are read again, which changes nothing.
+    The earliest of these times is a filter that reaches the scan, so files that
+    every ticker has used are skipped by their statistics.
+    """
+    if ledger is None:
+        return quote_deliveries
+    used = materialize(_tickers(watchlist).distinct().join(ledger, "ticker", "left"), "used_responses")
+    oldest = used.agg(F.unix_micros(F.min("used_to")).alias("least"), F.count_if(F.col("used_to").isNull()).alias("new")).first()
+    rows = quote_deliveries if oldest.new or oldest.least is None else quote_deliveries.where(F.col("landed_at") >= F.timestamp_micros(F.lit(oldest.least)))
+    kept = rows.join(used, "ticker").where(F.col("used_to").isNull() | (F.col("landed_at") >= F.col("used_to")))
+    return kept.select(quote_deliveries.columns)
+
+
+def used_after_refresh(plan: DataFrame, ledger: DataFrame | None, last_landed: int | None) -> DataFrame:
+    """The ledger after a refresh that saw all responses up to ``last_landed`` (microseconds since 1970).
+
+    ``plan`` is the refresh's plan.  Histories that were current took nothing, so
+    their responses still count as unused.
+    """
+    before = plan.join(ledger, "ticker", "left") if ledger is not None else plan.withColumn("used_to", F.lit(None).cast("timestamp"))
+    seen = F.when(F.col("action") != "current", F.timestamp_micros(F.lit(last_landed).cast("long")))
+    return before.select("ticker", F.greatest("used_to", seen).alias("used_to")).where(F.col("used_to").isNotNull())
+
+
 def count_undated_deliveries(quote_deliveries: DataFrame) -> DataFrame:
     """Number of landed rows without a valid day, which a refresh ignores."""
     return quote_deliveries.where(leading_day("ts").isNull()).agg(

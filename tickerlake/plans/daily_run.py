@@ -7,8 +7,9 @@ reads the previous stage's written output, so a lost executor recomputes one
 stage, not the whole run.
 
 Runs share one folder: a run starts from the histories that the run before it
-saved.  ``history_store``, ``history_csv`` and ``published`` stay in place, and
-each run's own tables have a folder under ``runs``.
+saved, and reads only quotes that landed since.  ``history_store``,
+``history_csv`` and ``published`` stay in place, and each run's own tables have
+a folder under ``runs``.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from tickerlake.plans.summary_jobs import build_daily_summary
 from tickerlake.session import materialize, run_dir
 from tickerlake.sources import store
 from tickerlake.sources import summary_files as sf
+from tickerlake.sources.hadoop_files import path_exists
 from tickerlake.sources.news import read_articles
 
 log = logging.getLogger(__name__)
@@ -53,28 +55,51 @@ class RunSettings:
 def starting_history(spark: SparkSession, out: str, stored_bars: DataFrame) -> DataFrame:
     """Stored lines to extend: those of the newest store version, or ``stored_bars`` before the first run."""
     path = f"{out}/history_store"
-    if store.latest_path(spark, path) is None:
+    if store.latest_version(spark, path) is None:
         return stored_bars
     saved = store.read_latest(spark, path)
     return saved.withColumn("date", F.col("date").cast("string")).withColumn("line_no", F.lit(1).cast("long"))
 
 
+def refresh_saved(t: SimpleNamespace, settings: RunSettings) -> tuple[DataFrame, DataFrame]:
+    """Extend the saved histories by the responses they haven't seen; return what they were and are.
+
+    ``history_ledger`` says for every store version which responses its histories
+    hold.  If a run stops before it writes that, the next one reads them again.
+    """
+    spark, path = t.watchlist.sparkSession, f"{settings.out}/history_store"
+    version, start = store.latest_version(spark, path), starting_history(spark, settings.out, t.stored_bars)
+    ledger_path = f"{settings.out}/history_ledger"
+    ledger = None
+    if version and path_exists(spark, f"{ledger_path}/{version.number}/_SUCCESS"):
+        ledger = spark.read.parquet(f"{ledger_path}/{version.number}")
+    fresh = materialize(history.unused_deliveries(t.watchlist, t.quote_deliveries, ledger), "unused_deliveries")
+    last_landed = fresh.agg(F.unix_micros(F.max("landed_at"))).first()[0]
+    plan = materialize(history.refresh_plan(t.watchlist, start, settings.today), "refresh_plan")
+    bars = publish_history(history.refresh_history(t.watchlist, start, fresh, settings.today), settings.out)
+    number = store.latest_version(spark, path).number
+    history.used_after_refresh(plan.select("ticker", "action"), ledger, last_landed).write.parquet(f"{ledger_path}/{number}")
+    return start, bars
+
+
 def _publish(summary: DataFrame, folder: str) -> None:
-    """Write the summary in each format; one that fails does not stop the other."""
+    """Write the summary in each format; one that fails does not stop the other, but both failing is an error."""
+    failed = []
     for write, name in ((sf.write_summary_json, "daily_summary.json"), (sf.write_summary_xml, "daily_summary.xml")):
         try:
             write(summary, f"{folder}/{name}")
-        except Exception:
+        except Exception as error:
             log.exception("could not publish %s", name)
+            failed.append(error)
+    if len(failed) == 2:
+        raise ExceptionGroup("the summary was published in no format", failed)
 
 
 def run_day(t: SimpleNamespace, settings: RunSettings, **forest_params) -> SimpleNamespace:
     """One run over tables ``t``: what it started from, and its bars, sentiment and summary."""
     spark, out = t.watchlist.sparkSession, settings.out
     own = f"{out}/runs/{settings.today}-{uuid.uuid4().hex}"
-    start = starting_history(spark, out, t.stored_bars)
-    refreshed = history.refresh_history(t.watchlist, start, t.quote_deliveries, settings.today)
-    bars = spark.read.parquet(publish_history(refreshed, out))
+    start, bars = refresh_saved(t, settings)
     features = materialize(feat.model_features(bars), "model_features")
     sm.run_status(t.watchlist, bars, features).write.parquet(f"{own}/run_status")
 

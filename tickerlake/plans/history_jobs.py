@@ -80,11 +80,12 @@ def incremental_quotes(spark: SparkSession, root: str, today: dt.date = TODAY) -
     return ordered_bars(history.incremental_quotes(t.watchlist, t.stored_bars, t.quote_deliveries, today))
 
 
-def publish_history(refreshed: DataFrame, out: str) -> str:
-    """Write a new store version, then the CSV files from it; return the version's path."""
-    version = store.write_version(refreshed, f"{out}/history_store")
-    write_csv(refreshed.sparkSession.read.parquet(version), f"{out}/history_csv")
-    return version
+def publish_history(refreshed: DataFrame, out: str) -> DataFrame:
+    """Write a new store version, then the CSV files from it; return the version read back."""
+    spark, path = refreshed.sparkSession, f"{out}/history_store"
+    written = store.read_version(spark, path, store.write_version(refreshed, path))
+    write_csv(written, f"{out}/history_csv")
+    return written
 
 
 def refresh_history(spark: SparkSession, root: str, today: dt.date = TODAY, out: str | None = None) -> DataFrame:
@@ -98,8 +99,7 @@ def refresh_history(spark: SparkSession, root: str, today: dt.date = TODAY, out:
     if undated:
         log.warning("%d landed quote row(s) without a valid day were ignored", undated)
     out = out or run_dir(spark, "refresh_history")
-    version = publish_history(bars(spark, root, today), out)
-    return spark.read.parquet(version).select(*BAR_COLUMNS)
+    return ordered_bars(publish_history(bars(spark, root, today), out))
 
 
 def sort_history(spark: SparkSession, root: str) -> DataFrame:
@@ -139,8 +139,8 @@ def history_store(spark: SparkSession, root: str, ticker: str | None = None, out
 def rebuild_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Histories from landed bars alone, written as a new store version."""
     path = f"{out or run_dir(spark, 'rebuild_history')}/history_store"
-    version = store.write_version(history.rebuild_history(tables(spark, root).quote_deliveries), path)
-    return ordered_bars(spark.read.parquet(version))
+    store.write_version(history.rebuild_history(tables(spark, root).quote_deliveries), path)
+    return store.read_latest(spark, path)
 
 
 def validate_quote_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -6,14 +6,16 @@ header names, in ascending date order.
 
 from __future__ import annotations
 
-import uuid
+import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.functions import leading_day, nan_to_null
-from tickerlake.sources.hadoop_files import filesystem, rename_over
+from tickerlake.sources.hadoop_files import filesystem
+from tickerlake.sources.task_files import replace_file
 
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume", "dividends", "stock_splits"]
 BAR_COLUMNS = ["ticker", "date", *VALUE_COLUMNS]
@@ -62,36 +64,32 @@ def landed_bars(quote_deliveries: DataFrame) -> DataFrame:
     ).where(F.col("date").isNotNull())
 
 
-def write_history_csv(bars: DataFrame, path: str) -> None:
-    """Rewrite each ticker's whole history as ``<ticker>.csv`` with a header.
+# Characters that Spark writes as %XX in file names.
+_ESCAPED = re.compile(r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
 
-    One task writes a ticker's rows, sorted by date, to a staging folder; each
-    file then replaces the ticker's earlier one in a single rename.  Files of
-    other tickers stay as they are.
+
+def _file_name(ticker: str) -> str:
+    return _ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", ticker) + ".csv"
+
+
+def write_history_csv(bars: DataFrame, path: str) -> int:
+    """Rewrite each ticker's whole history as ``<ticker>.csv`` with a header; return the number of files.
+
+    The task that holds a ticker's rows, one per trading day, writes its file and
+    puts it in place, so the driver's work doesn't grow with the watchlist.
+    Files of other tickers stay as they are.  ``path`` must be one that
+    ``pyarrow.fs`` can open on the executors.
     """
-    out = bars.select(
-        "ticker",
-        F.date_format("date", "yyyy-MM-dd").alias(CSV_HEADER["date"]),
-        *[F.col(c).alias(CSV_HEADER[c]) for c in VALUE_COLUMNS],
-    )
-    spark, staged = bars.sparkSession, f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    (
-        out.repartition("ticker")
-        .sortWithinPartitions("ticker", CSV_HEADER["date"])
-        .write.partitionBy("ticker")
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("maxRecordsPerFile", 0)
-        .csv(staged)
-    )
-    fs, stage = filesystem(spark, staged)
-    for folder in fs.listStatus(stage):
-        name = folder.getPath().getName()
-        if name.startswith("ticker="):
-            for part in fs.listStatus(folder.getPath()):
-                if part.getPath().getName().endswith(".csv"):
-                    rename_over(spark, part.getPath(), f"{path.rstrip('/')}/{name.removeprefix('ticker=')}.csv")
-    fs.delete(stage, True)
+    header = ",".join(CSV_HEADER.values())
+
+    def put(rows: pa.Table) -> pa.Table:
+        ticker = rows.column("ticker")[0].as_py()
+        lines = [header, *rows.sort_by("date").column("line").to_pylist()]
+        replace_file(f"{path.rstrip('/')}/{_file_name(ticker)}", ("\n".join(lines) + "\n").encode())
+        return pa.table({"ticker": [ticker]})
+
+    line = F.to_csv(F.struct(F.date_format("date", "yyyy-MM-dd").alias("date"), *VALUE_COLUMNS)).alias("line")
+    return bars.select("ticker", "date", line).groupBy("ticker").applyInArrow(put, "ticker string").count()
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -101,7 +99,7 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     the file name.  Dates keep only their leading day.
     """
     fs, folder = filesystem(spark, path)
-    if not any(f.getPath().getName().endswith(".csv") for f in fs.listStatus(folder)):
+    if not fs.exists(folder) or not any(f.getPath().getName().endswith(".csv") for f in fs.listStatus(folder)):
         return spark.createDataFrame([], "ticker string, date date, " + ", ".join(f"{c} double" for c in VALUE_COLUMNS))
     raw = (
         spark.read.schema(CSV_SCHEMA)

@@ -1,12 +1,13 @@
 """Fold landed quote responses into the history store as they arrive.
 
 A file stream over the landing folder feeds ``foreachBatch``.  Each batch merges
-its rows into the newest complete store version and writes the next one, so:
+its rows into the store buckets of their tickers and so makes the next version:
 
+* a batch costs what its tickers' buckets hold, whatever the size of the store;
 * the checkpoint records which files were consumed, and a restart resumes
   after the last committed batch;
-* the write carries the stream's and the batch's id, so a batch replayed after
-  a failure finds its version already there and is skipped;
+* a version names the last batch of each stream that it holds, so a batch
+  replayed after a failure is skipped;
 * the merge keeps, per ticker and day, the row of highest priority
   (delivered over stored, then later response, then later row), which is
   order-independent: any batching, and any number of checkpoints over one
@@ -25,9 +26,10 @@ from pyspark.sql import types as T
 
 from tickerlake.operators.history import _priority
 from tickerlake.sources import store
-from tickerlake.sources.history import BAR_COLUMNS, VALUE_COLUMNS, landed_bars, stored_lines
+from tickerlake.sources.history import VALUE_COLUMNS, landed_bars, stored_lines
 
 PRIORITY_COLUMNS = ["origin", "line_no", "batch_seq", "row_seq"]
+RANKED_SCHEMA = f"{store.BARS_SCHEMA}, origin string, line_no long, batch_seq long, row_seq long"
 
 QUOTE_SCHEMA = T.StructType(
     [
@@ -57,29 +59,24 @@ def _delivered(batch: DataFrame) -> DataFrame:
 
 def initial_store(stored_bars: DataFrame | None, spark: SparkSession, store_path: str) -> None:
     """Write the stored lines, if any, as first version unless the store has one."""
-    if store.latest_path(spark, store_path) is not None:
+    if store.latest_version(spark, store_path) is not None:
         return
     if stored_bars is None:
         stored_bars = spark.createDataFrame([], "ticker string, line_no long, date string, " + ", ".join(f"{c} double" for c in VALUE_COLUMNS))
-    rows = _with_priority(stored_lines(stored_bars).where(F.col("date").isNotNull()))
+    rows = stored_lines(stored_bars).where(F.col("date").isNotNull()).withColumns(
+        {"origin": F.lit("stored"), "batch_seq": F.lit(None).cast("long"), "row_seq": F.lit(None).cast("long")}
+    )
     store.write_version(merge_rows(rows), store_path)
 
 
-def _with_priority(bars: DataFrame) -> DataFrame:
-    """``bars`` with the columns that rank them; rows without any count as stored."""
-    kinds = {"origin": "string", "line_no": "long", "batch_seq": "long", "row_seq": "long"}
-    blank = {c: F.lit("stored" if c == "origin" else None).cast(k) for c, k in kinds.items() if c not in bars.columns}
-    return bars.withColumns(blank).select(*BAR_COLUMNS, *PRIORITY_COLUMNS)
+def _merged(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Rows that a batch refresh wrote have no origin; they count as stored."""
+    return merge_rows(current.withColumn("origin", F.coalesce("origin", F.lit("stored"))).unionByName(delivered))
 
 
 def fold_batch(batch: DataFrame, batch_id: int, store_path: str, stream_id: str = "") -> None:
-    """Merge one micro-batch into the store, unless an earlier try has done so."""
-    spark, attempt = batch.sparkSession, f"{stream_id}-{batch_id}"
-    if any(attempt in attempts for attempts in store.complete_attempts(spark, store_path).values()):
-        return
-    current = _with_priority(spark.read.parquet(store.latest_path(spark, store_path)))
-    merged = merge_rows(current.unionByName(_with_priority(_delivered(batch))))
-    store.write_version(merged, store_path, attempt)
+    """Merge one micro-batch into the buckets of its tickers, unless an earlier try has done so."""
+    store.update_buckets(_delivered(batch), store_path, _merged, RANKED_SCHEMA, (stream_id, batch_id))
 
 
 def stream_refresh_history(
@@ -114,4 +111,4 @@ def stream_refresh_history(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return store.read_latest(spark, store_path).select(*BAR_COLUMNS)
+    return store.read_latest(spark, store_path)
