@@ -1,7 +1,6 @@
 """Headline scores against a plain-Python scorer, and company sentiment cases."""
 
 import datetime as dt
-import re
 import sys
 import unicodedata
 
@@ -11,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from brute_sentiment import score_title
-from tickerlake.functions.text import STABLE_IN_NFC
+from tickerlake.functions.text import nfc
 from tickerlake.operators import sentiment as sen
 from tickerlake.plans import news_jobs
 from tickerlake.sources.news import parse_instant, read_articles
@@ -136,7 +135,9 @@ def test_mean_with_one_hit_and_one_miss(spark, lexicon):
     assert scores == [0.0, 0.25]
 
 
-def test_matches_equal_a_plain_substring_search(spark):
+@pytest.mark.parametrize("compared", [0, 200])
+def test_matches_equal_a_plain_substring_search(spark, monkeypatch, compared):
+    monkeypatch.setattr(sen, "COMPARED_NAMES", compared)
     # Made-up names of every length, some inside others, and texts that hold them anywhere.
     names = ["P", "Pe", "Pet", "Petr", "Petro", "Petrol", "Petrolar", "Sul Óleo S.A.", "Petrolar & Filhos Gás", "óleo"]
     texts = ["", "p", "xpetro", "A PETROLAR & FILHOS GÁS subiu", "do sul óleo s.a.", "x" * 11 + "sul óleo s.a", "nada", None, "pe tro"]
@@ -154,12 +155,13 @@ def test_matches_equal_a_plain_substring_search(spark):
     assert "NestedLoop" not in found._jdf.queryExecution().toString()
 
 
-def test_only_stable_characters_skip_normalisation():
-    stable = re.compile(f"[{STABLE_IN_NFC}]".replace("\\x{1F300}", "\\U0001F300").replace("\\x{1FAFF}", "\\U0001FAFF"))
-    for c in map(chr, range(sys.maxunicode + 1)):
-        if stable.match(c):
-            assert unicodedata.combining(c) == 0 and unicodedata.normalize("NFC", c) == c
-            assert unicodedata.normalize("NFC", "a" + c) == "a" + c
+def test_normal_form_of_every_character(spark):
+    known = [c for c in map(chr, range(1, sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    lines = ["".join(known[i : i + 500]) for i in range(0, len(known), 500)]
+    texts = [unicodedata.normalize(form, t) for t in lines for form in ("NFD", "NFC")] + lines + ["", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", nfc("t").alias("n"))
+    assert all(r.n == (r.t if r.t is None else unicodedata.normalize("NFC", r.t)) for r in rows.collect())
+    assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
 def test_publication_times(spark):
@@ -193,3 +195,12 @@ def test_article_ids_are_xxh64_seed_42(spark, sf001):
         assert r.article_id == (want - (1 << 64) if want >= 1 << 63 else want)
     assert cat.count() == cat.select("url").distinct().count()
     assert cat.agg(F.min("n_requests")).first()[0] >= 1
+
+
+def test_long_and_short_name_lists_find_the_same(spark, sf0001, monkeypatch):
+    compared = news_jobs.match_articles(spark, sf0001).toPandas()
+    monkeypatch.setattr(sen, "COMPARED_NAMES", 3)
+    indexed = news_jobs.match_articles(spark, sf0001).toPandas()
+    key = ["request_id", "rank", "ticker"]
+    assert len(compared) > 0 and not compared.duplicated(key).any()
+    assert compared.sort_values(key).values.tolist() == indexed.sort_values(key).values.tolist()

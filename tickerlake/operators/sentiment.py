@@ -34,8 +34,12 @@ LABEL_THRESHOLD = 0.15
 
 # Pieces by which names are looked up in texts: for names from ``least`` letters
 # on, pieces of ``size`` letters are taken from the text every ``step`` letters.
-# One of a name's first ``step`` pieces then meets the text wherever it stands.
+# Wherever a name stands in a text, one piece in each ``step`` of its own meets it.
 NAME_PIECES = [(15, 8, 8), (11, 8, 4), (7, 4, 4), (5, 4, 2), (4, 4, 1), (3, 3, 1), (2, 2, 1), (1, 1, 1)]
+#: Up to so many names, each text is compared with all of them; longer lists are looked up by pieces.
+COMPARED_NAMES = 200
+#: One in so many distinct texts is read to learn how common pieces are, which only makes the search faster.
+SAMPLED_TEXTS = 64
 
 _SCORE_SQL = f"""
 aggregate(
@@ -218,28 +222,65 @@ def _folded(c: Column) -> Column:
     return F.lower(nfc(c))
 
 
-def _name_pieces(names: DataFrame) -> DataFrame:
-    """``names`` with the ``_rule`` by which each is looked up and its first pieces."""
-    rule, pieces = None, None
-    for number, (least, size, step) in enumerate(NAME_PIECES):
-        long_enough = F.length("_name") >= least
-        first = F.array(*[F.substring("_name", i + 1, size) for i in range(step)])
-        rule = F.when(long_enough, number) if rule is None else rule.when(long_enough, number)
-        pieces = F.when(long_enough, first) if pieces is None else pieces.when(long_enough, first)
-    return names.where(F.length("_name") > 0).withColumn("_rule", rule).withColumn("_piece", F.explode(F.array_distinct(pieces)))
+def _pieces(text: str, size: int, step: int) -> Column:
+    """Pieces of ``size`` letters that start every ``step`` letters of a text."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}})).{{{step}}}"), 1)
+
+
+def _named_rules(names: DataFrame) -> DataFrame:
+    """``names`` with the number of the ``_rule`` by which each is looked up."""
+    rules = F.coalesce(*[F.when(F.length("_name") >= least, number) for number, (least, _, _) in enumerate(NAME_PIECES)])
+    return names.withColumn("_rule", rules)
 
 
 def _text_pieces(texts: DataFrame, rules: list[int]) -> DataFrame:
-    """The pieces of every text that names of ``rules`` can meet."""
-    cut = [
-        F.expr(
-            f"transform(sequence(0, greatest(0, length(_text) - {size}), {step}),"
-            f" i -> named_struct('_rule', {rule}, '_piece', substring(_text, i + 1, {size})))"
-        )
-        for rule in rules
-        for _, size, step in [NAME_PIECES[rule]]
-    ]
-    return texts.select("_text_id", F.explode(F.array_distinct(F.concat(*cut))).alias("p")).select("_text_id", "p.*")
+    """The distinct pieces of every text that names of ``rules`` can meet."""
+
+    def cut(rule: int) -> Column:
+        _, size, step = NAME_PIECES[rule]
+        pieces = F.array_distinct(_pieces("_text", size, step))
+        return F.transform(pieces, lambda piece: F.struct(F.lit(rule).alias("_rule"), piece.alias("_piece")))
+
+    return texts.select("_text_id", F.explode(F.concat(*map(cut, rules))).alias("p")).select("_text_id", "p.*")
+
+
+def _rarest_pieces(names: DataFrame, texts: DataFrame, rules: list[int]) -> DataFrame:
+    """Each name's rarest piece for every place at which a text may be cut.
+
+    How common pieces are is counted in a sample of the texts.
+    """
+    size, step = (F.get(F.array(*[F.lit(r[i]) for r in NAME_PIECES]), F.col("_rule")) for i in (1, 2))
+    starts = F.sequence(F.lit(0), F.length("_name") - size)
+    every = names.select("*", F.explode(starts).alias("_start")).withColumn("_piece", F.substring("_name", F.col("_start") + 1, size))
+    sampled = texts.where(F.pmod(F.xxhash64("_text_id"), F.lit(SAMPLED_TEXTS)) == 0)
+    common = _text_pieces(sampled, rules).join(every.select("_rule", "_piece").distinct(), ["_rule", "_piece"])
+    common = common.groupBy("_rule", "_piece").agg(F.count("*").alias("_texts"))
+    ranked = every.join(common, ["_rule", "_piece"], "left").withColumn("_place", F.col("_start") % step)
+    rarest = F.min_by("_piece", F.struct(F.coalesce("_texts", F.lit(0)), "_start")).alias("_piece")
+    return ranked.groupBy("ticker", "_name", "_rule", "_place").agg(rarest).select("ticker", "_name", "_rule", "_piece").distinct()
+
+
+def _compared_mentions(docs: DataFrame, key: list[str], names: DataFrame, listed: list[str], text_columns) -> DataFrame:
+    """Mentions by comparing each text with all ``listed`` names, where it lies."""
+    texts = F.filter(F.array(*[_folded(F.col(c)) for c in text_columns]), lambda text: text.isNotNull())
+    found = F.filter(F.array(*map(F.lit, listed)), lambda name: F.exists("_texts", lambda text: text.contains(name)))
+    rows = docs.select(*key, texts.alias("_texts")).select(*key, F.explode(found).alias("_name"))
+    return rows.join(names, "_name").select(*key, "ticker")
+
+
+def _indexed_mentions(docs: DataFrame, key: list[str], names: DataFrame, text_columns) -> DataFrame:
+    """Mentions by joining pieces of each distinct text to the rarest pieces of the names."""
+    raw = docs.select(*key, F.explode(F.array(*text_columns)).alias("_raw")).where(F.col("_raw").isNotNull())
+    raw = raw.withColumn("_text_id", F.sha1(F.col("_raw").cast("binary")))
+    texts = raw.select("_text_id", "_raw").dropDuplicates(["_text_id"]).select("_text_id", _folded(F.col("_raw")).alias("_text"))
+    texts, names = materialize(texts, "mentions/texts"), _named_rules(names)
+    # At most one row per rule comes back here.
+    rules = sorted(r[0] for r in names.select("_rule").distinct().collect())
+    # Written, so that Spark knows its size and broadcasts it only if it is small.
+    pieces = materialize(_rarest_pieces(names, texts, rules), "mentions/pieces")
+    meeting = _text_pieces(texts, rules).join(pieces, ["_rule", "_piece"]).select("_text_id", "ticker", "_name").distinct()
+    found = meeting.join(texts, "_text_id").where(F.col("_text").contains(F.col("_name"))).select("_text_id", "ticker")
+    return raw.select(*key, "_text_id").join(found, "_text_id").select(*key, "ticker").distinct()
 
 
 def mentions(
@@ -251,21 +292,17 @@ def mentions(
     """``(key..., ticker)`` for every watchlist name occurring in a document text.
 
     Names and texts compare in NFC lower case; a name must occur whole inside
-    one of ``text_columns``.  Each distinct text is searched once: its pieces
-    are joined to those of the names, and a substring test confirms what meets.
+    one of ``text_columns``.  ``key`` identifies a document.  How the names are
+    found depends on how many there are (see ``COMPARED_NAMES``).
     """
-    raw = docs.select(*key, F.explode(F.array(*text_columns)).alias("_raw")).where(F.col("_raw").isNotNull())
-    raw = raw.withColumn("_text_id", F.sha1(F.col("_raw").cast("binary")))
-    texts = raw.select("_text_id", "_raw").dropDuplicates(["_text_id"]).select("_text_id", _folded(F.col("_raw")).alias("_text"))
-    texts = materialize(texts, "mentions/texts")
-    names = _name_pieces(watchlist.select("ticker", _folded(F.col("name")).alias("_name")))
-    # At most one row per rule comes back here.
-    rules = sorted(r[0] for r in names.select("_rule").distinct().collect())
-    if not rules:
-        return raw.select(*key, F.lit(None).cast("string").alias("ticker")).limit(0)
-    meeting = _text_pieces(texts, rules).join(names, ["_rule", "_piece"]).select("_text_id", "ticker", "_name").distinct()
-    found = meeting.join(texts, "_text_id").where(F.col("_text").contains(F.col("_name"))).select("_text_id", "ticker")
-    return raw.select(*key, "_text_id").join(found, "_text_id").select(*key, "ticker").distinct()
+    names = watchlist.select("ticker", _folded(F.col("name")).alias("_name")).where(F.length("_name") > 0)
+    names = materialize(names, "mentions/names")
+    listed = [r[0] for r in names.select("_name").distinct().limit(COMPARED_NAMES + 1).collect()]
+    if not listed:
+        return docs.select(*key, F.lit(None).cast("string").alias("ticker")).limit(0)
+    if len(listed) <= COMPARED_NAMES:
+        return _compared_mentions(docs, key, names, listed, text_columns)
+    return _indexed_mentions(docs, key, names, text_columns)
 
 
 def match_articles(articles: DataFrame, watchlist: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
