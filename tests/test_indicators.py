@@ -5,6 +5,7 @@ import math
 import factories as fx
 from tickerlake.operators import features as feat
 from tickerlake.operators import indicators as ind
+from tickerlake.plans import indicator_jobs
 
 
 def rows(df):
@@ -73,3 +74,11 @@ def test_indicators_do_not_depend_on_other_tickers(spark):
     alone = rows(ind.with_rsi(a))
     mixed = rows(ind.with_rsi(a.unionByName(c).repartition(3)).where("ticker = 'A'"))
     assert [r.rsi for r in alone] == [r.rsi for r in mixed]
+
+
+def test_chart_series_holds_four_lines_per_bar(spark, sf0001):
+    chart = indicator_jobs.chart_indicators(spark, sf0001).toPandas().set_index(["ticker", "date"])
+    series = indicator_jobs.chart_series(spark, sf0001).toPandas().pivot(index=["ticker", "date"], columns="series", values="value")
+    want = chart[["bb_lower", "bb_upper", "close", "sma_50"]].sort_index()
+    assert len(series) == len(chart)
+    assert ((series.sort_index() == want) | (series.sort_index().isna() & want.isna())).all().all()

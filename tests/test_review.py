@@ -73,3 +73,14 @@ def test_audit_equals_plain_python(spark, sf0001):
         key = (r.ticker, r.date)
         assert r.close == (kept[key].close if key in kept else None)
         assert r.delivered_close == (delivered[key].close if key in delivered else None)
+
+
+def test_news_counts_on_its_utc_day(spark):
+    bars = fx.bars(spark, "A", [10.0, 20.0, 30.0], start=day(4))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        searches = spark.sql("SELECT 1L request_id, 'A' ticker, timestamp'2024-03-05T01:00:00Z' requested_at, 0.5D sentiment, 1L n_headlines")
+        assert review.sentiment_track_record(searches, bars).first().mean_move == 0.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -210,3 +210,51 @@ def test_assembly_status_and_texts_by_hand(spark):
     assert "2000-03-12" in map(str, texts.values())
     gap = bars.withColumn("open", F.when(F.dayofmonth("date") != 5, F.col("open")))
     assert complete_rows(gap).where(F.dayofmonth("date") == 5).count() == 0 and complete_rows(gap).count() == gap.where("open is not null").count()
+
+
+def test_no_published_summary_is_an_error(spark):
+    with pytest.raises(sf.SummaryFileError, match="ever published"):
+        sf.current_summary(_docs(spark, [GOOD]).limit(0))
+
+
+def test_names_with_line_separators_keep_the_json_valid(spark, tmp_path):
+    odd = _summary(spark).limit(1).withColumn("name", F.lit("Al\u2028fa\u0085 SA"))
+    sf.write_summary_json(odd, str(tmp_path / "s.json"))
+    (record,) = json.loads((tmp_path / "s.json").read_text()).values()
+    assert record["nome_empresa"] == "Al\u2028fa\u0085 SA"
+
+
+def test_changes_since_the_last_summary(spark, tmp_path):
+    def listing(**closes):
+        return json.dumps({t: json.loads(GOOD)["AAA3.SA"] | {"ultima_cotacao": {"fechamento": c}} for t, c in closes.items()})
+
+    _docs(spark, [listing(A=1.0, B=2.0), listing(A=3.0), "{}", listing(A=4.0, C=5.0)]).write.parquet(str(tmp_path / "summary_docs.parquet"))
+    for name in ("watchlist", "stored_bars", "quote_deliveries", "news_requests", "news_articles", "lexicon"):
+        spark.createDataFrame([(1,)], "x int").write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = summary_jobs.summary_changes(spark, str(tmp_path)).orderBy("ticker").collect()
+    assert [(r.ticker, r.status, r.close, r.earlier_close, r.label, r.earlier_label) for r in rows] == [
+        ("A", "kept", 4.0, 3.0, "positive", "positive"),
+        ("B", "missing", None, 2.0, None, "positive"),
+        ("C", "new", 5.0, None, "positive", None),
+    ]
+
+
+def test_dashboard_details_of_the_newest_file(spark, sf001):
+    """Company detail, forecast deltas and display text against the newest file's own JSON."""
+    docs = spark.read.parquet(f"{sf001}/summary_docs.parquet").collect()
+    records = json.loads(max(docs, key=lambda d: (d.written_at, d.doc_id)).body)
+    ticker = min(records)
+    detail = summary_jobs.company_detail(spark, sf001, ticker).collect()
+    assert [(r.ticker, r.name, r.close) for r in detail] == [
+        (ticker, records[ticker]["nome_empresa"], records[ticker]["ultima_cotacao"]["fechamento"])
+    ]
+    assert summary_jobs.company_detail(spark, sf001, "NOBODY").count() == 0
+    deltas = {r.ticker: r for r in summary_jobs.forecast_deltas(spark, sf001).collect()}
+    texts = {r.ticker: r for r in summary_jobs.format_metrics(spark, sf001).collect()}
+    assert set(deltas) == set(texts) == set(records)
+    for t, record in records.items():
+        close, forecast = record["ultima_cotacao"]["fechamento"], record.get("previsoes_ia") or {}
+        day = forecast.get("proximo_dia")
+        known = close is not None and day is not None
+        assert deltas[t].delta_day == (round((day - close) * 100) / 100 if known else None)
+        assert texts[t].close_text == (None if close is None else f"R$ {round(close * 100) / 100:.2f}")

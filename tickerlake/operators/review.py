@@ -35,7 +35,7 @@ def sentiment_track_record(searches: DataFrame, bars: DataFrame) -> DataFrame:
     ``searches`` has ticker, request_id, requested_at, sentiment and n_headlines;
     the latest one of each ticker and UTC day counts, if it had headlines.
     """
-    day = F.to_date(F.date_format("requested_at", "yyyy-MM-dd"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / 86_400_000_000).cast("int"))
     latest = (
         searches.where("n_headlines > 0")
         .withColumn("day", day)

@@ -174,3 +174,26 @@ def ordered_watchlist(watchlist: DataFrame) -> DataFrame:
     within = F.row_number().over(Window.partitionBy("_range").orderBy("position"))
     seq = (F.col("_before") + within).cast("int")
     return ranges.join(before, "_range").select(seq.alias("seq"), "ticker", "name", "position")
+
+
+def summary_changes(current: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What changed since the last summary, one row per ticker that is or was in one.
+
+    ``current`` and ``earlier`` are records of published files; a ticker's earlier
+    record is the one written last, however old.  ``status`` is ``new`` without
+    one, ``missing`` without a current record, else ``kept``.
+    """
+    figures = ["close", "label", "next_day", "next_week"]
+    label = sentiment_label(F.col("sentiment")).alias("label")
+    now = current.select("ticker", F.lit(True).alias("listed"), "name", "close", label, "next_day", "next_week")
+    before = earlier.select("*", label).groupBy("ticker").agg(
+        F.max_by(F.struct("name", "written_at", *figures), F.struct("written_at", "doc_id")).alias("e")
+    )
+    status = F.when(F.col("e").isNull(), "new").when(F.col("listed").isNull(), "missing").otherwise("kept")
+    return now.join(before, "ticker", "full").select(
+        "ticker",
+        status.alias("status"),
+        F.when(F.col("listed"), F.col("name")).otherwise(F.col("e.name")).alias("name"),
+        F.col("e.written_at").alias("earlier_written_at"),
+        *[c for f in figures for c in (F.col(f), F.col(f"e.{f}").alias(f"earlier_{f}"))],
+    )

@@ -123,6 +123,14 @@ def current_summary(spark: SparkSession, root: str) -> DataFrame:
     return sf.current_summary(tables(spark, root).summary_docs)
 
 
+def summary_changes(spark: SparkSession, root: str) -> DataFrame:
+    """New, missing and kept companies of the current summary, with their earlier figures."""
+    docs = tables(spark, root).summary_docs
+    current = sf.current_summary(docs)
+    newest = sf.current_doc(docs).select("doc_id")
+    return sm.summary_changes(current, sf.read_summary_docs(docs.join(newest, "doc_id", "left_anti")))
+
+
 def company_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard figures of every company in the current summary."""
     return sm.company_kpis(current_summary(spark, root))

@@ -131,11 +131,13 @@ def current_doc(docs: DataFrame) -> DataFrame:
     Finding it reads two narrow columns; only its own body is read after that.
     """
     newest = docs.agg(F.max_by("doc_id", F.struct("written_at", "doc_id"))).first()[0]
+    if newest is None:
+        raise SummaryFileError("no summary was ever published")
     return docs.where(F.col("doc_id") == F.lit(newest))
 
 
 def current_summary(docs: DataFrame) -> DataFrame:
-    """Rows of the newest published file; raises when it is empty or unreadable."""
+    """Rows of the newest published file; raises when there is none, or it is empty or unreadable."""
     newest = current_doc(docs)
     problem = doc_problems(newest).first()
     if problem is not None:
@@ -148,7 +150,7 @@ def current_summary(docs: DataFrame) -> DataFrame:
 # JSON text of one value; ``to_json`` escapes quotes and control characters
 # and leaves non-ASCII characters as they are.
 def _js(c) -> F.Column:
-    text = F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'^\{"v":(.*)\}$', 1)
+    text = F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
     return F.when(c.isNull(), F.lit("null")).otherwise(text)
 
 
