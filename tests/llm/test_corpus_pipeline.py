@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -35,12 +37,16 @@ def test_rows_of_one_doc_id_are_judged_by_their_own_text(spark, prose, tmp_path)
     further = [(5, toxic[0][1]), (6, "12 34 !?"), (7, clean[1][1]), (8, " ".join(near)), (9, prose(700, 60))]
     rows = clean + clean[10:14] + clean[12:14] + toxic + further
     docs = spark.createDataFrame([(i, t, "xx") for i, t in rows], "doc_id long, text string, lang string")
+    # Columns whose names the stages use themselves.
+    own = ["row_key", "text_sha256", "copy", "key", "row", "group"]
+    docs = docs.select("*", *(F.concat(F.lit(f"{c} "), F.col("doc_id")).alias(c) for c in own))
     labels = spark.createDataFrame([(i, int(i >= 200)) for i, _ in clean + toxic], "doc_id long, toxic int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
 
     kept, left = corpus_pipeline.materialize(docs, "test/documents"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = corpus_pipeline.materialize(stage(spark, kept, str(tmp_path)), "test/documents")
+        assert kept.columns == docs.columns and all(r[c] == f"{c} {r.doc_id}" for r in kept.collect() for c in own)
         left.append(sorted((r.doc_id, r.text) for r in kept.collect()))
     rows = [r for r in rows if "zorgle" not in r[1]]
     assert left[0] == sorted(rows)
@@ -49,3 +55,9 @@ def test_rows_of_one_doc_id_are_judged_by_their_own_text(spark, prose, tmp_path)
     rows = set(rows) - {clean[1]}
     assert left[2] == sorted(rows)
     assert left[3] == sorted(rows - {further[3]})
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

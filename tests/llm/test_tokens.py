@@ -1,11 +1,13 @@
 import random
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tickerlake.llm import packing, token_files
+from tickerlake.llm import packing, token_files, tokens, word_table
 from tickerlake.llm.elias_fano import EliasFano
 from tickerlake.llm.tokens import TextEncoder, tokenizer_text
 
@@ -126,3 +128,27 @@ def test_token_files_return_what_was_written(frame, prose, tokenizer, ids_of, tm
     assert first.ids(*first.bounds(0, 1)).tolist() == [*ids_of("same text"), 2]
     none = token_files.write_token_files(frame([]), str(tmp_path / "none"), tokenizer, end_id=2)
     assert token_files.read_documents(none).count() == 0
+
+
+def test_files_close_by_their_number_of_documents(tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_DOCS", 7)
+    monkeypatch.setattr(token_files, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 3)))
+    ids = [np.arange(i, dtype="<u2").tobytes() for i in range(1, 18)]
+    batch = pa.record_batch([pa.array(range(17)), pa.array([2] * 17), pa.array(ids)], ["doc_id", "width", "ids"])
+    files = [row for b in token_files._write([batch], str(tmp_path)) for row in b.to_pylist()]
+    assert [(f["number"], f["first_doc"], f["n_docs"], f["n_ids"]) for f in files] == [(0, 0, 7, 28), (1, 7, 7, 77), (2, 14, 3, 48)]
+
+
+def test_worker_tables_stay_within_their_bytes(tokenizer, ids_of, monkeypatch):
+    monkeypatch.setattr(tokens, "HELD_BYTES", 200_000)
+    encoder, letters = tokens.TextEncoder(tokenizer), random.Random(1)
+    for _ in range(60):
+        # Made up: long texts without a space, each of them new.
+        text = "".join(letters.choices("abcdefgh/", k=5000))
+        assert len(encoder.encode([text])[0]) == 4 * len(ids_of(text))
+        held = sum(len(k) + len(v) for table in (encoder._words, encoder._pieces) for k, v in table.items())
+        assert held < 200_000 + 10 * len(text)
+    table = word_table.WordTable(2, lambda words: np.ones((len(words), 2)), limit=100_000)
+    for i in range(50):
+        assert table([f"{i}-{j}" + "x" * 1000 for j in range(20)]).shape == (20, 2)
+        assert sum(map(len, table._rows)) < 130_000

@@ -203,7 +203,7 @@ def predict_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     key = uuid.uuid4().hex
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = once_per_worker(key, model)
+        held = once_per_worker(key, lambda: model)
         for batch in slices(batches, "text"):
             found = [held.predict(t) for t in batch.column("text").to_pylist()]
             languages, scores, rejected = zip(*found, strict=True)

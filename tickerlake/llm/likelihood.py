@@ -24,8 +24,8 @@ from tickerlake.session import materialize
 #: Most frequent words that every task holds; counts of others are joined.
 COMMON_WORDS, COMMON_BYTES = 150_000, 64
 ROUNDS = 2
-#: Distinct words that a task counts before it passes the counts on.
-HELD_WORDS = 500_000
+#: Distinct words that a task counts before it passes the counts on, and bytes of text that may hold them.
+HELD_WORDS, HELD_TEXT = 500_000, 128 << 20
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -43,11 +43,14 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(list(words), pa.binary()), pa.array(learned_n, pa.int64())], ["word", "n"])
             words.clear()
 
+    read = 0
     for batch in slices(batches, "text"):
         for text, learned in zip(batch.column("text").to_pylist(), batch.column("learned").to_pylist(), strict=True):
             held[bool(learned)].update(words_of(text))
-        if sum(map(len, held.values())) > HELD_WORDS:
+            read += len(text)
+        if sum(map(len, held.values())) > HELD_WORDS or read > HELD_TEXT:
             yield from counted()
+            read = 0
     yield from counted()
 
 
@@ -164,7 +167,7 @@ def score_documents(docs: DataFrame, model: bytes, learn_from: Column | None = N
         F.sum(F.col("uses") * F.log10(F.col("n") + 1)).alias("rare_counts"),
         F.sum(F.col("uses") * F.col("chance")).alias("rare_score"),
     )
-    found = scored.drop("rare").join(rare, "row", "left").na.fill(0)
+    found = scored.drop("rare").join(rare, "row", "left").na.fill(0, ["rare_known", "rare_counts", "rare_score"])
     base = F.col("log_counts") + F.col("rare_counts") + math.log10(texts + 1)
     return found.select(
         "doc_id",

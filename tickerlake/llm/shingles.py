@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from tickerlake.llm.word_table import HELD_BYTES, held_bytes
+
 #: Bits kept of a shingle's hash where sets are stored and compared.
 TOKEN_BITS, TOKEN_BYTES = 40, 5
-_KNOWN_WORDS = 1_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -25,16 +26,19 @@ class ShingleHasher:
     """
 
     def __init__(self, size: int):
-        self.size, self._words = size, {}
+        self.size, self._words, self._bytes = size, {}, 0
 
     def _hashes(self, words: list[bytes]) -> np.ndarray:
         known = self._words
         try:
             return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         except KeyError:
-            if len(known) > _KNOWN_WORDS:
+            if self._bytes > HELD_BYTES:
                 known.clear()
-            known.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words) if w not in known)
+                self._bytes = 0
+            new = set(words).difference(known)
+            self._bytes += held_bytes(new)
+            known.update((w, xxhash.xxh3_64_intdigest(w)) for w in new)
             return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
     def __call__(self, text: bytes) -> np.ndarray:

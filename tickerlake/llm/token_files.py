@@ -26,8 +26,8 @@ from tickerlake.llm.tokens import encoder
 from tickerlake.session import materialize
 
 MAGIC = b"IDARRAY1"
-#: A file is closed once it holds this many ids; readers take this many at once.
-FILE_IDS, READ_IDS = 64_000_000, 2_000_000
+#: A file is closed once it holds this many ids or documents; readers take this many ids at once.
+FILE_IDS, FILE_DOCS, READ_IDS = 64_000_000, 1_000_000, 2_000_000
 
 MANIFEST = "part int, number int, path string, first_doc long, n_docs long, n_ids long"
 
@@ -40,9 +40,14 @@ class TokenFileWriter:
         self._type, self._ends, self._docs = np.dtype(f"<u{width}"), [], []
         self._out = open_output(path)
 
-    def add(self, doc_id: int, ids: np.ndarray) -> None:
-        self._out.write(ids.astype(self._type).tobytes())
-        self.n_ids += len(ids)
+    @property
+    def n_docs(self) -> int:
+        return len(self._docs)
+
+    def add(self, doc_id: int, ids: bytes) -> None:
+        """Append a document's ids, little-endian and of the file's width."""
+        self._out.write(ids)
+        self.n_ids += len(ids) // self._type.itemsize
         self._ends.append(self.n_ids)
         self._docs.append(doc_id)
 
@@ -91,10 +96,20 @@ class TokenFile:
         return np.frombuffer(self._file.read_at((stop - start) * width, start * width), self._type)
 
 
-def _write(batches: Iterable[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    part, number, writer = TaskContext.get().partitionId(), 0, None
+def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Ids of every text, as they will lie in the file."""
     encode = encoder(tokenizer)
-    width = 2 if max(encode.vocabulary_size, end_id + 1) <= 1 << 16 else 4
+    kind = np.dtype("<u2" if max(encode.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
+    end = np.array([end_id], kind).tobytes()
+    for batch in slices(batches, "text"):
+        ids = encode.encode(batch.column("text").to_pylist())
+        stored = [np.frombuffer(i, "<u4").astype(kind).tobytes() + end for i in ids]
+        width = pa.array(np.full(len(ids), kind.itemsize, np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), width, pa.array(stored, pa.binary())], ["doc_id", "width", "ids"])
+
+
+def _write(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    part, number, writer = TaskContext.get().partitionId(), 0, None
 
     def closed() -> pa.RecordBatch:
         row = (part, number, *writer.close())
@@ -103,12 +118,11 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, tokenizer: str, end_i
             pa.schema({"part": pa.int32(), "number": pa.int32(), "path": pa.string(), "first_doc": pa.int64(), "n_docs": pa.int64(), "n_ids": pa.int64()}),
         )
 
-    for batch in slices(batches, "text"):
-        encoded = encode.encode(batch.column("text").to_pylist())
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
+    for batch in batches:
+        for doc_id, width, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "width", "ids")), strict=True):
             writer = writer or TokenFileWriter(attempt_path(folder, ".ids"), width)
-            writer.add(doc_id, np.append(np.frombuffer(ids, "<u4"), end_id))
-            if writer.n_ids >= FILE_IDS:
+            writer.add(doc_id, ids)
+            if writer.n_ids >= FILE_IDS or writer.n_docs >= FILE_DOCS:
                 yield closed()
                 writer, number = None, number + 1
     if writer:
@@ -125,12 +139,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     only ``end_id`` stands for it; rows that repeat are written each; an empty
     table gives no files.
     """
-    ordered = (
-        texts_of(docs, F.col("doc_id").cast("long").alias("doc_id"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
-    files = materialize(ordered.mapInArrow(lambda b: _write(b, folder, tokenizer, end_id), MANIFEST), "token_files/manifest")
+    texts = texts_of(docs, F.col("doc_id").cast("long").alias("doc_id"))
+    # Written first, since finding the ranges reads the rows once more; ids take a fraction of their text.
+    ids = materialize(texts.mapInArrow(lambda b: _encoded(b, tokenizer, end_id), "doc_id long, width int, ids binary"), "token_files/ids")
+    ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    files = materialize(ordered.mapInArrow(lambda b: _write(b, folder), MANIFEST), "token_files/manifest")
     # One row per file, so one task can number them.
     earlier = Window.orderBy("first_doc", "part", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)))

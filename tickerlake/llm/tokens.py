@@ -9,7 +9,6 @@ occurrence.  The ids are those of encoding the text as a whole.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -17,6 +16,8 @@ from array import array
 
 import numpy as np
 
+from tickerlake.llm.word_table import HELD_BYTES, held_bytes, once_per_worker
+
 # White space as the tokenizers define it: the separators \x1c-\x1f, which
 # Python counts as white space, are ordinary characters to them.
 _SPACE, _VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -27,8 +28,6 @@ _PIECES = re.compile(
 )
 _LOOSE_SPACE = re.compile(rf" (?!{_VISIBLE})")
 
-#: Entries that each of a worker's two tables holds before it starts afresh.
-CACHED_ENTRIES = 800_000
 #: Pieces that go through the library in one call.
 LINES = 1000
 
@@ -60,6 +59,7 @@ class TextEncoder:
         self._newline = newline if len(newline) == 4 else None
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
+        self._held = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
@@ -78,12 +78,13 @@ class TextEncoder:
                 ids[piece] = held[4 * start : 4 * end]
                 start = end + 1
         rest = [p for p in pieces if p not in ids]
+        # Ids take up to four bytes for each byte of a piece.
+        self._held += held_bytes(pieces) + 4 * sum(map(len, pieces))
         return ids | dict(zip(rest, self._encode(rest), strict=True)) if rest else ids
 
     def _learn(self, words: set[str]) -> None:
         """Put the ids of ``words`` (as they follow a space) into the tables."""
-        if len(self._words) + len(words) > CACHED_ENTRIES:
-            self._words.clear()
+        self._held += held_bytes(words)
         cut, known = {}, self._pieces
         for word in words:
             spaced = " " + word
@@ -104,14 +105,13 @@ class TextEncoder:
         """Ids of each text, four bytes each."""
         if not self._by_piece:
             return self._encode(texts)
-        if len(self._pieces) > CACHED_ENTRIES:
-            self._pieces.clear()
+        if self._held > HELD_BYTES:
+            self._pieces, self._words, self._held = {}, {}, 0
         split = [None if _LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
         firsts = [None if words is None else words.pop(0) for words in split]
         self._pieces.update(self._encode_pieces([f for f in {*firsts} if f and f.isalpha() and f not in self._pieces]))
         seen = set().union(*(words for words in split if words))
-        new = seen.difference(self._words)
-        self._learn(seen if len(self._words) + len(new) > CACHED_ENTRIES else new)
+        self._learn(seen.difference(self._words))
         ids = self._words.__getitem__
         return [
             self._encode_loose(text) if words is None else self._encode_loose(first) + b"".join(map(ids, words))
@@ -119,8 +119,7 @@ class TextEncoder:
         ]
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(tokenizer_json: str) -> TextEncoder:
     """One encoder per worker process and tokenizer."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(tokenizer_json)
+    return once_per_worker(f"tokenizer {hash(tokenizer_json)}", lambda: TextEncoder(tokenizer_json))

@@ -228,7 +228,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
     key = uuid.uuid4().hex
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = once_per_worker(key, FeatureMaker(model.lexicon))
+        features = once_per_worker(key, lambda: FeatureMaker(model.lexicon))
         for batch in slices(batches, "text"):
             scores = np.clip(model.scores(batch.column("text").to_pylist(), features), 0.0, 1.0)
             predicted = pa.array((scores >= threshold).astype(np.int32))
