@@ -29,40 +29,51 @@ def _by_key(docs: DataFrame) -> DataFrame:
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the rows whose key is a ``doc_id`` of ``dropped``, which are few enough to be written first."""
     keys = materialize(dropped.select(F.col("doc_id").alias("row_key")).distinct(), "pipeline/dropped")
-    return docs.withColumn("row_key", _row_key()).join(keys, "row_key", "left_anti").select(docs.columns)
+    return docs.join(keys, _row_key() == keys["row_key"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learned from the folder's labels, lets pass."""
+    """Documents that the toxicity model, learned from the folder's labels, lets pass; empty texts do."""
     model = toxicity.fit_documents(docs, table(spark, sf_dir, "labels"))
     return _without(docs, toxicity.score_documents(_by_key(docs), model).where("predicted = 1"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the model, learned from their own ``lang``, does not reject."""
+    """Documents whose language the model, learned from their own ``lang``, does not reject.
+
+    Null texts and those without letters are in no language, and go.
+    """
     return _without(docs, language.predict_documents(_by_key(docs), language.fit_documents(docs)).where("rejected"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of equal texts, also if they came with the same doc_id."""
-    same = ["doc_id", "text_sha256"]
+    """One row of each group of equal texts, also if they came with the same doc_id.
+
+    Null and empty texts equal each other, so one of them stays.
+    """
     found = exact_dedup.DigestIndex(spark, run_dir(spark, "pipeline/digest_index")).add(docs)
-    copies = materialize(found.where("not kept").select(same).distinct(), "pipeline/dropped")
-    rows = docs.withColumn("text_sha256", exact_dedup.text_digest(F.col("text"))).join(copies, same, "left_anti")
-    repeated = found.where("kept and group_size > 1").groupBy(same).count().where("count > 1").select(same)
-    repeated = materialize(repeated, "pipeline/repeated")
-    if not repeated.isEmpty():
-        once = rows.join(repeated, same, "left_semi").dropDuplicates(same)
-        rows = rows.join(repeated, same, "left_anti").unionByName(once)
-    return rows.select(docs.columns)
+    copy = F.struct(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest")).alias("copy")
+    copies = materialize(found.where("not kept").select(copy).distinct(), "pipeline/dropped")
+    own = F.struct(F.col("doc_id").cast("long").alias("id"), exact_dedup.text_digest(F.col("text")).alias("digest"))
+    rows = docs.join(copies, own == copies["copy"], "left_anti")
+    repeated = materialize(found.where("kept and group_size > 1").groupBy(copy).count().where("count > 1").select("copy"), "pipeline/repeated")
+    if repeated.isEmpty():
+        return rows
+    # As structs, so that no column of the documents can clash with the key.
+    twice = rows.join(repeated, own == repeated["copy"], "left_semi").select(own.alias("key"), F.struct("*").alias("row"))
+    return rows.join(repeated, own == repeated["copy"], "left_anti").unionByName(twice.dropDuplicates(["key"]).select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The smallest doc_id of each group that shares four fifths of its five-word shingles."""
+    """The smallest doc_id of each group that shares four fifths of its five-word shingles.
+
+    Texts without words are in no group, and stay.
+    """
     found = jaccard_join.jaccard_components(_by_key(docs)).where("doc_id <> component_id")
     linked = materialize(found.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")), "pipeline/linked")
     groups = linked.union(linked.select(F.col("group").alias("row_key"), "group")).distinct()
-    members = materialize(docs.select("doc_id", _row_key().alias("row_key")).join(groups, "row_key"), "pipeline/members")
+    keyed = docs.select("doc_id", _row_key().alias("row_key"))
+    members = materialize(keyed.join(groups, "row_key"), "pipeline/members")
     stay = members.groupBy("group").agg(F.min(F.struct("doc_id", "row_key")).alias("least")).select("least.row_key")
     return _without(docs, members.join(stay, "row_key", "left_anti").select(F.col("row_key").alias("doc_id")))
 
