@@ -75,3 +75,17 @@ def test_no_eligible_ticker_gives_no_forecast(spark):
     short = feat.model_features(fx.bars(spark, "S", [float(i) for i in range(1, 63)]))
     assert fc.price_forecast(short).count() == 0
     assert fc.fit_forest(short).count() == 0
+
+
+def test_unchanged_history_uses_its_forest_again(spark, tmp_path, monkeypatch):
+    a, b = _two_tickers(spark)
+    features, models = feat.model_features(a.unionByName(b)), str(tmp_path / "models")
+    first = fc.price_forecast(features, models=models, num_trees=5).orderBy("ticker").collect()
+    fitted = []
+    fit = fc.RandomForestRegressor.fit
+    monkeypatch.setattr(fc.RandomForestRegressor, "fit", lambda self, rows: fitted.append(1) or fit(self, rows))
+    again = fc.price_forecast(features.repartition(3), models=models, num_trees=5).orderBy("ticker").collect()
+    assert again == first and not fitted
+    fc.price_forecast(features, models=models, num_trees=6)
+    fc.price_forecast(feat.model_features(a), models=models, num_trees=5)
+    assert len(fitted) == 2

@@ -3,9 +3,13 @@
 import math
 
 import factories as fx
+from pyspark.sql import functions as F
+
+from helpers import assert_frames_match
 from tickerlake.operators import features as feat
 from tickerlake.operators import indicators as ind
 from tickerlake.plans import indicator_jobs
+from tickerlake.sources.indicator_store import extend_indicators
 
 
 def rows(df):
@@ -82,3 +86,22 @@ def test_chart_series_holds_four_lines_per_bar(spark, sf0001):
     want = chart[["bb_lower", "bb_upper", "close", "sma_50"]].sort_index()
     assert len(series) == len(chart)
     assert ((series.sort_index() == want) | (series.sort_index().isna() & want.isna())).all().all()
+
+
+def test_extended_indicators_equal_a_full_run(spark, sf0001):
+    bars = indicator_jobs.bars(spark, sf0001)
+    found = indicator_jobs.extended_indicators(spark, sf0001)
+    want = ind.with_indicators(bars).select(found.columns)
+    assert_frames_match(found.toPandas(), want.toPandas(), ["ticker", "date"], rel=0)
+
+
+def test_new_bars_need_only_the_saved_rows(spark, tmp_path):
+    closes = [10.0 + (i * 7 % 11) for i in range(130)]
+    whole = fx.bars(spark, "A", closes).unionByName(fx.bars(spark, "B", closes[:5]))
+    for n in (60, 61, 61, 130):
+        # Bars before the saved ones may even be missing.
+        bars = whole.where(F.col("date") < F.date_add(F.lit("2000-01-03").cast("date"), n))
+        table = extend_indicators(bars if n == 60 else bars.where("date > '2000-01-20'"), str(tmp_path))
+    want = ind.with_indicators(whole).select(table.columns)
+    assert_frames_match(table.toPandas(), want.toPandas(), ["ticker", "date"], rel=0)
+    assert spark.read.parquet(str(tmp_path / "state/*")).where("ticker = 'B'").count() == 4 * 5

@@ -28,8 +28,12 @@ def model_features(bars: DataFrame, subset: list[str] | None = None) -> DataFram
     """
     df = bars.select(*BAR_COLUMNS, sma(7).alias("sma_7"), sma(14).alias("sma_14"))
     df = with_avg_gain_loss(with_delta(df), 14)
-    df = df.withColumn("rsi", rsi_from(F.col("avg_gain"), F.col("avg_loss")))
-    return df.select(*FEATURE_ROW_COLUMNS).na.drop("any", subset=subset)
+    return complete_features(df.withColumn("rsi", rsi_from(F.col("avg_gain"), F.col("avg_loss"))), subset)
+
+
+def complete_features(indicators: DataFrame, subset: list[str] | None = None) -> DataFrame:
+    """The model's columns of bars that have their indicators, complete rows only."""
+    return indicators.select(*FEATURE_ROW_COLUMNS).na.drop("any", subset=subset)
 
 
 def min_history_gate(features: DataFrame, min_rows: int = MIN_FEATURE_ROWS) -> DataFrame:

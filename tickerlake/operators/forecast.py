@@ -11,14 +11,19 @@ predictions stay within the prices that the ticker has had.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.features import FEATURES, min_history_gate, project_week, scoring_row, training_matrix
 from tickerlake.operators.ticker_forests import ForestSettings, describe_ticker_forests, fit_ticker_forests, score_ticker_forests
 from tickerlake.session import materialize
+from tickerlake.sources.hadoop_files import path_exists, read_text, write_new_text
 
 NUM_TREES = 100
 SEED = 42
@@ -71,24 +76,46 @@ def training_rows(training: DataFrame) -> DataFrame:
     return materialize(_assemble(normalized(training)).select("features", "label"), "training_rows")
 
 
-def _predicted(rows: DataFrame, training: DataFrame, **params) -> DataFrame | None:
+def _fitted(rows: DataFrame, models: str | None, **params) -> RandomForestRegressionModel:
+    """A forest fitted on ``rows``, or the one kept under ``models`` that learned from equal rows."""
+    wanted = forest(**params)
+    if models is None:
+        return wanted.fit(rows)
+    spark = rows.sparkSession
+    learned = rows.agg(F.count("*"), F.sum(F.xxhash64(vector_to_array("features"), "label").cast("decimal(38,0)"))).first()
+    settings = sorted((p.name, str(v)) for p, v in wanted.extractParamMap().items())
+    name = hashlib.sha256(repr((tuple(map(str, learned)), settings)).encode()).hexdigest()
+    if path_exists(spark, f"{models}/{name}.txt"):
+        return RandomForestRegressionModel.load(f"{models}/{read_text(spark, f'{models}/{name}.txt')}")
+    model, folder = wanted.fit(rows), uuid.uuid4().hex
+    model.save(f"{models}/{folder}")
+    # Named only when it is complete.
+    write_new_text(spark, f"{models}/{name}.txt", folder)
+    return model
+
+
+def _predicted(rows: DataFrame, training: DataFrame, models: str | None = None, **params) -> DataFrame | None:
     """``rows`` with the forest's ``prediction`` as a price; nothing without training rows."""
     fitted_on = training_rows(training)
     if fitted_on.isEmpty():
         return None
-    scored = forest(**params).fit(fitted_on).transform(_assemble(normalized(rows.withColumn("base", F.col("close")))))
+    scored = _fitted(fitted_on, models, **params).transform(_assemble(normalized(rows.withColumn("base", F.col("close")))))
     return scored.withColumn("prediction", F.col("prediction") * F.col("base"))
 
 
-def price_forecast(features: DataFrame, min_rows: int = 50, horizon: int = 7, as_of: str = "latest", **params) -> DataFrame:
+def price_forecast(
+    features: DataFrame, min_rows: int = 50, horizon: int = 7, as_of: str = "latest", models: str | None = None, **params
+) -> DataFrame:
     """Next-day and next-week price per eligible ticker.
 
     Eligible tickers have at least ``min_rows`` feature rows.  The scored row is
     the ``latest`` one or the ``last_labelled`` one, and its close is the base.
-    Without any training row there are no forecasts.
+    Without any training row there are no forecasts.  With a folder for
+    ``models``, a forest is kept there with a digest of the rows and settings it
+    comes from, and an unchanged history uses it again.
     """
     gated = materialize(min_history_gate(features, min_rows), "gated_features")
-    scored = _predicted(scoring_row(gated, as_of), training_matrix(gated), **params)
+    scored = _predicted(scoring_row(gated, as_of), training_matrix(gated), models, **params)
     if scored is None:
         scored = gated.select("ticker", F.col("close").alias("base"), F.lit(0.0).alias("prediction")).limit(0)
     return scored.select("ticker", "base", "prediction", *project_week("base", "prediction", horizon))

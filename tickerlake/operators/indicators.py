@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.history import tail_history
+from tickerlake.sources.history import BAR_COLUMNS
 
 CHART_ROWS = 365
+#: Rows before a new one that its longest window needs.
+STATE_ROWS = 49
 CHART_SERIES = ["close", "bb_upper", "bb_lower", "sma_50"]
 
 
@@ -114,6 +117,27 @@ def with_chart_indicators(bars: DataFrame) -> DataFrame:
     )
 
 
+def with_indicators(bars: DataFrame) -> DataFrame:
+    """Every indicator of each bar, over the ticker's whole history."""
+    return with_bollinger(with_rsi(with_smas(bars)))
+
+
+def new_indicator_rows(bars: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Indicators of the bars that come after those of ``state``.
+
+    ``state`` holds each ticker's last ``STATE_ROWS`` bars so far, which is all
+    that the windows of later bars see; a ticker that it lacks starts anew.
+    """
+    if state is None:
+        return with_indicators(bars.select(*BAR_COLUMNS))
+    last = state.groupBy("ticker").agg(F.max("date").alias("last_date"))
+    fresh = bars.select(*BAR_COLUMNS).join(last, "ticker", "left").where(F.col("last_date").isNull() | (F.col("date") > F.col("last_date")))
+    fresh = fresh.drop("last_date").withColumn("is_new", F.lit(True))
+    # Only tickers with new bars need their state.
+    needed = state.select(*BAR_COLUMNS).join(fresh.select("ticker").distinct(), "ticker", "left_semi")
+    return with_indicators(fresh.unionByName(needed.withColumn("is_new", F.lit(False)))).where("is_new").drop("is_new")
+
+
 def chart_indicators(bars: DataFrame, n: int = CHART_ROWS, warmup: bool = False) -> DataFrame:
     """The chart table: each ticker's last ``n`` bars with chart indicators.
 

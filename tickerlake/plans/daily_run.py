@@ -7,9 +7,10 @@ reads the previous stage's written output, so a lost executor recomputes one
 stage, not the whole run.
 
 Runs share one folder: a run starts from the histories that the run before it
-saved, and reads only quotes that landed since.  ``history_store``,
-``history_csv`` and ``published`` stay in place, and each run's own tables have
-a folder under ``runs``.
+saved, reads only quotes that landed since, and adds to the indicators only those
+of new bars.  ``history_store``, ``history_csv``, ``indicators`` and ``published``
+stay in place, as do ``models``, which serve until a history changes; each run's
+own tables have a folder under ``runs``.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from tickerlake.session import materialize, run_dir
 from tickerlake.sources import store
 from tickerlake.sources import summary_files as sf
 from tickerlake.sources.hadoop_files import path_exists
+from tickerlake.sources.indicator_store import extend_indicators
 from tickerlake.sources.news import read_articles
 
 log = logging.getLogger(__name__)
@@ -100,7 +102,9 @@ def run_day(t: SimpleNamespace, settings: RunSettings, **forest_params) -> Simpl
     spark, out = t.watchlist.sparkSession, settings.out
     own = f"{out}/runs/{settings.today}-{uuid.uuid4().hex}"
     start, bars = refresh_saved(t, settings)
-    features = materialize(feat.model_features(bars), "model_features")
+    # Windows run over new bars only; companies that left the watchlist stay in the table.
+    indicators = extend_indicators(bars, f"{out}/indicators").join(t.watchlist.select("ticker"), "ticker", "left_semi")
+    features = materialize(feat.complete_features(indicators), "model_features")
     sm.run_status(t.watchlist, bars, features).write.parquet(f"{own}/run_status")
 
     articles = read_articles(t.news_requests, t.news_articles)
@@ -108,7 +112,7 @@ def run_day(t: SimpleNamespace, settings: RunSettings, **forest_params) -> Simpl
         t.watchlist, t.news_requests, articles, t.lexicon, settings.language, settings.news_until
     )
     sentiment = materialize(sentiment, "company_sentiment")
-    build_daily_summary(t.watchlist, bars, features, sentiment, settings.run_ts, **forest_params).write.parquet(f"{own}/summary")
+    build_daily_summary(t.watchlist, bars, features, sentiment, settings.run_ts, models=f"{out}/models", **forest_params).write.parquet(f"{own}/summary")
     summary = spark.read.parquet(f"{own}/summary")
     if summary.isEmpty():
         log.warning("no ticker has a forecast; nothing published")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tickerlake.plans.inputs import bars, features
 from tickerlake.session import run_dir
 from tickerlake.sources import store
 from tickerlake.sources.history import BAR_COLUMNS
+from tickerlake.sources.indicator_store import extend_indicators
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +55,14 @@ def bollinger_bands(spark: SparkSession, root: str) -> DataFrame:
     return df.select("ticker", "date", "sma_20", "std_20", "bb_upper", "bb_lower")
 
 
+def extended_indicators(spark: SparkSession, root: str, first_day: dt.date = dt.date(2026, 12, 1), path: str | None = None) -> DataFrame:
+    """Every indicator of every bar, from one run over the bars before ``first_day`` and one that adds the rest."""
+    path = path or f"{run_dir(spark, 'extended_indicators')}/indicators"
+    everything = bars(spark, root)
+    extend_indicators(everything.where(F.col("date") < F.lit(first_day)), path)
+    return extend_indicators(everything, path)
+
+
 def chart_indicators(spark: SparkSession, root: str, n: int = ind.CHART_ROWS) -> DataFrame:
     """Last ``n`` bars per ticker with indicators computed after the cut."""
     return ind.chart_indicators(bars(spark, root), n).select(*CHART_COLUMNS)

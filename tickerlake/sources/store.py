@@ -49,14 +49,15 @@ def version_numbers(spark: SparkSession, store: str) -> list[int]:
     return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json"))
 
 
-def _manifest(store: str, number: int) -> str:
+def manifest_path(store: str, number: int) -> str:
+    """Where a version's manifest lies."""
     return f"{store}/versions/{number:012d}.json"
 
 
 def latest_version(spark: SparkSession, store: str) -> Version | None:
     """The newest complete version, if there is one."""
     numbers = version_numbers(spark, store)
-    return Version(**json.loads(read_text(spark, _manifest(store, numbers[-1])))) if numbers else None
+    return Version(**json.loads(read_text(spark, manifest_path(store, numbers[-1])))) if numbers else None
 
 
 def _bucket(buckets: int, ticker: str | Column = "ticker") -> Column:
@@ -74,7 +75,7 @@ def _write_rows(rows: DataFrame, store: str, buckets: int) -> dict[str, str]:
 
 
 def _commit(spark: SparkSession, store: str, version: Version) -> Version:
-    write_new_text(spark, _manifest(store, version.number), json.dumps(asdict(version)))
+    write_new_text(spark, manifest_path(store, version.number), json.dumps(asdict(version)))
     return version
 
 
