@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text that one step handles at once; a longer text comes alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -25,6 +25,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             held += size
         if first < batch.num_rows:
             yield batch.slice(first)
+    # Workers outlive their tasks, and Arrow would keep the largest batches' memory.
+    pa.default_memory_pool().release_unused()
 
 
 def bound_batches(spark: SparkSession, limit: int = 32 << 20) -> None:

@@ -96,8 +96,8 @@ class TokenFile:
         return np.frombuffer(self._file.read_at((stop - start) * width, start * width), self._type)
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    """Ids of every text, as they will lie in the file."""
+def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Ids of every text, as they will lie in the file, and the range of document ids it belongs to."""
     encode = encoder(tokenizer)
     kind = np.dtype("<u2" if max(encode.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
     end = np.array([end_id], kind).tobytes()
@@ -105,7 +105,8 @@ def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) ->
         ids = encode.encode(batch.column("text").to_pylist())
         stored = [np.frombuffer(i, "<u4").astype(kind).tobytes() + end for i in ids]
         width = pa.array(np.full(len(ids), kind.itemsize, np.int32))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), width, pa.array(stored, pa.binary())], ["doc_id", "width", "ids"])
+        part = np.searchsorted(bounds, batch.column("doc_id").fill_null(0).to_numpy()).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(part), width, pa.array(stored, pa.binary())], ["doc_id", "part", "width", "ids"])
 
 
 def _write(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -140,9 +141,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     table gives no files.
     """
     texts = texts_of(docs, F.col("doc_id").cast("long").alias("doc_id"))
-    # Written first, since finding the ranges reads the rows once more; ids take a fraction of their text.
-    ids = materialize(texts.mapInArrow(lambda b: _encoded(b, tokenizer, end_id), "doc_id long, width int, ids binary"), "token_files/ids")
-    ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    # Ranges come from the document ids alone, so that texts are read and encoded once.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 100 * parts)
+    bounds = np.array(texts.agg(cuts).first()[0] or [], np.int64)[: parts - 1]
+    ids = texts.mapInArrow(lambda b: _encoded(b, tokenizer, end_id, bounds), "doc_id long, part int, width int, ids binary")
+    ordered = ids.repartitionById(parts, "part").sortWithinPartitions("doc_id", "ids").drop("part")
     files = materialize(ordered.mapInArrow(lambda b: _write(b, folder), MANIFEST), "token_files/manifest")
     # One row per file, so one task can number them.
     earlier = Window.orderBy("first_doc", "part", "number").rowsBetween(Window.unboundedPreceding, -1)

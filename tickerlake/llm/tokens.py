@@ -79,20 +79,27 @@ class TextEncoder:
                 start = end + 1
         rest = [p for p in pieces if p not in ids]
         # Ids take up to four bytes for each byte of a piece.
-        self._held += held_bytes(pieces) + 4 * sum(map(len, pieces))
+        self._held += held_bytes(pieces) + 3 * sum(map(len, pieces))
         return ids | dict(zip(rest, self._encode(rest), strict=True)) if rest else ids
 
     def _learn(self, words: set[str]) -> None:
         """Put the ids of ``words`` (as they follow a space) into the tables."""
-        self._held += held_bytes(words)
-        cut, known = {}, self._pieces
-        for word in words:
-            spaced = " " + word
-            cut[word] = (spaced,) if word.isascii() and word.isalpha() else _PIECES.findall(spaced)
-        new = list({p for pieces in cut.values() for p in pieces if p not in known})
-        known.update(self._encode_pieces(new))
-        for word, pieces in cut.items():
-            self._words[word] = known[pieces[0]] if len(pieces) == 1 else b"".join([known[p] for p in pieces])
+        known, pieces, cut = self._words, self._pieces, {}
+        new = {w for w in words if w.isascii() and w.isalpha()}
+        for word in words - new:
+            # The first piece has the space; its ids are those of the word it is.
+            first, *rest = _PIECES.findall(" " + word)
+            cut[word] = first[1:], rest
+            if first[1:] not in known:
+                new.add(first[1:])
+        rest = {p for _, rest in cut.values() for p in rest if p not in pieces}
+        spaced = self._encode_pieces([" " + w for w in new])
+        known.update((w, spaced[" " + w]) for w in new)
+        pieces.update(self._encode_pieces(list(rest)))
+        self._held += held_bytes(cut)
+        for word, (first, rest) in cut.items():
+            if rest:
+                known[word] = known[first] + b"".join([pieces[p] for p in rest])
 
     def _encode_loose(self, text: str) -> bytes:
         """Any text: runs of white space, and what stands first."""

@@ -9,7 +9,7 @@ import numpy as np
 
 #: Memory that a worker's tables of words may take before they start afresh, and what an entry
 #: takes besides its word.
-HELD_BYTES, ENTRY_BYTES = 96 << 20, 200
+HELD_BYTES, ENTRY_BYTES = 128 << 20, 180
 
 _held: dict[str, Any] = {}
 
