@@ -204,3 +204,15 @@ def test_long_and_short_name_lists_find_the_same(spark, sf0001, monkeypatch):
     key = ["request_id", "rank", "ticker"]
     assert len(compared) > 0 and not compared.duplicated(key).any()
     assert compared.sort_values(key).values.tolist() == indexed.sort_values(key).values.tolist()
+
+
+def test_known_titles_are_not_scored_again(spark, lexicon, tmp_path):
+    titles = ["lucro recorde", "crise", None, "", "nada", "lucro recorde"]
+    heads = spark.createDataFrame([(i, "pt", t) for i, t in enumerate(titles)], "rank int, language string, title string")
+    want = {r["rank"]: r.score for r in sen.headline_scores(heads, lexicon, key=["rank"]).collect()}
+    for part, n_known in ((heads.where("rank < 2"), 2), (heads, 4), (heads, 4)):
+        found = {r["rank"]: r.score for r in sen.kept_headline_scores(part, lexicon, str(tmp_path)).collect()}
+        assert found == {k: want[k] for k in found} and len(found) == part.count()
+        assert spark.read.parquet(str(tmp_path)).count() == n_known
+    other = lexicon.withColumn("weight", -F.col("weight"))
+    assert sen.kept_headline_scores(heads, other, str(tmp_path)).where("rank = 1").first().score == -want[1]

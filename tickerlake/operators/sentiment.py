@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions import letter_tokens, nfc, round_half_even
 from tickerlake.session import materialize
+from tickerlake.sources.hadoop_files import path_exists
 from tickerlake.sources.news import recent_articles
 
 # Published constants of the scoring rules.
@@ -137,6 +138,23 @@ def headline_scores(
     return scored.withColumn("score", score).drop("_title", "_info", "_has_lower", "_contrast")
 
 
+def kept_headline_scores(headlines: DataFrame, lexicon: DataFrame, path: str) -> DataFrame:
+    """``headlines`` (``language``, ``title``) with ``score``, from a table at ``path`` that grows by unknown titles.
+
+    The table has a folder for every content of the lexicon, so a changed
+    lexicon scores all titles anew.  It has one writer at a time.
+    """
+    spark, title = headlines.sparkSession, ["language", "title"]
+    words = F.sum(F.xxhash64("lang", "token", "kind", "weight").cast("decimal(38,0)"))
+    folder = f"{path}/lexicon={lexicon_entries(lexicon).agg(words).first()[0]}"
+    unknown = headlines.select(*title).where(F.col("title").isNotNull()).distinct()
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        unknown = unknown.join(spark.read.parquet(folder), title, "left_anti")
+    unknown = materialize(unknown, "unknown_titles")
+    headline_scores(unknown, lexicon, key=title).select(*title, "score").write.mode("append").parquet(folder)
+    return headlines.join(spark.read.parquet(folder), title, "left")
+
+
 def valid_headlines(articles: DataFrame) -> DataFrame:
     """Titles that are present and non-empty; blank and repeated titles stay."""
     return articles.where(F.col("title").isNotNull() & (F.col("title") != ""))
@@ -188,17 +206,20 @@ def company_sentiment(
     language: str = DEFAULT_LANGUAGE,
     as_of: dt.datetime = DEFAULT_AS_OF,
     k: int = HEADLINES_PER_SEARCH,
+    kept: str | None = None,
 ) -> DataFrame:
     """Mean score of the first ``k`` headlines of each company's latest search.
 
     A failed or empty latest search, or none at all, gives 0.0 with no
-    headlines; an older search is never used in its place.
+    headlines; an older search is never used in its place.  ``kept`` is the
+    folder of a table of known scores, if there is one.
     """
     chosen = latest_requests(news_requests, language, as_of)
     heads = valid_headlines(recent_articles(articles, k)).join(
         chosen.select("request_id"), "request_id", "left_semi"
     )
-    scored = headline_scores(heads.select("request_id", "rank", "ticker", "language", "title"), lexicon)
+    heads = heads.select("request_id", "rank", "ticker", "language", "title")
+    scored = kept_headline_scores(heads, lexicon, kept) if kept else headline_scores(heads, lexicon)
     means = _mean_scores(scored, ["ticker"])
     return _zero_filled(watchlist.select("ticker").join(means, "ticker", "left"))
 

@@ -8,9 +8,9 @@ stage, not the whole run.
 
 Runs share one folder: a run starts from the histories that the run before it
 saved, reads only quotes that landed since, and adds to the indicators only those
-of new bars.  ``history_store``, ``history_csv``, ``indicators`` and ``published``
-stay in place, as do ``models``, which serve until a history changes; each run's
-own tables have a folder under ``runs``.
+of new bars.  ``history_store``, ``history_csv``, ``indicators``,
+``headline_scores`` and ``published`` stay in place, as do ``models``, which serve
+until a history changes; each run's own tables have a folder under ``runs``.
 """
 
 from __future__ import annotations
@@ -109,7 +109,8 @@ def run_day(t: SimpleNamespace, settings: RunSettings, **forest_params) -> Simpl
 
     articles = read_articles(t.news_requests, t.news_articles)
     sentiment = sen.company_sentiment(
-        t.watchlist, t.news_requests, articles, t.lexicon, settings.language, settings.news_until
+        t.watchlist, t.news_requests, articles, t.lexicon, settings.language, settings.news_until,
+        kept=f"{out}/headline_scores",
     )
     sentiment = materialize(sentiment, "company_sentiment")
     build_daily_summary(t.watchlist, bars, features, sentiment, settings.run_ts, models=f"{out}/models", **forest_params).write.parquet(f"{own}/summary")
