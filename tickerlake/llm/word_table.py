@@ -39,7 +39,7 @@ class WordTable:
     It starts afresh once it holds ``limit`` bytes, so memory stays bounded.
     """
 
-    def __init__(self, width: int, describe: Callable[[list[str]], np.ndarray], limit: int = HELD_BYTES):
+    def __init__(self, width: int, describe: Callable[[list[str]], np.ndarray], limit: int = HELD_BYTES // 2):
         self._describe, self._limit, self._width = describe, limit, width
         self._clear()
 
