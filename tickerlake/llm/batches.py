@@ -29,7 +29,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
     pa.default_memory_pool().release_unused()
 
 
-def bound_batches(spark: SparkSession, limit: int = 32 << 20) -> None:
+def bound_batches(spark: SparkSession, limit: int = 8 << 20) -> None:
     """Bound the bytes that Spark hands to Python at once, unless the session does.
 
     Batches are otherwise counted in rows, some of which hold very long texts.
