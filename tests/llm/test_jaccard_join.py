@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,6 +7,7 @@ import pytest
 from tickerlake.llm import jaccard_join
 from tickerlake.llm.components import connected_components
 from tickerlake.llm.jaccard_join import GroupKeys, jaccard_components
+from tickerlake.session import shared_dir
 
 
 def components(n, links):
@@ -71,6 +74,18 @@ def test_empty_table_and_repeated_rows(frame, prose):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(2, 2), (3, 2), (3, 2)]
 
 
+def test_texts_without_neighbours_leave_no_tokens_behind(spark, frame):
+    def stored():
+        return sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    rng = np.random.default_rng(7)
+    rows = [(i, " ".join(f"w{x}" for x in rng.integers(0, 10**6, 2000))) for i in range(100)]
+    before = stored()
+    assert jaccard_components(frame(rows)).where("doc_id = component_id").count() == 100
+    # Tokens would take 5 bytes for each of the 1996 shingles of a text.
+    assert stored() - before < 100 * 1996
+
+
 @pytest.mark.parametrize("percent", [80, 85, 95])
 def test_similar_sets_share_as_many_keys_as_told(percent):
     rng, keys, pairs = np.random.default_rng(percent), GroupKeys(percent), 0

@@ -1,7 +1,8 @@
 """Joining documents whose word shingles overlap, exactly and without comparing all.
 
-Equal sets are one set from the start.  Two similar sets differ in few tokens,
-so when tokens are hashed into more groups than that, a known number of groups is
+Equal sets are one set from the start.  Tokens take about as much room as the
+texts, so they are made anew where they are needed instead of being stored, and
+only those of neighbours move.  Two similar sets differ in few tokens, so when tokens are hashed into more groups than that, a known number of groups is
 the same in both.  Sets that share fewer groups with others cannot be similar to
 any and leave; the rest form small neighbourhoods.  Inside each one, an R-tree
 over token counts proposes pairs, and comparing their tokens decides.
@@ -9,12 +10,13 @@ over token counts proposes pairs, and comparing their tokens decides.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.batches import slices, texts_of
@@ -30,22 +32,40 @@ BAND_RATIO = 1.5
 #: Groups for each token by which sets of a band may differ: more of them give
 #: more keys, of which similar sets share a larger part.
 GROUPS_PER_DIFFERENCE = 1.25
+#: Tokens of all sets for each bucket that keys are dealt to, and keys that a task deals at once.
+BUCKET_TOKENS, DEALT_KEYS = 1 << 21, 1 << 20
+#: How a key is packed on its way to its bucket: its hash, its set's mark, and the keys to share (or fewer).
+HASH_BITS, MARK_BITS, NEEDED_BITS = 28, 32, 4
+#: Bits that tell which documents may hold a neighbour's tokens; if several meet in a bit, more tokens move.
+WANTED_BITS = 1 << 25
 
 
-def _sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _hashed(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[int | None]]]:
+    """Slices of ``batches`` with each text's shingles and the id of their set."""
     hasher = ShingleHasher(words)
     for batch in slices(batches, "text"):
         found = [hasher(t) for t in batch.column("text").to_pylist()]
-        keys = [xxhash.xxh3_64_intdigest(h.tobytes()) - (1 << 63) if len(h) else None for h in found]
-        yield pa.record_batch(
-            [
-                batch.column("doc_id"),
-                pa.array([len(h) for h in found], pa.int64()),
-                pa.array(keys, pa.int64()),
-                pa.array([to_bytes(h) for h in found], pa.binary()),
-            ],
-            ["doc_id", "n_shingles", "set_id", "tokens"],
-        )
+        yield batch, found, [xxhash.xxh3_64_intdigest(h.tobytes()) - (1 << 63) if len(h) else None for h in found]
+
+
+def _sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch, found, ids in _hashed(batches, words):
+        sizes = pa.array([len(h) for h in found], pa.int64())
+        yield pa.record_batch([batch.column("doc_id"), sizes, pa.array(ids, pa.int64())], ["doc_id", "n_shingles", "set_id"])
+
+
+def _wanted_tokens(batches: Iterable[pa.RecordBatch], words: int, wanted: bytes) -> Iterator[pa.RecordBatch]:
+    """Tokens of the documents whose ``bit`` is set in ``wanted``."""
+    bits = np.frombuffer(wanted, np.uint8)
+
+    def chosen() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("bit").to_numpy()
+            yield batch.filter(pa.array((bits[at >> 3] >> (at & 7) & 1).astype(bool)))
+
+    for batch, found, ids in _hashed(chosen(), words):
+        tokens = pa.array([to_bytes(h) for h in found], pa.binary())
+        yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.int64()), tokens], ["first_doc", "set_id", "tokens"])
 
 
 class GroupKeys:
@@ -102,17 +122,51 @@ class GroupKeys:
 _KEYS = ["key", "set_id", "needed"]
 
 
-def _keys(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    make, seen = GroupKeys(percent), set()
-    for batch in slices(batches, "tokens"):
-        rows = []
-        for set_id, tokens in zip(batch.column("set_id").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
-            if set_id not in seen:  # copies say nothing new
-                seen.add(set_id)
-                keys, needed = make(from_bytes(tokens))
-                rows.append((keys.view(np.int64), np.full(len(keys), set_id), np.full(len(keys), needed, np.int32)))
-        if rows:
-            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], _KEYS)
+def _mark(set_id: Column) -> Column:
+    """The part of a set's id that travels with its keys; sets with equal marks become neighbours."""
+    return F.shiftrightunsigned(set_id, 64 - MARK_BITS)
+
+
+def _dealt_keys(batches: Iterable[pa.RecordBatch], words: int, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Keys of all sets, packed into one row for each bucket and ``DEALT_KEYS`` keys."""
+    make, seen, held, n = GroupKeys(percent), set(), [], 0
+
+    def dealt() -> pa.RecordBatch:
+        keys, packed = (np.concatenate(c) for c in zip(*held, strict=True))
+        bucket = (keys >> np.uint64(HASH_BITS)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        numbers, starts = np.unique(bucket[order], return_index=True)
+        rows = [part.tobytes() for part in np.split(packed[order], starts[1:])]
+        return pa.record_batch([pa.array(numbers.astype(np.int64)), pa.array(rows, pa.binary())], ["bucket", "packed"])
+
+    for _, found, ids in _hashed(batches, words):
+        for hashes, set_id in zip(found, ids, strict=True):
+            if set_id is None or set_id in seen:  # copies say nothing new
+                continue
+            seen.add(set_id)
+            keys, needed = make(from_bytes(to_bytes(hashes)))
+            mark = (set_id % (1 << 64)) >> (64 - MARK_BITS)
+            tail = np.uint64(mark << NEEDED_BITS | min(needed, (1 << NEEDED_BITS) - 1))
+            held.append((keys, keys << np.uint64(64 - HASH_BITS) | tail))
+            n += len(keys)
+            if n >= DEALT_KEYS:
+                yield dealt()
+                held, n = [], 0
+    if held:
+        yield dealt()
+
+
+def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by ``bucket``: the keys that several sets have."""
+    rows = ((bucket, packed) for b in batches for bucket, packed in zip(*(b.column(c).to_pylist() for c in ("bucket", "packed")), strict=True))
+    for bucket, parts in itertools.groupby(rows, key=lambda row: row[0]):
+        packed = np.frombuffer(b"".join(part for _, part in parts), np.uint64).copy()
+        packed.sort()
+        key = packed >> np.uint64(64 - HASH_BITS) | np.uint64(bucket << HASH_BITS)
+        mark = packed >> np.uint64(NEEDED_BITS) & np.uint64((1 << MARK_BITS) - 1)
+        needed = packed & np.uint64((1 << NEEDED_BITS) - 1)
+        columns = [pa.array(c) for c in (key.view(np.int64), mark.view(np.int64), needed.astype(np.int32))]
+        yield from _shared([pa.record_batch(columns, _KEYS)])
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,12 +244,27 @@ def _verify(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield links()
 
 
-def _tokens_of(near: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """``set_id`` and ``tokens`` of the sets in ``near``, once each."""
-    wanted = near.select(F.col("node").alias("set_id")).join(classes, "set_id")
-    tokens = sets.select(F.col("doc_id").alias("first_doc"), "set_id", "tokens")
+def _near_sets(marks: DataFrame, classes: DataFrame) -> DataFrame:
+    """Neighbourhoods of sets (``node``, ``first_doc``, ``root``) from those of their marks."""
+    sets = classes.select(F.col("set_id").alias("set"), "first_doc", _mark(F.col("set_id")).alias("node"))
+    near = materialize(marks.join(sets, "node").select(F.col("set").alias("node"), "first_doc", F.col("root").alias("group")), "jaccard/near")
+    roots = near.groupBy("group").agg(F.min("node").alias("root"))
+    return materialize(near.join(roots, "group").select("node", "first_doc", "root"), "jaccard/neighbourhoods")
+
+
+def _tokens_of(near: DataFrame, rows: DataFrame, words: int) -> DataFrame:
+    """``set_id`` and ``tokens`` of the sets in ``near``."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_BITS))
+    at = near.select((F.pmod(F.xxhash64("first_doc"), F.lit(WANTED_BITS)) + 1).alias("at"))
+    # However many documents there are, the bits take 4 MB.
+    maps = at.groupBy(F.bitmap_bucket_number("at").alias("number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    wanted = bytearray(WANTED_BITS // 8)
+    for number, bits in maps.collect():
+        wanted[(number - 1) * len(bits) : number * len(bits)] = bits
+    wanted = bytes(wanted)
+    tokens = rows.withColumn("bit", bit).mapInArrow(lambda b: _wanted_tokens(b, words, wanted), "first_doc long, set_id long, tokens binary")
     # The hint keeps large token rows out of any broadcast.
-    found = wanted.hint("merge").join(tokens.hint("merge"), ["first_doc", "set_id"])
+    found = near.select("first_doc", F.col("node").alias("set_id")).hint("merge").join(tokens.hint("merge"), ["first_doc", "set_id"])
     return materialize(found.select("set_id", "tokens"), "jaccard/tokens")
 
 
@@ -244,20 +313,20 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     ``docs``: doc_id, n_shingles and component_id, the smallest doc_id that
     links lead to.  A text with fewer words is one shingle; a null text, or one
     without words, has none and is linked with nothing.  Other columns are
-    ignored, and rows that repeat come back as often.
+    ignored, and rows that repeat come back as often.  ``docs`` are read several
+    times.
     """
     rows = texts_of(docs, F.col("doc_id").cast("long").alias("doc_id")).withColumn("text", F.col("text").cast("binary"))
-    sets = materialize(
-        rows.mapInArrow(lambda b: _sets(b, words), "doc_id long, n_shingles long, set_id long, tokens binary"), "jaccard/sets"
-    )
-    classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
-    classes = materialize(classes, "jaccard/classes")
-    filled = sets.where("set_id is not null").select("set_id", "tokens")
-    keys = filled.mapInArrow(lambda b: _keys(b, percent), "key long, set_id long, needed int")
-    shared = keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared, "key long, set_id long, needed int")
-    near = materialize(connected_components(_neighbours(materialize(shared, "jaccard/shared"))), "jaccard/neighbourhoods")
-
-    roots = _linked(near, _tokens_of(near, classes, sets), percent)
+    sets = materialize(rows.mapInArrow(lambda b: _sets(b, words), "doc_id long, n_shingles long, set_id long"), "jaccard/sets")
+    filled = sets.where("set_id is not null").groupBy("set_id")
+    classes = materialize(filled.agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("size")), "jaccard/classes")
+    buckets = 1 + (classes.agg(F.sum("size")).first()[0] or 0) // BUCKET_TOKENS
+    keys = rows.mapInArrow(lambda b: _dealt_keys(b, words, percent, buckets), "bucket long, packed binary")
+    shared = keys.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_keys, "key long, set_id long, needed int")
+    marks = connected_components(_neighbours(materialize(shared, "jaccard/shared")))
+    near = _near_sets(marks, classes)
+
+    roots = _linked(near.select("node", "root"), _tokens_of(near, rows, words), percent)
     named = classes.join(roots.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left").select(
         "set_id", "first_doc", F.coalesce("root", "set_id").alias("root")
     )
