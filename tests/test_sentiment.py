@@ -206,6 +206,22 @@ def test_long_and_short_name_lists_find_the_same(spark, sf0001, monkeypatch):
     assert compared.sort_values(key).values.tolist() == indexed.sort_values(key).values.tolist()
 
 
+def test_long_name_lists_go_to_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(sen, "COMPARED_NAMES", 0)
+    monkeypatch.setattr(sen, "materialize", lambda df, name: spark.createDataFrame(df.collect(), df.schema))
+    wl = spark.createDataFrame([("A", "Enauta"), ("B", "Grupo Azul")], "ticker string, name string")
+    docs = spark.createDataFrame([(1, "grupo azul e enauta", None), (2, None, "nada")], "id long, title string, content string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = sen.mentions(docs, ["id"], wl, ("title", "content"))
+        assert sorted(map(tuple, found.collect())) == [(1, "A"), (1, "B")]
+        # Pieces of texts would be sorted and moved for it.
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_known_titles_are_not_scored_again(spark, lexicon, tmp_path):
     titles = ["lucro recorde", "crise", None, "", "nada", "lucro recorde"]
     heads = spark.createDataFrame([(i, "pt", t) for i, t in enumerate(titles)], "rank int, language string, title string")

@@ -39,8 +39,8 @@ LABEL_THRESHOLD = 0.15
 NAME_PIECES = [(15, 8, 8), (11, 8, 4), (7, 4, 4), (5, 4, 2), (4, 4, 1), (3, 3, 1), (2, 2, 1), (1, 1, 1)]
 #: Up to so many names, each text is compared with all of them; longer lists are looked up by pieces.
 COMPARED_NAMES = 200
-#: One in so many distinct texts is read to learn how common pieces are, which only makes the search faster.
-SAMPLED_TEXTS = 64
+#: Up to so many pieces of names go to every task; more are joined as Spark sees fit.
+SENT_PIECES = 500_000
 
 _SCORE_SQL = f"""
 aggregate(
@@ -254,30 +254,28 @@ def _named_rules(names: DataFrame) -> DataFrame:
     return names.withColumn("_rule", rules)
 
 
-def _text_pieces(texts: DataFrame, rules: list[int]) -> DataFrame:
-    """The distinct pieces of every text that names of ``rules`` can meet."""
+def _text_pieces(text: str, rules: list[int]) -> Column:
+    """The distinct pieces of a text that names of ``rules`` can meet, as an array."""
 
     def cut(rule: int) -> Column:
         _, size, step = NAME_PIECES[rule]
-        pieces = F.array_distinct(_pieces("_text", size, step))
+        pieces = F.array_distinct(_pieces(text, size, step))
         return F.transform(pieces, lambda piece: F.struct(F.lit(rule).alias("_rule"), piece.alias("_piece")))
 
-    return texts.select("_text_id", F.explode(F.concat(*map(cut, rules))).alias("p")).select("_text_id", "p.*")
+    return F.concat(*map(cut, rules))
 
 
-def _rarest_pieces(names: DataFrame, texts: DataFrame, rules: list[int]) -> DataFrame:
+def _rarest_pieces(names: DataFrame) -> DataFrame:
     """Each name's rarest piece for every place at which a text may be cut.
 
-    How common pieces are is counted in a sample of the texts.
+    What many names hold, such as a legal form, is taken to be common in texts too.
     """
     size, step = (F.get(F.array(*[F.lit(r[i]) for r in NAME_PIECES]), F.col("_rule")) for i in (1, 2))
     starts = F.sequence(F.lit(0), F.length("_name") - size)
     every = names.select("*", F.explode(starts).alias("_start")).withColumn("_piece", F.substring("_name", F.col("_start") + 1, size))
-    sampled = texts.where(F.pmod(F.xxhash64("_text_id"), F.lit(SAMPLED_TEXTS)) == 0)
-    common = _text_pieces(sampled, rules).join(every.select("_rule", "_piece").distinct(), ["_rule", "_piece"])
-    common = common.groupBy("_rule", "_piece").agg(F.count("*").alias("_texts"))
-    ranked = every.join(common, ["_rule", "_piece"], "left").withColumn("_place", F.col("_start") % step)
-    rarest = F.min_by("_piece", F.struct(F.coalesce("_texts", F.lit(0)), "_start")).alias("_piece")
+    common = every.groupBy("_rule", "_piece").agg(F.count("*").alias("_names"))
+    ranked = every.join(common, ["_rule", "_piece"]).withColumn("_place", F.col("_start") % step)
+    rarest = F.min_by("_piece", F.struct("_names", "_start")).alias("_piece")
     return ranked.groupBy("ticker", "_name", "_rule", "_place").agg(rarest).select("ticker", "_name", "_rule", "_piece").distinct()
 
 
@@ -290,18 +288,18 @@ def _compared_mentions(docs: DataFrame, key: list[str], names: DataFrame, listed
 
 
 def _indexed_mentions(docs: DataFrame, key: list[str], names: DataFrame, text_columns) -> DataFrame:
-    """Mentions by joining pieces of each distinct text to the rarest pieces of the names."""
-    raw = docs.select(*key, F.explode(F.array(*text_columns)).alias("_raw")).where(F.col("_raw").isNotNull())
-    raw = raw.withColumn("_text_id", F.sha1(F.col("_raw").cast("binary")))
-    texts = raw.select("_text_id", "_raw").dropDuplicates(["_text_id"]).select("_text_id", _folded(F.col("_raw")).alias("_text"))
-    texts, names = materialize(texts, "mentions/texts"), _named_rules(names)
+    """Mentions by looking up pieces of each text, where it lies, among the rarest pieces of the names."""
+    names = _named_rules(names)
     # At most one row per rule comes back here.
     rules = sorted(r[0] for r in names.select("_rule").distinct().collect())
-    # Written, so that Spark knows its size and broadcasts it only if it is small.
-    pieces = materialize(_rarest_pieces(names, texts, rules), "mentions/pieces")
-    meeting = _text_pieces(texts, rules).join(pieces, ["_rule", "_piece"]).select("_text_id", "ticker", "_name").distinct()
-    found = meeting.join(texts, "_text_id").where(F.col("_text").contains(F.col("_name"))).select("_text_id", "ticker")
-    return raw.select(*key, "_text_id").join(found, "_text_id").select(*key, "ticker").distinct()
+    pieces = materialize(_rarest_pieces(names), "mentions/pieces")
+    if pieces.count() <= SENT_PIECES:
+        # Else the pieces of all texts, many times their size, could be moved.
+        pieces = F.broadcast(pieces)
+    texts = docs.select(*key, F.explode(F.array(*[_folded(F.col(c)) for c in text_columns])).alias("_text"))
+    cut = texts.select(*key, "_text", F.explode(_text_pieces("_text", rules)).alias("_p"))
+    meeting = cut.select(*key, "_text", "_p.*").join(pieces, ["_rule", "_piece"])
+    return meeting.where(F.col("_text").contains(F.col("_name"))).select(*key, "ticker").distinct()
 
 
 def mentions(
