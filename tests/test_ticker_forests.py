@@ -80,3 +80,14 @@ def test_forests_are_described(spark):
 def test_no_training_rows_give_no_forests(spark):
     short = feat.model_features(fx.bars(spark, "S", [float(i) for i in range(1, 63)]))
     assert fc.predict_next_close(short).count() == fc.fit_forest(short, mode="per_ticker").count() == 0
+
+
+def test_trees_are_not_collected_with_their_values(spark):
+    alone, _ = _features(spark)
+    rows = feat.training_matrix(alone)
+    scored = tf.score_ticker_forests(tf.fit_ticker_forests(rows, tf.ForestSettings(num_trees=3)), rows)
+    assert scored.count() == rows.count()
+    plan = scored._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # Whatever an aggregate reads is kept for every row and tree until a day is complete.
+    by_day = [line for line in plan if "Aggregate [ticker" in line and "date" in line and "tree" in line]
+    assert by_day and not any("threshold" in line for line in by_day)

@@ -140,8 +140,11 @@ def score_ticker_forests(trees: DataFrame, rows: DataFrame) -> DataFrame:
 
     Tickers without trees are left out.
     """
-    found = rows.select("ticker", "date", F.array(*FEATURES).alias("x")).join(trees, "ticker")
-    values = found.groupBy("ticker", "date").agg(F.array_sort(F.collect_list(F.struct("tree", _tree_value(F.col("x")).alias("value")))).alias("by_tree"))
+    # A tree is large next to a row, so it meets all rows of its ticker at once and goes no further.
+    own = rows.groupBy("ticker").agg(F.collect_list(F.struct("date", F.array(*FEATURES).alias("x"))).alias("rows"))
+    scored = F.transform("rows", lambda row: F.struct(row["date"].alias("date"), _tree_value(row["x"]).alias("value")))
+    values = trees.join(own, "ticker").select("ticker", "tree", F.explode(scored).alias("s")).select("ticker", "tree", "s.*")
+    values = values.groupBy("ticker", "date").agg(F.array_sort(F.collect_list(F.struct("tree", "value"))).alias("by_tree"))
     # Added up in the order of the trees, so that every run gives the same number.
     values = values.withColumn("by_tree", F.col("by_tree.value"))
     mean = F.aggregate("by_tree", F.lit(0.0), lambda total, v: total + v) / F.size("by_tree")
