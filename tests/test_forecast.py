@@ -89,3 +89,13 @@ def test_unchanged_history_uses_its_forest_again(spark, tmp_path, monkeypatch):
     fc.price_forecast(features, models=models, num_trees=6)
     fc.price_forecast(feat.model_features(a), models=models, num_trees=5)
     assert len(fitted) == 2
+
+
+def test_a_fit_deals_many_rows_to_many_tasks(spark, monkeypatch):
+    a, b = _two_tickers(spark)
+    training = feat.training_matrix(feat.model_features(a.unionByName(b)))
+    rows = fc.training_rows(training.coalesce(1))
+    assert fc._dealt(rows).rdd.getNumPartitions() == rows.rdd.getNumPartitions()
+    monkeypatch.setattr(fc, "ROWS_PER_TASK", 10)
+    sizes = [len(part) for part in fc._dealt(rows).rdd.glom().collect()]
+    assert sum(sizes) == training.count() and max(sizes) <= 20

@@ -31,6 +31,8 @@ MAX_DEPTH = 8
 MAX_BINS = 32
 # Node statistics per pass; a larger budget means fewer passes over the data.
 MAX_MEMORY_MB = 1024
+#: Training rows that one task holds; how often each tree draws a row takes far more memory than the row.
+ROWS_PER_TASK = 200_000
 
 _PRICE_FEATURES = ["open", "high", "low", "close", "sma_7", "sma_14"]
 
@@ -76,18 +78,24 @@ def training_rows(training: DataFrame) -> DataFrame:
     return materialize(_assemble(normalized(training)).select("features", "label"), "training_rows")
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` in so many partitions that none is too large for a task of a fit."""
+    needed = -(-rows.count() // ROWS_PER_TASK)
+    return rows.repartition(needed) if needed > rows.rdd.getNumPartitions() else rows
+
+
 def _fitted(rows: DataFrame, models: str | None, **params) -> RandomForestRegressionModel:
     """A forest fitted on ``rows``, or the one kept under ``models`` that learned from equal rows."""
     wanted = forest(**params)
     if models is None:
-        return wanted.fit(rows)
+        return wanted.fit(_dealt(rows))
     spark = rows.sparkSession
     learned = rows.agg(F.count("*"), F.sum(F.xxhash64(vector_to_array("features"), "label").cast("decimal(38,0)"))).first()
     settings = sorted((p.name, str(v)) for p, v in wanted.extractParamMap().items())
     name = hashlib.sha256(repr((tuple(map(str, learned)), settings)).encode()).hexdigest()
     if path_exists(spark, f"{models}/{name}.txt"):
         return RandomForestRegressionModel.load(f"{models}/{read_text(spark, f'{models}/{name}.txt')}")
-    model, folder = wanted.fit(rows), uuid.uuid4().hex
+    model, folder = wanted.fit(_dealt(rows)), uuid.uuid4().hex
     model.save(f"{models}/{folder}")
     # Named only when it is complete.
     write_new_text(spark, f"{models}/{name}.txt", folder)
@@ -180,7 +188,7 @@ def fit_forest(features: DataFrame, min_rows: int = 50, mode: str = "pooled", **
     summary = rows.agg(F.lit("pooled").alias("mode"), F.count("*").alias("training_rows")).where("training_rows > 0")
     if rows.isEmpty():
         return summary.select("*", *(F.lit(0).alias(c) for c in ("num_trees", "total_nodes")), *(F.lit(0.0).alias(f"importance_{c}") for c in FEATURES))
-    model = forest(**params).fit(rows)
+    model = _fitted(rows, None, **params)
     importances = zip(FEATURES, model.featureImportances.toArray().tolist(), strict=True)
     return summary.select(
         "*",
