@@ -16,6 +16,10 @@ from tickerlake.session import materialize, run_dir
 from tickerlake.tables import table
 
 
+#: Up to so many keys of dropped rows (8 bytes each) go to every task.
+SENT_KEYS = 2_000_000
+
+
 def _row_key() -> Column:
     """Tells a row's id and text from all others, as a doc_id may come with several texts."""
     return F.xxhash64("doc_id", "text")
@@ -29,6 +33,9 @@ def _by_key(docs: DataFrame) -> DataFrame:
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the rows whose key is a ``doc_id`` of ``dropped``, which are few enough to be written first."""
     keys = materialize(dropped.select(F.col("doc_id").alias("row_key")).distinct(), "pipeline/dropped")
+    if keys.count() <= SENT_KEYS:
+        # Else all texts would be moved to meet them.
+        keys = F.broadcast(keys)
     return docs.join(keys, _row_key() == keys["row_key"], "left_anti")
 
 
