@@ -34,3 +34,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_top_twenty_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(news_jobs.matched_company_sentiment(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_matched_sentiment_leaves_article_texts_in_place(spark, sf001):
+    plan = _plan(news_jobs.matched_company_sentiment(spark, sf001))
+    aggregates = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert aggregates and not any("content" in line for line in aggregates)
