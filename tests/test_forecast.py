@@ -1,6 +1,7 @@
 """Forecast invariants: ranges, scored rows, held-out error and the weekly law."""
 
 import factories as fx
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tickerlake.functions import round_half_even
@@ -99,3 +100,13 @@ def test_a_fit_deals_many_rows_to_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(fc, "ROWS_PER_TASK", 10)
     sizes = [len(part) for part in fc._dealt(rows).rdd.glom().collect()]
     assert sum(sizes) == training.count() and max(sizes) <= 20
+
+
+def test_passes_of_a_fit_keep_no_node_ids(spark):
+    values = [(float(i % 7), float(i % 5), float(i * i % 11)) for i in range(200)]
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.createDataFrame(values, "a double, b double, label double"))
+    wanted = fc.forest(num_trees=3, max_depth=4)
+    # Kept ids would be read and written for every row in every pass, for the same trees.
+    assert not wanted.getCacheNodeIds()
+    trees = [wanted.copy({wanted.cacheNodeIds: kept}).fit(rows).toDebugString.split("\n", 1)[1] for kept in (False, True)]
+    assert trees[0] == trees[1]

@@ -50,7 +50,9 @@ def forest(num_trees: int = NUM_TREES, seed: int = SEED, max_depth: int = MAX_DE
         bootstrap=True,
         subsamplingRate=1.0,
         maxMemoryInMB=MAX_MEMORY_MB,
-        cacheNodeIds=True,
+        # Kept node ids are as large as the bagged rows, and each pass would read both twice.
+        # Trees this shallow are walked from the root instead, with the same result.
+        cacheNodeIds=False,
     )
 
 
