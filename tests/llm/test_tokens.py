@@ -152,3 +152,14 @@ def test_worker_tables_stay_within_their_bytes(tokenizer, ids_of, monkeypatch):
     for i in range(50):
         assert table([f"{i}-{j}" + "x" * 1000 for j in range(20)]).shape == (20, 2)
         assert sum(map(len, table._rows)) < 130_000
+
+
+def test_words_in_use_are_encoded_once(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "HELD_BYTES", 4000)
+    encoder, letters, asked = tokens.TextEncoder(tokenizer), random.Random(2), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: asked.extend(texts) or encode(texts))
+    for _ in range(100):
+        # Made up: a known word before one that is new each time, so that tables fill up.
+        encoder.encode(["so often " + "".join(letters.choices("abcdefgh", k=12))])
+    assert sum(" often" in text for text in asked) == 1

@@ -26,10 +26,9 @@ _SPACE, _VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _PIECES = re.compile(
     rf"{_SPACE}?[A-Za-zÀ-ÖØ-öø-ɏ]+(?![^\W\d_])|{_SPACE}?{_VISIBLE}+|{_SPACE}+(?!{_VISIBLE})"
 )
-_LOOSE_SPACE = re.compile(rf" (?!{_VISIBLE})")
 
 #: Pieces that go through the library in one call.
-LINES = 1000
+LINES = 200
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -57,12 +56,14 @@ class TextEncoder:
         )
         newline = self._encode(["\n"])[0]
         self._newline = newline if len(newline) == 4 else None
+        # Ids by piece; once that table is full it becomes `_words`, from which words still in use move on.
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
         self._held = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        # The fast form leaves out where each token stands in its text.
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
     def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
@@ -82,48 +83,19 @@ class TextEncoder:
         self._held += held_bytes(pieces) + 3 * sum(map(len, pieces))
         return ids | dict(zip(rest, self._encode(rest), strict=True)) if rest else ids
 
-    def _learn(self, words: set[str]) -> None:
-        """Put the ids of ``words`` (as they follow a space) into the tables."""
-        known, pieces, cut = self._words, self._pieces, {}
-        new = {w for w in words if w.isascii() and w.isalpha()}
-        for word in words - new:
-            # The first piece has the space; its ids are those of the word it is.
-            first, *rest = _PIECES.findall(" " + word)
-            cut[word] = first[1:], rest
-            if first[1:] not in known:
-                new.add(first[1:])
-        rest = {p for _, rest in cut.values() for p in rest if p not in pieces}
-        spaced = self._encode_pieces([" " + w for w in new])
-        known.update((w, spaced[" " + w]) for w in new)
-        pieces.update(self._encode_pieces(list(rest)))
-        self._held += held_bytes(cut)
-        for word, (first, rest) in cut.items():
-            if rest:
-                known[word] = known[first] + b"".join([pieces[p] for p in rest])
-
-    def _encode_loose(self, text: str) -> bytes:
-        """Any text: runs of white space, and what stands first."""
-        pieces = _PIECES.findall(text)
-        if new := {p for p in pieces if p not in self._pieces}:
-            self._pieces.update(self._encode_pieces(list(new)))
-        return b"".join([self._pieces[p] for p in pieces])
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, four bytes each."""
         if not self._by_piece:
             return self._encode(texts)
-        if self._held > HELD_BYTES:
-            self._pieces, self._words, self._held = {}, {}, 0
-        split = [None if _LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
-        firsts = [None if words is None else words.pop(0) for words in split]
-        self._pieces.update(self._encode_pieces([f for f in {*firsts} if f and f.isalpha() and f not in self._pieces]))
-        seen = set().union(*(words for words in split if words))
-        self._learn(seen.difference(self._words))
-        ids = self._words.__getitem__
-        return [
-            self._encode_loose(text) if words is None else self._encode_loose(first) + b"".join(map(ids, words))
-            for text, words, first in zip(texts, split, firsts, strict=True)
-        ]
+        if self._held > HELD_BYTES // 2:
+            self._words, self._pieces, self._held = self._pieces, {}, 0
+        cut, known = list(map(_PIECES.findall, texts)), self._pieces
+        if new := set().union(*cut).difference(known):
+            kept = {p: self._words[p] for p in new.intersection(self._words)}
+            self._held += held_bytes(kept) + sum(map(len, kept.values()))
+            known.update(kept)
+            known.update(self._encode_pieces(list(new.difference(kept))))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
 
 
 def encoder(tokenizer_json: str) -> TextEncoder:
