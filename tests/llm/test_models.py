@@ -118,6 +118,13 @@ def test_many_words_at_once_give_the_same_sums():
     assert {p: n for p, n in found.items() if n > 1e-6} == pytest.approx({p: n for p, n in uses.items() if n > 1e-6})
 
 
+def test_all_pieces_are_found_in_one_look_up():
+    many = WordLattices(piece_scores(model_bytes("piece_bpe_32k.model")))
+    hashes = np.array([many._hash(p) for p in many.pieces], np.uint64)
+    assert many._found(hashes).tolist() == list(range(len(many.pieces)))
+    assert (many._found(hashes + np.uint64(1)) == -1).all()
+
+
 def test_reestimated_pieces_fit_their_words_better():
     scores, words = piece_scores(model_bytes("piece_bpe_32k.model")), {"the": 50, "thereof": 3, "é中": 2}
     before = sum(n * Lattice(scores).log_probability(w) for w, n in words.items())

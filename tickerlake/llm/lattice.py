@@ -12,6 +12,8 @@ MARK = "▁"
 #: Words longer than this are summed one by one.
 LONG_WORD = 32
 _UNIGRAM, _NORMAL, _BYTE = 1, 1, 6
+#: Factor of the 64-bit hashes by which pieces are found, and the bits of them that a first look takes.
+_FACTOR, _FIRST_BITS = 0x9E3779B97F4A7C15, 21
 
 
 def piece_scores(model: bytes) -> dict[str, float]:
@@ -109,16 +111,44 @@ class WordLattices:
     def __init__(self, scores: dict[str, float]):
         self.single = Lattice(scores)
         self.pieces = list(scores)
-        self._numbers = {p: i for i, p in enumerate(self.pieces)}
+        hashes = np.array([self._hash(p) for p in self.pieces], np.uint64)
+        self._order = np.argsort(hashes)
+        self._hashes = hashes[self._order]
+        self._first_look = np.zeros(1 << _FIRST_BITS, bool)
+        self._first_look[hashes >> np.uint64(64 - _FIRST_BITS)] = True
         self._scores = np.append(list(scores.values()), -np.inf)
 
     def _spans(self, length: int) -> list[tuple[int, int]]:
         return [(i, j) for j in range(1, length + 1) for i in range(max(0, j - self.single.longest), j)]
 
-    def _numbered(self, texts: list[str], spans: list[tuple[int, int]]) -> np.ndarray:
+    @staticmethod
+    def _hash(piece: str) -> int:
+        found = 0
+        for character in piece:
+            found = (found + ord(character) + 1) * _FACTOR % (1 << 64)
+        return found
+
+    def _found(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers of the pieces with these hashes, -1 where there is none."""
+        numbers = np.full(hashes.shape, -1)
+        likely = self._first_look[hashes >> np.uint64(64 - _FIRST_BITS)]
+        wanted = hashes[likely]
+        at = np.minimum(np.searchsorted(self._hashes, wanted), len(self._hashes) - 1)
+        numbers[likely] = np.where(self._hashes[at] == wanted, self._order[at], -1)
+        return numbers
+
+    def _numbered(self, texts: list[str]) -> np.ndarray:
         """Number of the piece at each span of each text, -1 where there is none."""
-        number = self._numbers.get
-        return np.array([[number(t[i:j], -1) for i, j in spans] for t in texts]).T
+        length = len(texts[0])
+        characters = np.array(texts, f"<U{length}").view("<u4").reshape(len(texts), length).T.astype(np.uint64) + np.uint64(1)
+        # Of the span from each start to the current end.
+        hashes, numbers = np.zeros_like(characters), []
+        for end in range(1, length + 1):
+            spans = hashes[max(0, end - self.single.longest) : end]
+            spans += characters[end - 1]
+            spans *= np.uint64(_FACTOR)
+            numbers.append(self._found(spans))
+        return np.concatenate(numbers)
 
     def _forward(self, texts: list[str], spans: list[tuple[int, int]], numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         scores = self._scores[numbers]
@@ -142,7 +172,7 @@ class WordLattices:
             else:
                 texts = [MARK + words[r] for r in rows]
                 spans = self._spans(len(texts[0]))
-                out[rows] = self._forward(texts, spans, self._numbered(texts, spans))[0][-1]
+                out[rows] = self._forward(texts, spans, self._numbered(texts))[0][-1]
         return out
 
     def expected_uses(self, words: list[str], counts: np.ndarray) -> dict[str, float]:
@@ -155,18 +185,19 @@ class WordLattices:
                 continue
             texts = [MARK + words[r] for r in rows]
             spans = self._spans(len(texts[0]))
-            numbers = self._numbered(texts, spans)
+            numbers = self._numbered(texts)
             reached, scores = self._forward(texts, spans, numbers)
             share = np.zeros_like(reached)
             share[-1] = counts[rows]
+            parts = np.zeros_like(scores)
             for at in range(len(spans) - 1, -1, -1):
                 i, j = spans[at]
-                part = share[j] * np.exp(reached[i] + scores[at] - reached[j])
+                parts[at] = part = share[j] * np.exp(reached[i] + scores[at] - reached[j])
                 share[i] += part
-                total += np.bincount(numbers[at] % len(total), part, len(total))
                 if j - i == 1:
                     for row in np.flatnonzero(numbers[at] < 0):
                         self.single.add_spelled(texts[row][i], part[row], rare)
+            total += np.bincount(numbers.ravel() % len(total), parts.ravel(), len(total))
         for number in np.flatnonzero(total[:-1]):
             rare[self.pieces[number]] = rare.get(self.pieces[number], 0.0) + total[number]
         return rare
