@@ -36,6 +36,25 @@ def test_pieces_encode_like_the_whole_text(tokenizer, ids_of):
         assert np.frombuffer(ids, "<u4").tolist() == ids_of(text), repr(text)
 
 
+def test_part_of_a_column_is_encoded_like_whole_texts(tokenizer, ids_of):
+    # Made up: letters and signs next to each other whose bytes are alike.
+    parts = ["re", "É", "ß", "×", "÷", "ķ", "ж", "か", "\u3000", "\u2003", "“", "’s", "…", "\u0301", "ª", "\r\n", "\n", "'", "t ", " ", " x"]
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    column = pa.array(["before", *texts, "after "]).slice(1, len(texts))
+    for text, ids in zip(texts, TextEncoder(tokenizer).encode(column), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == ids_of(text), repr(text)
+
+
+def test_a_word_after_a_sign_is_encoded_once(tokenizer, monkeypatch):
+    encoder, asked = TextEncoder(tokenizer), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: asked.extend(texts) or encode(texts))
+    for end in ",;:.!?)":
+        encoder.encode([f"so (often{end} he said"])
+    assert sum("(often" in text for text in asked) == 1
+
+
 @pytest.mark.parametrize("n", [1, 2, 600, 5000])
 def test_elias_fano_returns_any_range(n):
     values = np.sort(np.random.default_rng(n).integers(0, n * 37, n))

@@ -29,10 +29,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
     pa.default_memory_pool().release_unused()
 
 
-def bound_batches(spark: SparkSession, limit: int = 8 << 20) -> None:
+def bound_batches(spark: SparkSession, limit: int = SLICE_BYTES) -> None:
     """Bound the bytes that Spark hands to Python at once, unless the session does.
 
     Batches are otherwise counted in rows, some of which hold very long texts.
+    Larger ones than a step handles at once only take memory, on both sides.
     """
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(key, None) is None:

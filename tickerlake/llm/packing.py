@@ -144,7 +144,7 @@ def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: str, size: int, end_id
     end = np.array([end_id], "<u4").tobytes()
     for batch in slices(batches, "text"):
         columns: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32", "part", "number")}
-        encoded = encoder(tokenizer).encode(batch.column("text").to_pylist())
+        encoded = encoder(tokenizer).encode(batch.column("text"))
         for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
             ids += end
             total = len(ids) // 4

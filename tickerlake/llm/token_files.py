@@ -102,7 +102,7 @@ def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, bou
     kind = np.dtype("<u2" if max(encode.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
     end = np.array([end_id], kind).tobytes()
     for batch in slices(batches, "text"):
-        ids = encode.encode(batch.column("text").to_pylist())
+        ids = encode.encode(batch.column("text"))
         stored = [np.frombuffer(i, "<u4").astype(kind).tobytes() + end for i in ids]
         width = pa.array(np.full(len(ids), kind.itemsize, np.int32))
         part = np.searchsorted(bounds, batch.column("doc_id").fill_null(0).to_numpy()).astype(np.int32)
