@@ -30,12 +30,16 @@ def _by_key(docs: DataFrame) -> DataFrame:
     return docs.select(_row_key().alias("doc_id"), "text")
 
 
+def _written(keys: DataFrame) -> DataFrame:
+    """Distinct ``row_key`` of ``keys``, written first; if they are few enough, every task gets them all."""
+    keys = materialize(keys.select("row_key").distinct(), "pipeline/keys")
+    # Else all texts would be moved to meet them.
+    return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the rows whose key is a ``doc_id`` of ``dropped``, which are few enough to be written first."""
-    keys = materialize(dropped.select(F.col("doc_id").alias("row_key")).distinct(), "pipeline/dropped")
-    if keys.count() <= SENT_KEYS:
-        # Else all texts would be moved to meet them.
-        keys = F.broadcast(keys)
+    """``docs`` but for the rows whose key is a ``doc_id`` of ``dropped``."""
+    keys = _written(dropped.select(F.col("doc_id").alias("row_key")))
     return docs.join(keys, _row_key() == keys["row_key"], "left_anti")
 
 
@@ -59,16 +63,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts equal each other, so one of them stays.
     """
     found = exact_dedup.DigestIndex(spark, run_dir(spark, "pipeline/digest_index")).add(docs)
-    copy = F.struct(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest")).alias("copy")
-    copies = materialize(found.where("not kept").select(copy).distinct(), "pipeline/dropped")
-    own = F.struct(F.col("doc_id").cast("long").alias("id"), exact_dedup.text_digest(F.col("text")).alias("digest"))
-    rows = docs.join(copies, own == copies["copy"], "left_anti")
-    repeated = materialize(found.where("kept and group_size > 1").groupBy(copy).count().where("count > 1").select("copy"), "pipeline/repeated")
+    found = found.withColumn("row_key", F.xxhash64("doc_id", "text_sha256"))
+    own = F.xxhash64(F.col("doc_id").cast("long"), exact_dedup.text_digest(F.col("text")))
+    copies = _written(found.where("not kept"))
+    rows = docs.join(copies, own == copies["row_key"], "left_anti")
+    repeated = _written(found.where("kept and group_size > 1").groupBy("row_key").count().where("count > 1"))
     if repeated.isEmpty():
         return rows
     # As structs, so that no column of the documents can clash with the key.
-    twice = rows.join(repeated, own == repeated["copy"], "left_semi").select(own.alias("key"), F.struct("*").alias("row"))
-    return rows.join(repeated, own == repeated["copy"], "left_anti").unionByName(twice.dropDuplicates(["key"]).select("row.*"))
+    twice = rows.join(repeated, own == repeated["row_key"], "left_semi").select(own.alias("key"), F.struct("*").alias("row"))
+    return rows.join(repeated, own == repeated["row_key"], "left_anti").unionByName(twice.dropDuplicates(["key"]).select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

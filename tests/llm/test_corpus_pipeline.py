@@ -74,3 +74,15 @@ def test_dropping_rows_moves_no_texts(spark, frame):
         assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_dropping_copies_moves_no_texts(spark, frame, tmp_path):
+    docs = frame([(1, "one"), (2, "ONE"), (3, "two"), (3, "two"), (4, None), (5, "")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = corpus_pipeline.drop_copies(spark, docs, str(tmp_path))
+        assert sorted((r.doc_id, r.text) for r in left.collect()) == [(2, "ONE"), (3, "two"), (5, "")]
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -120,3 +120,27 @@ def test_components_of_long_chains(spark):
     chain = [(int(names[i]), int(names[i + 1])) for i in range(99)] + [(5, 5), (None, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {int(n): int(names[:100].min()) for n in names[:100]}
+
+
+def neighbourhoods(spark, sets, needed):
+    rows = [(key, i, needed[i]) for i, keys in enumerate(sets) for key in keys]
+    links = jaccard_join._neighbours(spark.createDataFrame(rows, "key long, set_id long, needed int"))
+    return components(len(sets), [(r.a, r.b) for r in links.collect()])
+
+
+def test_sets_that_share_few_keys_are_no_neighbours(spark):
+    # Two sets of a family share five keys, and one key is shared with the next family.
+    sets = [{*range(10 * (i // 2), 10 * (i // 2) + 5), 1000 + i // 2, 1001 + i // 2} for i in range(12)]
+    assert neighbourhoods(spark, sets, [3] * 12) == [i - i % 2 for i in range(12)]
+
+
+@pytest.mark.parametrize("common", [1, 3, 16])
+def test_sets_that_share_enough_keys_are_neighbours(spark, common, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COMMON_SETS", common)
+    rng = np.random.default_rng(common)
+    # Low keys are in many sets, high ones in few.
+    sets = [set((300 * rng.random(rng.integers(4, 25)) ** 2).astype(int).tolist()) for _ in range(60)]
+    needed = rng.integers(2, 9, 60).tolist()
+    found = neighbourhoods(spark, sets, needed)
+    alike = [(i, j) for i in range(60) for j in range(i) if len(sets[i] & sets[j]) >= max(needed[i], needed[j])]
+    assert len(alike) > 20 and all(found[i] == found[j] for i, j in alike)

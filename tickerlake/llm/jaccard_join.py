@@ -3,8 +3,8 @@
 Equal sets are one set from the start.  Tokens take about as much room as the
 texts, so they are made anew where they are needed instead of being stored, and
 only those of neighbours move.  Two similar sets differ in few tokens, so when tokens are hashed into more groups than that, a known number of groups is
-the same in both.  Sets that share fewer groups with others cannot be similar to
-any and leave; the rest form small neighbourhoods.  Inside each one, an R-tree
+the same in both.  Sets that share fewer groups with each other cannot be
+similar; links between the rest form small neighbourhoods.  Inside each one, an R-tree
 over token counts proposes pairs, and comparing their tokens decides.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.batches import slices, texts_of
@@ -33,9 +33,11 @@ BAND_RATIO = 1.5
 #: more keys, of which similar sets share a larger part.
 GROUPS_PER_DIFFERENCE = 1.25
 #: Tokens of all sets for each bucket that keys are dealt to, and keys that a task deals at once.
-BUCKET_TOKENS, DEALT_KEYS = 1 << 21, 1 << 20
+BUCKET_TOKENS, DEALT_KEYS = 1 << 18, 1 << 20
 #: How a key is packed on its way to its bucket: its hash, its set's mark, and the keys to share (or fewer).
-HASH_BITS, MARK_BITS, NEEDED_BITS = 28, 32, 4
+HASH_BITS, MARK_BITS, NEEDED_BITS = 26, 32, 6
+#: Keys that more sets have are common: pairs of their sets are not counted.
+COMMON_SETS = 16
 #: Bits that tell which documents may hold a neighbour's tokens; if several meet in a bit, more tokens move.
 WANTED_BITS = 1 << 25
 
@@ -190,16 +192,36 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(keys: DataFrame) -> DataFrame:
-    """Links from sets to the smallest set with the same key, for sets that share enough keys."""
+    """Links between sets that may share as many keys as similar ones do; chains of links join all that do.
+
+    Keys of few sets are counted for each pair.  Any common key that both sets
+    have might be shared too, so the pair needs only what those leave open.
+    Sets that share nothing but common keys are linked through them.
+    """
     for _ in range(2):
         # A set that leaves takes its keys along, so that others may follow.
         enough = keys.groupBy("set_id").agg(F.count("*").alias("n"), F.min("needed").alias("least")).where("n >= least")
         kept = keys.join(enough.select("set_id"), "set_id")
-        several = kept.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-        keys = materialize(kept.join(several.drop("last"), "key"), "jaccard/shared")
-        links = keys.where("set_id <> first").select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()
-        keys = keys.drop("first")
-    return links
+        several = kept.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+        keys = materialize(kept.select("key", "set_id", "needed").join(several, "key"), "jaccard/shared")
+    common = F.col("sets") > COMMON_SETS
+    bounds = keys.groupBy("set_id").agg(F.min("needed").alias("least"), F.count_if(common).alias("common"))
+    bounds = materialize(bounds, "jaccard/bounds")
+
+    rare = keys.where(~common)
+    pairs = rare.select("key", F.col("set_id").alias("a")).join(rare.select("key", F.col("set_id").alias("b")), "key").where("a > b")
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"))
+    for end in "ab":
+        pairs = pairs.join(bounds.select(F.col("set_id").alias(end), F.struct("least", "common").alias(f"of_{end}")), end)
+    pairs = pairs.where("n >= greatest(of_a.least, of_b.least) - least(of_a.common, of_b.common)")
+
+    # Of the keys that two sets share, the least common one has all others behind it in both sets.
+    order = Window.partitionBy("set_id").orderBy(F.desc("sets"), "key")
+    through = keys.where(common).join(bounds.where("common >= least").select("set_id", "least"), "set_id")
+    through = through.withColumn("at", F.row_number().over(order)).where("at >= least").select("key", "set_id")
+    first = through.groupBy("key").agg(F.min("set_id").alias("first"))
+    through = through.join(first, "key").where("set_id <> first").select("set_id", "first")
+    return pairs.select("a", "b").union(through).distinct()
 
 
 def linked_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
